@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each statement reads the landed tables registered as views under their own names.
+The tests compare the Spark jobs with these statements.
+"""
+
+ORACLES: dict[str, str] = {}
