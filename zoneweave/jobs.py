@@ -398,7 +398,9 @@ def legacy_release_union(spark: SparkSession, root: str) -> DataFrame:
 
 
 def legacy_parcel_key_table(spark: SparkSession, root: str) -> DataFrame:
-    return legacy_parcel_keys(legacy_release_union(spark, root))
+    return legacy_parcel_keys(legacy_release_union(spark, root)).select(
+        "pluto_version", "borocode", "block", "lot", "bbl"
+    )
 
 
 def unified_parcel_table(spark: SparkSession, root: str) -> DataFrame:
