@@ -31,7 +31,8 @@ def parse_integer(c: str | Column) -> Column:
     text = F.trim(col_of(c))
     dec = text.try_cast("decimal(38,9)")
     whole = dec.try_cast("decimal(38,0)")
-    return F.when(dec == whole, whole.try_cast("bigint"))
+    # Compare at the same scale: mixed scales would be coerced down and round 12.5 to 13.
+    return F.when(dec == whole.cast("decimal(38,9)"), whole.try_cast("bigint"))
 
 
 def parse_double(c: str | Column) -> Column:

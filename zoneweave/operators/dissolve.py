@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, DoubleType
 
 from zoneweave.functions import overlay
-from zoneweave.functions.geometry import SHAPE_TYPE, bounding_box
+from zoneweave.functions.geometry import bounding_box
 from zoneweave.functions.overlay import union_parts
 from zoneweave.session import ship_with_udfs
 
@@ -74,7 +75,7 @@ def _union_batch(groups: pa.Array) -> pa.Array:
     return pa.array(out, type=_OUT)
 
 
-@arrow_udf(SHAPE_TYPE)
+@arrow_udf(ArrayType(ArrayType(ArrayType(ArrayType(DoubleType())))))
 def union_shapes(groups: pa.Array) -> pa.Array:
     """Arrow UDF: union of a list of shapes; NULL for a NULL or empty list."""
     return _union_batch(groups)
