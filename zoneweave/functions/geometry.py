@@ -15,6 +15,8 @@ from zoneweave.functions.text import col_of
 from zoneweave.specs import EARTH_RADIUS_M
 
 SHAPE_TYPE = "array<array<array<array<double>>>>"
+_POLYGON_JSON = "array<array<array<string>>>"
+_MULTI_JSON = "array<array<array<array<string>>>>"
 
 _NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
 _KEYWORD = r"(?i)^\s*(MULTIPOLYGON|POLYGON)\s*(.*?)\s*$"
@@ -50,30 +52,70 @@ def _well_formed(shape: Column) -> Column:
     return F.forall(shape, lambda poly: (F.size(poly) >= 1) & F.forall(poly, ring_ok))
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a Column function) as a bound variable.
+
+    Catalyst inlines a projected column into every expression that uses it, so an
+    expensive value used several times would be computed several times; binding it
+    as a lambda variable of a one-element ``transform`` computes it once.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def parse_wkt(c: str | Column) -> Column:
     """Shape of WKT text; NULL for NULL text and for text that is not a readable polygon.
 
-    Pair with :func:`wkt_readable` to tell NULL input from unreadable input.
+    Each step (keyword and body extraction, JSON rewrite, JSON parse, number casts,
+    structure check) is evaluated once per row.
     """
     t = col_of(c)
-    keyword = F.upper(F.regexp_extract(t, _KEYWORD, 1))
-    body = F.regexp_extract(t, _KEYWORD, 2)
-    js = _body_json(body)
-    is_empty = F.upper(body) == "EMPTY"
-    polygon = F.from_json(js, "array<array<array<string>>>")
-    multi = F.from_json(js, "array<array<array<array<string>>>>")
-    shape = (
-        F.when(is_empty, F.array().cast(SHAPE_TYPE))
-        .when(keyword == "POLYGON", F.array(_to_doubles(polygon, 3)))
-        .when(keyword == "MULTIPOLYGON", _to_doubles(multi, 4))
+
+    def from_parts(p):
+        js = _body_json(p.body)
+        raw = (
+            F.when(~p.body.startswith("(") | ~_only_structure(js), F.lit(None).cast(_MULTI_JSON))
+            .when(p.kw == "POLYGON", F.array(F.from_json(js, _POLYGON_JSON)))
+            .when(p.kw == "MULTIPOLYGON", F.from_json(js, _MULTI_JSON))
+        )
+        converted = let(raw, lambda r: _to_doubles(r, 4))
+        return (
+            F.when(F.upper(p.body) == "EMPTY", F.array().cast(SHAPE_TYPE))
+            .otherwise(let(converted, lambda g: F.when(_well_formed(g), g)))
+        )
+
+    parts = F.when(
+        t.rlike(_KEYWORD),
+        F.struct(
+            F.upper(F.regexp_extract(t, _KEYWORD, 1)).alias("kw"),
+            F.regexp_extract(t, _KEYWORD, 2).alias("body"),
+        ),
     )
-    ok = t.rlike(_KEYWORD) & (is_empty | (body.startswith("(") & _only_structure(js)))
-    return F.when(ok & (is_empty | _well_formed(shape)), shape)
+    return let(parts, lambda p: F.when(p.isNotNull(), from_parts(p)))
+
 
+def with_shape(df, wkt_col: str, out_col: str = "shape"):
+    """Add ``out_col``, the shape of WKT column ``wkt_col`` (see :func:`parse_wkt`).
 
-def wkt_readable(c: str | Column) -> Column:
-    """True when the text is NULL-free and reads as a polygon shape."""
-    return col_of(c).isNotNull() & parse_wkt(c).isNotNull()
+    The steps are separate projections that stay separate in the optimized plan, so
+    they run in generated code, once per row.
+    """
+    t = F.col(wkt_col)
+    kw, body, js, raw, num = "_wkt_kw", "_wkt_body", "_wkt_js", "_wkt_raw", "_wkt_num"
+    staged = (
+        df.withColumn(kw, F.upper(F.regexp_extract(t, _KEYWORD, 1)))
+        .withColumn(body, F.when(t.rlike(_KEYWORD), F.regexp_extract(t, _KEYWORD, 2)))
+        .withColumn(js, F.when(F.col(body).startswith("("), _body_json(F.col(body))))
+        .withColumn(
+            raw,
+            F.when(~_only_structure(F.col(js)), F.lit(None).cast(_MULTI_JSON))
+            .when(F.col(kw) == "POLYGON", F.array(F.from_json(js, _POLYGON_JSON)))
+            .when(F.col(kw) == "MULTIPOLYGON", F.from_json(js, _MULTI_JSON)),
+        )
+        .withColumn(num, _to_doubles(F.col(raw), 4))
+    )
+    is_empty = F.upper(F.col(body)) == "EMPTY"
+    shape = F.when(is_empty, F.array().cast(SHAPE_TYPE)).when(_well_formed(F.col(num)), F.col(num))
+    return staged.withColumn(out_col, shape).drop(kw, body, js, raw, num)
 
 
 def _ring_excess(ring: Column) -> Column:

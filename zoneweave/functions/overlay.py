@@ -152,6 +152,48 @@ def _odd_rows(rows, parts, nparts):
     return np.unique(keys[counts % 2 == 1] // nparts)
 
 
+def _upward_hits(qx2, qy2, qid, edges, edge_uid):
+    """Crossings of upward rays from doubled query points with edges.
+
+    Returns (query index, edge index) pairs; an edge is skipped for the query whose
+    own piece it is. Queries are swept in x order, each block tested only against
+    edges whose x-span overlaps it, so spread-out groups cost far less than all pairs.
+    """
+    ex0, ey0, ex1, ey1 = edges[:, 0], edges[:, 1], edges[:, 2], edges[:, 3]
+    dx, dy = ex1 - ex0, ey1 - ey0
+    lo_e = 2 * np.minimum(ex0, ex1)
+    hi_e = 2 * np.maximum(ex0, ex1)
+    eorder = np.argsort(lo_e, kind="stable")
+    lo_sorted = lo_e[eorder]
+    qorder = np.argsort(qx2, kind="stable")
+    rows_out, cols_out = [], []
+    start = 0
+    m = len(qorder)
+    while start < m:
+        stop = min(m, start + 512)
+        q = qorder[start:stop]
+        qlo, qhi = qx2[q[0]], qx2[q[-1]]
+        cand = eorder[: np.searchsorted(lo_sorted, qhi, side="right")]
+        cand = cand[hi_e[cand] > qlo]
+        if len(cand) and len(q) * len(cand) > _BLOCK:
+            stop = start + max(1, _BLOCK // len(cand))
+            q = qorder[start:stop]
+        if len(cand):
+            mx, my = qx2[q][:, None], qy2[q][:, None]
+            cx0, cy0, cdx, cdy = ex0[cand], ey0[cand], dx[cand], dy[cand]
+            spans = ((2 * cx0 <= mx) & (mx < 2 * (cx0 + cdx))) | ((2 * (cx0 + cdx) <= mx) & (mx < 2 * cx0))
+            up = (2 * cy0 - my) * cdx + (mx - 2 * cx0) * cdy
+            hit = spans & np.where(cdx > 0, up > 0, up < 0)
+            hit &= edge_uid[cand][None, :] != qid[q][:, None]
+            r, c = np.nonzero(hit)
+            rows_out.append(q[r])
+            cols_out.append(cand[c])
+        start = stop
+    if not rows_out:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(rows_out), np.concatenate(cols_out)
+
+
 def _boundary(seg, owner, nparts):
     """Distinct pieces lying on the union boundary, directed with the interior on the left."""
     canon = _canonical(seg)
@@ -161,26 +203,14 @@ def _boundary(seg, owner, nparts):
     mx = uniq[:, 0] + uniq[:, 2]
     my = uniq[:, 1] + uniq[:, 3]
     vertical = uniq[:, 0] == uniq[:, 2]
-    ex0, ey0, ex1, ey1 = canon[:, 0], canon[:, 1], canon[:, 2], canon[:, 3]
-    dx, dy = ex1 - ex0, ey1 - ey0
-    hit_rows, hit_parts = [], []
-    block = max(1, _BLOCK // max(1, len(canon)))
-    for start in range(0, m, block):
-        rows = np.arange(start, min(m, start + block))
-        mxb, myb = mx[rows][:, None], my[rows][:, None]
-        spans_x = ((2 * ex0 <= mxb) & (mxb < 2 * ex1)) | ((2 * ex1 <= mxb) & (mxb < 2 * ex0))
-        up = (2 * ey0 - myb) * dx + (mxb - 2 * ex0) * dy
-        hit_up = spans_x & np.where(dx > 0, up > 0, up < 0)
-        spans_y = ((2 * ey0 <= myb) & (myb < 2 * ey1)) | ((2 * ey1 <= myb) & (myb < 2 * ey0))
-        right = (2 * ex0 - mxb) * dy + (myb - 2 * ey0) * dx
-        hit_right = spans_y & np.where(dy > 0, right > 0, right < 0)
-        hit = np.where(vertical[rows][:, None], hit_right, hit_up)
-        hit &= inv[None, :] != rows[:, None]
-        r, c = np.nonzero(hit)
-        hit_rows.append(rows[r])
-        hit_parts.append(owner[c])
-    hr = np.concatenate(hit_rows) if hit_rows else np.zeros(0, np.int64)
-    hp = np.concatenate(hit_parts) if hit_parts else np.zeros(0, np.int64)
+    ids = np.arange(m)
+    # Non-vertical pieces: ray upwards. Vertical pieces: ray eastwards, which is the
+    # upward test with the axes swapped.
+    nv, v = ids[~vertical], ids[vertical]
+    r1, c1 = _upward_hits(mx[nv], my[nv], nv, canon, inv)
+    r2, c2 = _upward_hits(my[v], mx[v], v, canon[:, [1, 0, 3, 2]], inv)
+    hr = np.concatenate([nv[r1], v[r2]])
+    hp = owner[np.concatenate([c1, c2])]
     # Upper (or east) side: covered when some part is crossed an odd number of times.
     side_a = np.zeros(m, bool)
     side_a[_odd_rows(hr, hp, nparts)] = True
@@ -188,9 +218,9 @@ def _boundary(seg, owner, nparts):
     side_b = np.zeros(m, bool)
     side_b[_odd_rows(np.concatenate([hr, inv]), np.concatenate([hp, owner]), nparts)] = True
     keep = side_a != side_b
-    u, a, v = uniq[keep], side_a[keep], vertical[keep]
+    u, a, vert = uniq[keep], side_a[keep], vertical[keep]
     # Canonical pieces run west to east (or south to north when vertical).
-    forward = np.where(v, ~a, a)
+    forward = np.where(vert, ~a, a)
     return np.where(forward[:, None], u, u[:, [2, 3, 0, 1]])
 
 

@@ -508,11 +508,22 @@ def _map(spark, root) -> pm.ProjectMap:
     )
 
 
+def _stored_map(spark, root, out) -> tuple[pm.ProjectMap, DataFrame]:
+    """Build the map with its shared inputs stored once: the stored copies feed both
+    the mart and the data checks, and a lost executor recomputes from them."""
+    projects = materialize(_map_projects(spark, root), f"{out}/map_projects")
+    lots = materialize(pm.distinct_project_lots(_t(spark, root, "crm_project_lots")), f"{out}/distinct_project_lots")
+    merged = materialize(pm.merge_amendments(_t(spark, root, "zoning_amendments")), f"{out}/merged_amendments")
+    unified = unified_parcel_table(spark, root)
+    built = pm.assemble_project_map(projects, lots, merged, unified, _seed(spark, root))
+    mart = materialize(built.mart, f"{out}/mart")
+    return built, mart
+
+
 def project_map_build(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the 29-column mart, write its two summaries and run the checks."""
     out = run_dir(spark, "project-map")
-    built = _map(spark, root)
-    mart = materialize(built.mart, f"{out}/mart")
+    built, mart = _stored_map(spark, root, out)
     pm.geometry_source_summary(mart).write.mode("overwrite").parquet(f"{out}/summary_geometry_sources")
     pm.lot_coverage_summary(mart).write.mode("overwrite").parquet(f"{out}/summary_lot_coverage")
     _quality(spark, root, built, mart, out)
@@ -558,9 +569,9 @@ MAP_CHECKS = [
 
 def _quality(spark, root, built: pm.ProjectMap, mart: DataFrame, out: str) -> DataFrame:
     tables = {
-        "map_projects": materialize(built.projects, f"{out}/_checked/map_projects"),
-        "distinct_project_lots": materialize(built.lots, f"{out}/_checked/distinct_project_lots"),
-        "merged_amendments": materialize(built.merged_amendments.drop("shape"), f"{out}/_checked/merged_amendments"),
+        "map_projects": built.projects,
+        "distinct_project_lots": built.lots,
+        "merged_amendments": built.merged_amendments.drop("shape"),
         "project_map_build": mart,
         "release_years": _seed(spark, root),
         "unified_parcels": unified_parcel_table(spark, root),
@@ -571,6 +582,5 @@ def _quality(spark, root, built: pm.ProjectMap, mart: DataFrame, out: str) -> Da
 def map_quality_suite(spark: SparkSession, root: str) -> DataFrame:
     """Run the seventeen map checks, storing each check's failing rows; one count per check."""
     out = run_dir(spark, "map-checks")
-    built = _map(spark, root)
-    mart = materialize(built.mart, f"{out}/mart")
+    built, mart = _stored_map(spark, root, out)
     return _quality(spark, root, built, mart, out)

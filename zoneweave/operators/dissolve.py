@@ -88,12 +88,18 @@ def repair_shape(shape: Column) -> Column:
 
 
 def dissolve(df: DataFrame, keys: list[str], shape_col: str, out_col: str = "shape",
-             cell_degrees: float = 0.01) -> DataFrame:
+             cell_degrees: float = 0.01, parallelism: int | None = None) -> DataFrame:
     """Union of the non-NULL shapes of each key group: one row per key that has any.
 
     Keys whose shapes are all NULL give no row; join the result back to keep them
     with a NULL shape. NULL keys form a group of their own.
+
+    Grouped shapes are few bytes but much CPU, so adaptive execution would pack
+    them into a handful of tasks; an explicit repartition (which adaptive
+    coalescing leaves alone) spreads the overlay over ``parallelism`` tasks, by
+    default the cluster's default parallelism.
     """
+    n = parallelism or df.sparkSession.sparkContext.defaultParallelism
     shape = F.col(shape_col)
     box = bounding_box(shape)
     cell = F.concat_ws(
@@ -106,9 +112,10 @@ def dissolve(df: DataFrame, keys: list[str], shape_col: str, out_col: str = "sha
         .select(*keys, shape.alias("_shape"), cell.alias("_cell"))
         .groupBy(*keys, "_cell")
         .agg(F.collect_list("_shape").alias("_shapes"))
+        .repartition(n)
         .select(*keys, union_shapes("_shapes").alias("_part"))
     )
-    merged = staged.groupBy(*keys).agg(F.collect_list("_part").alias("_parts"))
+    merged = staged.groupBy(*keys).agg(F.collect_list("_part").alias("_parts")).repartition(n)
     many = F.size("_parts") > 1
     return merged.select(
         *keys,

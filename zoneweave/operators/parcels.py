@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneweave.functions.geometry import parse_wkt, shape_area
+from zoneweave.functions.geometry import shape_area, with_shape
 from zoneweave.functions.keys import build_bbl
 from zoneweave.sources.tables import bounded_broadcast
 
@@ -91,14 +91,17 @@ def unified_parcels(parcels: DataFrame, seed: DataFrame) -> DataFrame:
 
 def unparsable_shapes(unified: DataFrame) -> DataFrame:
     """Parcel rows whose non-NULL shape text does not read as a polygon shape."""
-    return unified.where(F.col("wkt").isNotNull() & parse_wkt("wkt").isNull()).select(
-        "pluto_version", "bbl", "wkt"
+    return (
+        with_shape(unified.where(F.col("wkt").isNotNull()), "wkt", "_shape")
+        .where(F.col("_shape").isNull())
+        .select("pluto_version", "bbl", "wkt")
     )
 
 
 def parcel_areas(unified: DataFrame) -> DataFrame:
     """Area in square metres of every readable parcel outline, repeats kept."""
-    shaped = unified.select("pluto_version", "bbl", parse_wkt("wkt").alias("shape"))
-    return shaped.where(F.col("shape").isNotNull()).select(
-        "pluto_version", "bbl", shape_area("shape").alias("area")
-    )
+    shaped = with_shape(unified.select("pluto_version", "bbl", "wkt"), "wkt", "shape")
+    # A generator drops unreadable rows: a filter on the parsed column would be pushed
+    # below the parse and evaluate it twice.
+    kept = F.when(F.col("shape").isNotNull(), F.array(F.struct(shape_area("shape").alias("area"))))
+    return shaped.select("pluto_version", "bbl", F.inline(kept))

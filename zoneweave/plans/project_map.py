@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneweave.functions.dates import iso_year
-from zoneweave.functions.geometry import parse_wkt, shape_area, shape_to_wkt
+from zoneweave.functions.geometry import shape_area, shape_to_wkt, with_shape
 from zoneweave.functions.text import integer_text, trim_unicode
 from zoneweave.operators.dissolve import dissolve, repair_shape
 from zoneweave.operators.parcels import MAX_SEED_ROWS
@@ -110,11 +110,10 @@ def attach_lot_geometry(lot_releases: DataFrame, unified: DataFrame) -> DataFram
     used = unified.select("pluto_version", "bbl", "wkt").join(
         keys, on=["pluto_version", "bbl"], how="left_semi"
     )
-    shaped = used.select(
-        "pluto_version",
-        F.col("bbl").alias("project_bbl"),
-        F.col("wkt").alias("_wkt"),
-        parse_wkt("wkt").alias("_parsed"),
+    shaped = with_shape(
+        used.select("pluto_version", F.col("bbl").alias("project_bbl"), F.col("wkt").alias("_wkt")),
+        "_wkt",
+        "_parsed",
     )
     joined = lot_releases.join(shaped, on=["pluto_version", "project_bbl"], how="left")
     bad = F.col("_wkt").isNotNull() & F.col("_parsed").isNull()
@@ -150,12 +149,16 @@ def merge_amendments(raw: DataFrame) -> DataFrame:
     duplicates kept and NULLs skipped; ``shape`` is the union of the group's shapes
     made valid, and ``amendment_area`` its area.
     """
-    rows = raw.select(
-        F.upper("ulurpno").alias("ulurp_number"),
-        F.upper("trackingno").alias("_tracking"),
-        F.col("project_na").alias("_name"),
-        parse_wkt("wkt").alias("_shape"),
-    )
+    rows = with_shape(
+        raw.select(
+            F.upper("ulurpno").alias("ulurp_number"),
+            F.upper("trackingno").alias("_tracking"),
+            F.col("project_na").alias("_name"),
+            "wkt",
+        ),
+        "wkt",
+        "_shape",
+    ).drop("wkt")
     groups = rows.groupBy("ulurp_number").agg(
         _joined_sorted("_tracking").alias("tracking_number"),
         _joined_sorted("_name").alias("project_name"),
@@ -170,7 +173,7 @@ def merge_amendments(raw: DataFrame) -> DataFrame:
 
 def repaired_amendments(raw: DataFrame) -> DataFrame:
     """Each readable amendment shape made valid, with its resulting area."""
-    shaped = raw.select("project_na", "trackingno", "ulurpno", parse_wkt("wkt").alias("_shape"))
+    shaped = with_shape(raw.select("project_na", "trackingno", "ulurpno", "wkt"), "wkt", "_shape")
     return shaped.where(F.col("_shape").isNotNull()).select(
         "project_na", "trackingno", "ulurpno",
         shape_area(repair_shape(F.col("_shape"))).alias("repaired_area"),
@@ -311,14 +314,19 @@ class ProjectMap:
 def build_project_map(recoded: DataFrame, raw_lots: DataFrame, amendments: DataFrame,
                       unified: DataFrame, seed: DataFrame) -> ProjectMap:
     """Wire the map over recoded projects, raw lots, amendments and the unified parcels."""
-    projects = map_projects(recoded)
-    lots = distinct_project_lots(raw_lots)
+    return assemble_project_map(
+        map_projects(recoded), distinct_project_lots(raw_lots), merge_amendments(amendments), unified, seed
+    )
+
+
+def assemble_project_map(projects: DataFrame, lots: DataFrame, merged: DataFrame,
+                         unified: DataFrame, seed: DataFrame) -> ProjectMap:
+    """The map from staged map projects, distinct lots and merged amendments."""
     links = project_lot_links(projects, lots)
     releases = attach_release(links, seed)
     geoms = attach_lot_geometry(releases, unified)
     rollup = rollup_project_lots(geoms)
     ulurps = explode_ulurp_numbers(projects)
-    merged = merge_amendments(amendments)
     matches = project_amendments(ulurps, merged)
     mart = build_mart(projects, rollup, matches)
     return ProjectMap(projects, lots, links, releases, geoms, rollup, ulurps, merged, matches, mart)
