@@ -26,7 +26,7 @@ from zoneweave.operators.parcels import (
     usable_releases,
 )
 from zoneweave.operators.quality import Check, check_unique_combination, run_checks
-from zoneweave.operators.records import current_records
+from zoneweave.operators.records import current_records, sample_rows
 from zoneweave.operators.references import (
     build_id_dictionary,
     flatten_expansions,
@@ -108,9 +108,7 @@ def trial_project_sample(spark: SparkSession, root: str, n: int = 100, seed: int
     input give the same rows under any partitioning; each task keeps only its
     ``n`` best before the final merge.
     """
-    current = _current(spark, root).select(*RAW_PROJECT_COLUMNS)
-    rank = F.xxhash64(F.col("dcp_projectid"), F.lit(seed))
-    return current.orderBy(rank, "dcp_projectid").limit(n)
+    return sample_rows(_current(spark, root).select(*RAW_PROJECT_COLUMNS), n, seed, "dcp_projectid")
 
 
 # ---------------------------------------------------------------- options, dates, staging

@@ -18,6 +18,15 @@ from zoneweave.sources.tables import bounded_broadcast
 MAX_SEED_ROWS = 10_000
 
 
+SEED_SCHEMA = "year int, primary_pluto_version string, has_bbl boolean, has_wkt_geometry boolean"
+
+
+def load_version_seed(spark, path: str) -> DataFrame:
+    """Read the year-to-release seed CSV with an explicit schema, so release names such
+    as '05d' stay text instead of being inferred as numbers."""
+    return spark.read.option("header", "true").schema(SEED_SCHEMA).csv(path)
+
+
 def usable_releases(seed: DataFrame) -> DataFrame:
     """Releases that have geometry: year, primary_pluto_version and has_bbl."""
     return seed.where(F.col("has_wkt_geometry")).select(

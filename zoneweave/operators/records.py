@@ -34,3 +34,19 @@ def merge_current(current: DataFrame | None, batch: DataFrame, key: str = "dcp_p
     """
     rows = batch if current is None else current.unionByName(batch)
     return current_records(rows, key, version)
+
+
+def sample_rows(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows without replacement, reproducibly.
+
+    Rows are ranked by a hash of ``key`` and ``seed``, so the same input, n and seed
+    give the same rows under any partitioning. Each task keeps only its ``n`` best
+    rows before the final merge, so no task ever holds more than ``n`` rows per input
+    partition.
+    """
+    return df.orderBy(F.xxhash64(F.col(key), F.lit(seed)), F.col(key)).limit(n)
+
+
+def order_output(df: DataFrame, keys: list[tuple[str, bool]]) -> DataFrame:
+    """Order a table for a sink: ``(column, descending)`` pairs, NULLs first when ascending."""
+    return df.orderBy(*[F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in keys])

@@ -214,19 +214,23 @@ def build_mart(projects: DataFrame, rollup: DataFrame, matches: DataFrame) -> Da
         F.col("shape").alias("amendment_shape"),
     )
     joined = projects.join(r, on="project_id", how="left").join(m, on="project_id", how="left")
-    has_amend = F.col("amendment_shape").isNotNull()
-    has_lots = F.col("lots_shape").isNotNull()
-    shape = F.coalesce("amendment_shape", "lots_shape")
-    return joined.select(
-        *[c for c in MART_COLUMNS[:19]],
-        "map_amendment_ulurp_numner", "map_amendment_project_name", "pluto_version",
-        "bbl_areas_sum", "project_bbls",
-        has_amend.alias("has_map_amendment_geometry"),
-        has_lots.alias("has_bbls_geometry"),
-        F.when(has_amend, F.lit(SOURCE_AMENDMENT)).when(has_lots, F.lit(SOURCE_LOTS)).alias("geometry_source"),
-        shape_to_wkt(shape).alias("wkt"),
-        shape_area(shape).alias("project_area"),
-    ).select(*MART_COLUMNS)
+    return resolve_geometry(joined).select(*MART_COLUMNS)
+
+
+def resolve_geometry(joined: DataFrame, amendment_col: str = "amendment_shape",
+                     lots_col: str = "lots_shape") -> DataFrame:
+    """Prefer the amendment shape to the lot union; flag which exist, name the source,
+    render the chosen shape as WKT and measure it."""
+    has_amend = F.col(amendment_col).isNotNull()
+    has_lots = F.col(lots_col).isNotNull()
+    shape = F.coalesce(amendment_col, lots_col)
+    return joined.withColumns({
+        "has_map_amendment_geometry": has_amend,
+        "has_bbls_geometry": has_lots,
+        "geometry_source": F.when(has_amend, F.lit(SOURCE_AMENDMENT)).when(has_lots, F.lit(SOURCE_LOTS)),
+        "wkt": shape_to_wkt(shape),
+        "project_area": shape_area(shape),
+    })
 
 
 def geometry_source_summary(mart: DataFrame) -> DataFrame:
