@@ -138,7 +138,7 @@ def test_repair_bow_tie_gives_two_triangles(spark):
     assert len(g) == 2
 
 
-def test_dissolve_counts_overlaps_once_and_keeps_all_null_groups_out(spark):
+def test_dissolve_counts_overlaps_once_and_gives_null_for_all_null_groups(spark):
     rows = [
         ("a", f"POLYGON ({square(-74.0, 40.6, 0.002)})"),
         ("a", f"POLYGON ({square(-73.999, 40.601, 0.002)})"),
@@ -147,7 +147,7 @@ def test_dissolve_counts_overlaps_once_and_keeps_all_null_groups_out(spark):
     ]
     df = spark.createDataFrame(rows, "k string, wkt string").select("k", parse_wkt("wkt").alias("g"))
     out = {r["k"]: r["a"] for r in dissolve(df, ["k"], "g", "u").select("k", shape_area("u").alias("a")).collect()}
-    assert set(out) == {"a", "c"}
+    assert set(out) == {"a", "b", "c"} and out["b"] is None
     # Two 2x2 squares overlapping in a 1x1 corner: 7 unit cells of 0.001 degrees (planar check).
     assert out["a"] == pytest.approx(7 * cell_area(-74.0, 40.6, 0.001), rel=1e-3)
 

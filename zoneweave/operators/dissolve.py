@@ -88,17 +88,24 @@ def repair_shape(shape: Column) -> Column:
 
 
 def dissolve(df: DataFrame, keys: list[str], shape_col: str, out_col: str = "shape",
-             cell_degrees: float = 0.01, parallelism: int | None = None) -> DataFrame:
-    """Union of the non-NULL shapes of each key group: one row per key that has any.
-
-    Keys whose shapes are all NULL give no row; join the result back to keep them
-    with a NULL shape. NULL keys form a group of their own.
-
-    Grouped shapes are few bytes but much CPU, so adaptive execution would pack
-    them into a handful of tasks; an explicit repartition (which adaptive
-    coalescing leaves alone) spreads the overlay over ``parallelism`` tasks, by
-    default the cluster's default parallelism.
+             cell_degrees: float = 0.01, parallelism: int | None = None,
+             lists: dict[str, str] | None = None, sums: dict[str, str] | None = None,
+             counts: list[str] | None = None) -> DataFrame:
+    """Union of the shapes of each key group, with other per-group aggregates carried along.
+
+    One row per key group; ``out_col`` is the union of its non-NULL shapes, NULL when
+    it has none. ``lists`` collects columns (NULLs skipped, unordered), ``sums`` adds
+    them (NULL when all are NULL) and ``counts`` counts rows, all in the same two
+    passes, so the input is read once. NULL keys form a group of their own.
+
+    The first pass groups by key and 0.01-degree cell of each shape's south-west
+    corner, so a key holding a large share of all shapes is spread over many tasks;
+    the second merges the (much smaller) partial results per key. Grouped shapes are
+    few bytes but much CPU, so adaptive execution would pack them into a handful of
+    tasks; an explicit repartition (which adaptive coalescing leaves alone) spreads
+    the overlay over ``parallelism`` tasks, by default the default parallelism.
     """
+    lists, sums, counts = lists or {}, sums or {}, counts or []
     n = parallelism or df.sparkSession.sparkContext.defaultParallelism
     shape = F.col(shape_col)
     box = bounding_box(shape)
@@ -107,17 +114,31 @@ def dissolve(df: DataFrame, keys: list[str], shape_col: str, out_col: str = "sha
         F.floor(box.min_x / cell_degrees).cast("string"),
         F.floor(box.min_y / cell_degrees).cast("string"),
     )
-    staged = (
-        df.where(shape.isNotNull())
-        .select(*keys, shape.alias("_shape"), cell.alias("_cell"))
+    first = (
+        df.withColumn("_cell", cell)
         .groupBy(*keys, "_cell")
-        .agg(F.collect_list("_shape").alias("_shapes"))
+        .agg(
+            F.collect_list(shape).alias("_shapes"),
+            *[F.collect_list(c).alias(name) for name, c in lists.items()],
+            *[F.sum(c).alias(name) for name, c in sums.items()],
+            *[F.count(F.lit(1)).alias(name) for name in counts],
+        )
         .repartition(n)
-        .select(*keys, union_shapes("_shapes").alias("_part"))
+        .withColumn(
+            "_part", union_shapes(F.when(F.size("_shapes") > 0, F.col("_shapes")))
+        )
+        .drop("_shapes", "_cell")
     )
-    merged = staged.groupBy(*keys).agg(F.collect_list("_part").alias("_parts")).repartition(n)
-    many = F.size("_parts") > 1
-    return merged.select(
-        *keys,
-        F.coalesce(union_shapes(F.when(many, F.col("_parts"))), F.col("_parts")[0]).alias(out_col),
+    second = (
+        first.groupBy(*keys)
+        .agg(
+            F.collect_list("_part").alias("_parts"),
+            *[F.flatten(F.collect_list(name)).alias(name) for name in lists],
+            *[F.sum(name).alias(name) for name in sums],
+            *[F.sum(name).alias(name) for name in counts],
+        )
+        .repartition(n)
     )
+    many = F.size("_parts") > 1
+    merged = F.coalesce(union_shapes(F.when(many, F.col("_parts"))), F.get(F.col("_parts"), 0))
+    return second.withColumn(out_col, merged).drop("_parts")

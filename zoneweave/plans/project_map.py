@@ -138,8 +138,8 @@ def explode_ulurp_numbers(projects: DataFrame) -> DataFrame:
     )
 
 
-def _joined_sorted(c: str):
-    return F.nullif(F.array_join(F.array_sort(F.collect_list(c)), "|"), F.lit(""))
+def _joined_sorted_list(c: str):
+    return F.nullif(F.array_join(F.array_sort(F.col(c)), "|"), F.lit(""))
 
 
 def merge_amendments(raw: DataFrame) -> DataFrame:
@@ -159,14 +159,16 @@ def merge_amendments(raw: DataFrame) -> DataFrame:
         "wkt",
         "_shape",
     ).drop("wkt")
-    groups = rows.groupBy("ulurp_number").agg(
-        _joined_sorted("_tracking").alias("tracking_number"),
-        _joined_sorted("_name").alias("project_name"),
-        F.count(F.lit(1)).alias("row_count"),
+    merged = dissolve(
+        rows, ["ulurp_number"], "_shape", "shape",
+        lists={"_trackings": "_tracking", "_names": "_name"}, counts=["row_count"],
     )
-    shapes = dissolve(rows, ["ulurp_number"], "_shape", "shape")
-    return groups.join(shapes, on=groups.ulurp_number.eqNullSafe(shapes.ulurp_number), how="left").select(
-        groups.ulurp_number, "tracking_number", "project_name", "row_count", "shape",
+    return merged.select(
+        "ulurp_number",
+        _joined_sorted_list("_trackings").alias("tracking_number"),
+        _joined_sorted_list("_names").alias("project_name"),
+        F.col("row_count").cast("bigint").alias("row_count"),
+        "shape",
         shape_area("shape").alias("amendment_area"),
     )
 
@@ -189,17 +191,14 @@ def project_amendments(ulurps: DataFrame, merged: DataFrame) -> DataFrame:
 
 def rollup_project_lots(lot_geoms: DataFrame) -> DataFrame:
     """Per ``(project_id, pluto_version)``: the lot list, summed lot area and dissolved outline."""
-    keys = ["project_id", "pluto_version"]
-    groups = lot_geoms.groupBy(*keys).agg(
-        _joined_sorted("project_bbl").alias("project_bbls"),
-        F.sum("lot_area").alias("bbl_areas_sum"),
+    rolled = dissolve(
+        lot_geoms, ["project_id", "pluto_version"], "shape", "lots_shape",
+        lists={"_bbls": "project_bbl"}, sums={"bbl_areas_sum": "lot_area"},
     )
-    union = dissolve(lot_geoms, keys, "shape", "lots_shape")
-    cond = groups.project_id.eqNullSafe(union.project_id) & groups.pluto_version.eqNullSafe(
-        union.pluto_version
-    )
-    return groups.join(union, on=cond, how="left").select(
-        groups.project_id, groups.pluto_version, "project_bbls", "bbl_areas_sum", "lots_shape",
+    return rolled.select(
+        "project_id", "pluto_version",
+        _joined_sorted_list("_bbls").alias("project_bbls"),
+        "bbl_areas_sum", "lots_shape",
         shape_area("lots_shape").alias("lots_union_area"),
     )
 
