@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from zoneweave.functions.geometry import shape_area, with_shape
 from zoneweave.functions.keys import build_bbl
-from zoneweave.sources.tables import bounded_broadcast
 
 # The seed maps calendar years to releases; a few dozen rows at most.
 MAX_SEED_ROWS = 10_000
@@ -34,24 +33,44 @@ def usable_releases(seed: DataFrame) -> DataFrame:
     )
 
 
-def release_names(seed: DataFrame, has_bbl: bool) -> list[str]:
+def seed_rows(seed) -> list:
+    """The seed's rows, collected once; the seed is control data and its size is checked."""
+    if isinstance(seed, list):
+        return seed
+    rows = seed.select(
+        F.col("year").cast("int").alias("year"),
+        F.col("primary_pluto_version").cast("string").alias("primary_pluto_version"),
+        F.col("has_bbl").cast("boolean").alias("has_bbl"),
+        F.col("has_wkt_geometry").cast("boolean").alias("has_wkt_geometry"),
+    ).limit(MAX_SEED_ROWS + 1).collect()
+    if len(rows) > MAX_SEED_ROWS:
+        raise ValueError(f"release seed has more than {MAX_SEED_ROWS} rows")
+    return rows
+
+
+def release_names(seed, has_bbl: bool) -> list[str]:
     """Names of the usable releases of one layout, in name order.
 
-    Only these few names reach the driver; they become a literal filter that the
-    Parquet scan uses to skip every other release.
+    These few names become a literal filter that the Parquet scan uses to skip every
+    other release.
     """
-    rows = (
-        usable_releases(seed)
-        .where(F.col("has_bbl") == F.lit(has_bbl))
-        .select("primary_pluto_version")
-        .distinct()
-        .orderBy("primary_pluto_version")
-        .collect()
-    )
-    return [r[0] for r in rows]
+    return sorted({
+        r["primary_pluto_version"] for r in seed_rows(seed)
+        if r["has_wkt_geometry"] and r["has_bbl"] == has_bbl and r["primary_pluto_version"] is not None
+    })
+
 
+def seed_map(seed, key: str, value: str):
+    """A literal text-to-text map column from one seed column to another (NULL keys left out)."""
+    pairs = {str(r[key]): (None if r[value] is None else str(r[value]))
+             for r in seed_rows(seed) if r[key] is not None}
+    if not pairs:
+        return F.create_map().cast("map<string,string>")
+    entries = [x for k, v in sorted(pairs.items()) for x in (F.lit(k), F.lit(v).cast("string"))]
+    return F.create_map(*entries)
 
-def union_keyed_releases(parcels: DataFrame, seed: DataFrame) -> DataFrame:
+
+def union_keyed_releases(parcels: DataFrame, seed) -> DataFrame:
     """Rows of the usable releases that carry a lot key: pluto_version, bbl, wkt as text."""
     names = release_names(seed, True)
     return parcels.where(F.col("pluto_version").isin(names)).select(
@@ -61,7 +80,7 @@ def union_keyed_releases(parcels: DataFrame, seed: DataFrame) -> DataFrame:
     )
 
 
-def union_legacy_releases(parcels: DataFrame, seed: DataFrame) -> DataFrame:
+def union_legacy_releases(parcels: DataFrame, seed) -> DataFrame:
     """Rows of the usable legacy releases: borough ('5' when NULL), block, lot and wkt as text."""
     names = release_names(seed, False)
     return parcels.where(F.col("pluto_version").isin(names)).select(
@@ -78,24 +97,24 @@ def legacy_parcel_keys(legacy: DataFrame) -> DataFrame:
     return legacy.withColumn("bbl", build_bbl("borocode", "block", "lot"))
 
 
-def unify_parcels(keyed: DataFrame, legacy: DataFrame, seed: DataFrame) -> DataFrame:
-    """All usable releases as ``(pluto_version, pluto_year, bbl, wkt)``, repeats kept."""
+def unify_parcels(keyed: DataFrame, legacy: DataFrame, seed) -> DataFrame:
+    """All usable releases as ``(pluto_version, pluto_year, bbl, wkt)``, repeats kept.
+
+    The release year comes from a literal map built from the seed, so no join is needed.
+    """
     legacy_keyed = legacy_parcel_keys(legacy).select("pluto_version", "bbl", "wkt")
-    stacked = keyed.unionByName(legacy_keyed)
-    years = bounded_broadcast(
-        seed.select(
-            F.col("primary_pluto_version").cast("string").alias("pluto_version"),
-            F.col("year").cast("int").alias("pluto_year"),
-        ),
-        MAX_SEED_ROWS,
-    )
-    return stacked.join(years, on="pluto_version", how="left").select(
-        "pluto_version", "pluto_year", "bbl", "wkt"
+    years = seed_map(seed, "primary_pluto_version", "year")
+    return keyed.unionByName(legacy_keyed).select(
+        "pluto_version",
+        F.try_element_at(years, F.col("pluto_version")).cast("int").alias("pluto_year"),
+        "bbl",
+        "wkt",
     )
 
 
-def unified_parcels(parcels: DataFrame, seed: DataFrame) -> DataFrame:
-    return unify_parcels(union_keyed_releases(parcels, seed), union_legacy_releases(parcels, seed), seed)
+def unified_parcels(parcels: DataFrame, seed) -> DataFrame:
+    rows = seed_rows(seed)
+    return unify_parcels(union_keyed_releases(parcels, rows), union_legacy_releases(parcels, rows), rows)
 
 
 def unparsable_shapes(unified: DataFrame) -> DataFrame:

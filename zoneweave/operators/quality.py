@@ -5,7 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -62,9 +62,10 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list[C
     """
     def run(check: Check):
         path = f"{failures_root.rstrip('/')}/{check.name.replace(':', '__').replace(',', '_')}"
-        check.failures(tables[check.model]).write.mode("overwrite").parquet(path)
-        n = spark.read.parquet(path).count()
-        return check.name, n
+        seen = Observation(check.name)
+        failures = check.failures(tables[check.model]).observe(seen, F.count(F.lit(1)).alias("rows"))
+        failures.write.mode("overwrite").parquet(path)
+        return check.name, seen.get["rows"]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(run, checks))

@@ -24,8 +24,7 @@ from zoneweave.functions.dates import iso_year
 from zoneweave.functions.geometry import shape_area, shape_to_wkt, with_shape
 from zoneweave.functions.text import integer_text, trim_unicode
 from zoneweave.operators.dissolve import dissolve, repair_shape
-from zoneweave.operators.parcels import MAX_SEED_ROWS
-from zoneweave.sources.tables import bounded_broadcast
+from zoneweave.operators.parcels import seed_map, seed_rows
 from zoneweave.specs import MAP_PROJECT_COLUMNS, SOURCE_AMENDMENT, SOURCE_LOTS
 
 MART_COLUMNS = [
@@ -83,16 +82,17 @@ def project_lot_links(projects: DataFrame, lots: DataFrame) -> DataFrame:
     ).join(lots, on="project_id", how="left")
 
 
-def attach_release(links: DataFrame, seed: DataFrame) -> DataFrame:
-    """The release whose seed year equals the ISO referral year exactly (no nearest year)."""
-    years = bounded_broadcast(
-        seed.select(
-            F.col("year").cast("int").alias("project_certified_referred_year"),
-            F.col("primary_pluto_version").cast("string").alias("pluto_version"),
-        ),
-        MAX_SEED_ROWS,
+def attach_release(links: DataFrame, seed) -> DataFrame:
+    """The release whose seed year equals the ISO referral year exactly (no nearest year).
+
+    Every seed row counts, releases without geometry included; the lookup is a literal
+    map built from the (size-checked) seed, so no join is needed.
+    """
+    versions = seed_map(seed, "year", "primary_pluto_version")
+    return links.withColumn(
+        "pluto_version",
+        F.try_element_at(versions, F.col("project_certified_referred_year").cast("string")),
     )
-    return links.join(years, on="project_certified_referred_year", how="left")
 
 
 def attach_lot_geometry(lot_releases: DataFrame, unified: DataFrame) -> DataFrame:
@@ -325,6 +325,7 @@ def build_project_map(recoded: DataFrame, raw_lots: DataFrame, amendments: DataF
 def assemble_project_map(projects: DataFrame, lots: DataFrame, merged: DataFrame,
                          unified: DataFrame, seed: DataFrame) -> ProjectMap:
     """The map from staged map projects, distinct lots and merged amendments."""
+    seed = seed_rows(seed)
     links = project_lot_links(projects, lots)
     releases = attach_release(links, seed)
     geoms = attach_lot_geometry(releases, unified)
