@@ -339,10 +339,8 @@ def crm_extract_landing(spark: SparkSession, root: str) -> DataFrame:
     audit = materialize(audit_pages(pages), f"{out}/_audit")
     audit.where(F.col("status") != "loaded").write.mode("overwrite").parquet(f"{out}/_rejected")
     maps = materialize(page_record_maps(loaded_pages(pages, audit)), f"{out}/_records")
-    for entity in [r[0] for r in maps.select("entity").distinct().collect()]:
-        entity_table(maps, entity, entity_fields(maps, entity)).write.mode("overwrite").parquet(
-            f"{out}/{entity}"
-        )
+    for entity, fields in entity_fields(maps).items():
+        entity_table(maps, entity, fields).write.mode("overwrite").parquet(f"{out}/{entity}")
     return maps.select(
         "entity", "extract_id", "page_no", "position", F.explode("record").alias("field", "value")
     )
@@ -353,13 +351,13 @@ def passthrough_entity_export(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "passthrough")
     pages = _t(spark, root, "crm_pages").where(F.col("entity").isin(PASSTHROUGH_ENTITIES))
     maps = materialize(page_record_maps(loaded_pages(pages)), f"{out}/_records")
+    all_fields = entity_fields(maps)
+    counts = {r["entity"]: r["n"] for r in maps.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = []
     for entity in PASSTHROUGH_ENTITIES:
-        fields = entity_fields(maps, entity)
-        table = entity_table(maps, entity, fields)
-        names = export_tiers(entity, table, None, out)
-        n = maps.where(F.col("entity") == entity).count()
-        rows += [(entity, name, n, len(fields)) for name in names]
+        fields = all_fields.get(entity, [])
+        names = export_tiers(entity, entity_table(maps, entity, fields), None, out)
+        rows += [(entity, name, counts.get(entity, 0), len(fields)) for name in names]
     return spark.createDataFrame(rows, "entity string, file_name string, row_count bigint, column_count int")
 
 
