@@ -52,4 +52,6 @@ JOBS = {
     "streaming_page_landing": jobs.streaming_page_landing,
     "map_quality_suite": jobs.map_quality_suite,
     "snapshot_publication": jobs.snapshot_publication,
+    "entity_field_profile": jobs.entity_field_profile,
+    "release_lot_coverage": jobs.release_lot_coverage,
 }

@@ -361,6 +361,20 @@ def passthrough_entity_export(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "entity string, file_name string, row_count bigint, column_count int")
 
 
+def entity_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed entity and field: loaded records, records carrying the field, and
+    records where it holds a value. Shows fields that appear only on later pages or
+    that an extract stopped filling."""
+    maps = page_record_maps(loaded_pages(_t(spark, root, "crm_pages")))
+    totals = maps.groupBy("entity").agg(F.count(F.lit(1)).alias("records"))
+    fields = (
+        maps.select("entity", F.explode("record").alias("field", "value"))
+        .groupBy("entity", "field")
+        .agg(F.count(F.lit(1)).alias("present"), F.count("value").alias("filled"))
+    )
+    return fields.join(totals, on="entity").select("entity", "field", "records", "present", "filled")
+
+
 def streaming_page_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land the pages table as a stream and return every record field it emitted."""
     from zoneweave.streaming.page_landing import land_page_stream
@@ -411,6 +425,32 @@ def parcel_area_table(spark: SparkSession, root: str) -> DataFrame:
     return parcel_areas(unified_parcel_table(spark, root))
 
 
+def release_lot_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per parcel release: distinct lot keys that projects referred in its year use, and
+    how many of them the release has an outline for. Tells which releases fail the
+    lots that depend on them."""
+    links = project_lot_link_table(spark, root)
+    lots = (
+        pm.attach_release(links, _seed(spark, root))
+        .where(F.col("pluto_version").isNotNull() & F.col("project_bbl").isNotNull())
+        .select("pluto_version", F.col("project_bbl").alias("bbl"))
+        .distinct()
+    )
+    outlined = (
+        unified_parcel_table(spark, root)
+        .where(F.col("wkt").isNotNull())
+        .select("pluto_version", "bbl")
+        .distinct()
+        .withColumn("_found", F.lit(True))
+    )
+    return (
+        lots.join(outlined, on=["pluto_version", "bbl"], how="left")
+        .groupBy("pluto_version")
+        .agg(F.count(F.lit(1)).alias("lots_used"), F.count("_found").alias("lots_found"))
+        .withColumn("lots_missing", F.col("lots_used") - F.col("lots_found"))
+    )
+
+
 def duplicate_parcel_keys(spark: SparkSession, root: str) -> DataFrame:
     """(release, lot key) pairs on more than one parcel row."""
     return check_unique_combination(unified_parcel_table(spark, root), ["pluto_version", "bbl"])
