@@ -75,11 +75,22 @@ def distinct_project_lots(raw_lots: DataFrame) -> DataFrame:
 
 
 def project_lot_links(projects: DataFrame, lots: DataFrame) -> DataFrame:
-    """Each project with each of its distinct lots; a project without lots keeps one row."""
-    return projects.select(
-        "project_id", "project_name", "project_certified_referred_date",
-        "project_certified_referred_year",
-    ).join(lots, on="project_id", how="left")
+    """Each project with each of its distinct lots; a project without lots keeps one row.
+
+    Written as an inner join plus the projects without lots rather than a left outer
+    join: a project holding a large share of all lots then sits on a side that
+    adaptive execution may split (or the project side may be broadcast), which a
+    left outer join would not allow. The lot-holding project ids are reduced
+    map-side before the anti-join.
+    """
+    cols = ["project_id", "project_name", "project_certified_referred_date", "project_certified_referred_year"]
+    p = projects.select(*cols)
+    with_lots = p.join(lots, on="project_id", how="inner")
+    holders = lots.select("project_id").distinct()
+    without = p.join(holders, on="project_id", how="left_anti").withColumn(
+        "project_bbl", F.lit(None).cast("string")
+    )
+    return with_lots.unionByName(without)
 
 
 def attach_release(links: DataFrame, seed) -> DataFrame:
