@@ -30,6 +30,9 @@ def square(x, y, s):
         ("polygon((0 0,1 0,1 1,0 0))", True),
         ("MULTIPOLYGON (((0 0, 1 0, 1 1, 0 0)), ((5 5, 6 5, 6 6, 5 5)))", True),
         ("POLYGON EMPTY", True),
+        ("POLYGON\n(\n(0 0,\t1 0, 1 1,\n0 0)\n)", True),
+        ("POLYGON Z ((0 0 0, 1 0 0, 1 1 0, 0 0 0))", False),
+        ("POLYGON ((0 0, 1 0, 1 1, 0 0), ())", False),
         ("multipolygon empty", True),
         ("POLYGON ((0 0, 1 0, 0 0))", False),
         ("POLYGON ((0 0, 1 0, 1 1, 0 1))", False),

@@ -19,7 +19,7 @@ _POLYGON_JSON = "array<array<array<string>>>"
 _MULTI_JSON = "array<array<array<array<string>>>>"
 
 _NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
-_KEYWORD = r"(?i)^\s*(MULTIPOLYGON|POLYGON)\s*(.*?)\s*$"
+_KEYWORD = r"(?is)^\s*(MULTIPOLYGON|POLYGON)\s*(.*?)\s*$"
 
 
 def _body_json(body: Column) -> Column:
