@@ -2,7 +2,6 @@ import datetime
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from zoneweave.functions.dates import iso_year, parse_mixed_date
 from zoneweave.functions.keys import build_bbl

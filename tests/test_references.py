@@ -1,6 +1,5 @@
 import datetime
 
-from pyspark.sql import functions as F
 
 from zoneweave.operators.references import (
     audit_references,

@@ -1,7 +1,6 @@
 import datetime
 import tempfile
 
-from pyspark.sql import functions as F
 
 from zoneweave.operators.current_table import CurrentTable
 from zoneweave.operators.records import current_records

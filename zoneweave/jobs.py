@@ -10,10 +10,11 @@ write them under a fresh folder inside the session's shared folder
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneweave.functions.dates import parse_mixed_date
 from zoneweave.functions.text import parse_integer, strip_decimal_suffix
 from zoneweave.operators.options import flatten_option_sets, option_coverage_gaps, recode_options
 from zoneweave.operators.parcels import (
@@ -28,6 +29,7 @@ from zoneweave.operators.parcels import (
 from zoneweave.operators.quality import Check, check_unique_combination, run_checks
 from zoneweave.operators.records import current_records, sample_rows
 from zoneweave.operators.references import (
+    audit_references,
     build_id_dictionary,
     flatten_expansions,
     reference_values,
@@ -53,7 +55,7 @@ from zoneweave.plans.open_data import (
 )
 from zoneweave.session import configure, materialize, run_dir
 from zoneweave.sources.csv import export_csv, read_csv_strings, read_csv_typed
-from zoneweave.sources.pages import audit_pages, entity_fields, entity_table, land_records
+from zoneweave.sources.pages import audit_pages, entity_fields, entity_table
 from zoneweave.sources.pages import loaded_pages, page_record_maps
 from zoneweave.sources.snapshots import LATEST, default_version, publish_latest, read_snapshot, write_snapshot
 from zoneweave.sources.tables import read_table
@@ -211,10 +213,8 @@ def reference_resolution_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def reference_audit(spark: SparkSession, root: str) -> DataFrame:
     """Reference ids that cannot be trusted: unfetched, dangling or mismatched."""
-    export = build_project_export(
-        _t(spark, root, "crm_projects"), _t(spark, root, "option_feeds"), _t(spark, root, "project_expansions")
-    )
-    return project_reference_problems(export, _t(spark, root, "project_expansions"))
+    current, refs, values, _ = _reference_inputs(spark, root)
+    return audit_references(values, refs, _t(spark, root, "project_expansions"))
 
 
 def milestone_masked_projects(spark: SparkSession, root: str) -> DataFrame:
@@ -544,12 +544,22 @@ def _map(spark, root) -> pm.ProjectMap:
     )
 
 
+def _concurrently(*tasks):
+    """Run independent Spark jobs from threads so they share the cluster."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def _stored_map(spark, root, out) -> tuple[pm.ProjectMap, DataFrame]:
     """Build the map with its shared inputs stored once: the stored copies feed both
     the mart and the data checks, and a lost executor recomputes from them."""
-    projects = materialize(_map_projects(spark, root), f"{out}/map_projects")
-    lots = materialize(pm.distinct_project_lots(_t(spark, root, "crm_project_lots")), f"{out}/distinct_project_lots")
-    merged = materialize(pm.merge_amendments(_t(spark, root, "zoning_amendments")), f"{out}/merged_amendments")
+    projects, lots, merged = _concurrently(
+        lambda: materialize(_map_projects(spark, root), f"{out}/map_projects"),
+        lambda: materialize(
+            pm.distinct_project_lots(_t(spark, root, "crm_project_lots")), f"{out}/distinct_project_lots"
+        ),
+        lambda: materialize(pm.merge_amendments(_t(spark, root, "zoning_amendments")), f"{out}/merged_amendments"),
+    )
     unified = unified_parcel_table(spark, root)
     built = pm.assemble_project_map(projects, lots, merged, unified, _seed(spark, root))
     mart = materialize(built.mart, f"{out}/mart")
@@ -560,9 +570,11 @@ def project_map_build(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the 29-column mart, write its two summaries and run the checks."""
     out = run_dir(spark, "project-map")
     built, mart = _stored_map(spark, root, out)
-    pm.geometry_source_summary(mart).write.mode("overwrite").parquet(f"{out}/summary_geometry_sources")
-    pm.lot_coverage_summary(mart).write.mode("overwrite").parquet(f"{out}/summary_lot_coverage")
-    _quality(spark, root, built, mart, out)
+    _concurrently(
+        lambda: pm.geometry_source_summary(mart).write.mode("overwrite").parquet(f"{out}/summary_geometry_sources"),
+        lambda: pm.lot_coverage_summary(mart).write.mode("overwrite").parquet(f"{out}/summary_lot_coverage"),
+        lambda: _quality(spark, root, built, mart, out),
+    )
     return mart
 
 

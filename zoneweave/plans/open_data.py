@@ -8,6 +8,7 @@ the code prefix of the lot name, and inherit the visibility of their project.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -97,11 +98,11 @@ def export_tiers(entity: str, full: DataFrame, visible: DataFrame | None, root:
     """Write ``<entity>_internal`` and the identical ``<entity>``, plus ``<entity>_visible``
     when a public subset exists. Returns the written file names."""
     full = full.persist()
-    names = [f"{entity}_internal", entity]
-    for name in names:
-        export_csv(full, f"{root.rstrip('/')}/{name}")
+    outputs = [(f"{entity}_internal", full), (entity, full)]
     if visible is not None:
-        export_csv(visible, f"{root.rstrip('/')}/{entity}_visible")
-        names.append(f"{entity}_visible")
+        outputs.append((f"{entity}_visible", visible))
+    # The files are independent writes; submitting them together lets them share the cluster.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        list(pool.map(lambda o: export_csv(o[1], f"{root.rstrip('/')}/{o[0]}"), outputs))
     full.unpersist()
-    return names
+    return [name for name, _ in outputs]
