@@ -57,3 +57,19 @@ def test_append_replace_and_scan(spark, tmp_path):
     assert scan_table(spark, target, "x > 1").count() == 1
     replace_table(spark.createDataFrame([(3,)], "x int"), target)
     assert [r.x for r in scan_table(spark, target).collect()] == [3]
+
+
+def test_lot_staging_accepts_a_key_expression(spark):
+    from zoneweave.operators.staging import stage_project_lots
+
+    lots = spark.createDataFrame(
+        [("P2016K0159 - 1000010001", "1000010001"), ("2023K0228 - 1000010002", "1000010002")],
+        "dcp_name string, dcp_bblnumber string",
+    )
+    for c in ["dcp_validatedborough", "dcp_validatedblock", "dcp_validatedlot", "dcp_bblvalidated",
+              "dcp_bblvalidateddate", "dcp_userinputborough", "dcp_userinputblock", "dcp_userinputlot"]:
+        lots = lots.withColumn(c, F.lit(None).cast("string"))
+    codes = spark.createDataFrame([("P2016K0159",), ("2023K0228",)], "project_id string")
+    assert stage_project_lots(lots, codes).count() == 1
+    whole_code = F.substring_index("dcp_name", " - ", 1)
+    assert stage_project_lots(lots, codes, lot_key=whole_code).count() == 2

@@ -106,3 +106,16 @@ def test_stats_and_audit(spark):
     assert audit[("p-0003", "primary_applicant")] == "mismatch"
     assert audit[("p-0004", "primary_applicant")] == "unfetched"
     assert ("p-0001", "primary_applicant") not in audit
+
+
+def test_id_dictionary_replaces_known_ids_per_field(spark):
+    from zoneweave.operators.references import apply_id_dictionary
+
+    # Made-up ids and names for the test.
+    dictionary = spark.createDataFrame(
+        [("primary_applicant", "c-1", "Ada"), ("ceqr_leadagency", "c-1", "Agency")], "field string, id string, name string"
+    )
+    df = spark.createDataFrame([("c-1", "c-1"), ("c-9", None)], "primary_applicant string, ceqr_leadagency string")
+    got = sorted(apply_id_dictionary(df, dictionary, {"primary_applicant": "primary_applicant",
+                                                      "ceqr_leadagency": "ceqr_leadagency"}).collect())
+    assert [tuple(r) for r in got] == [("Ada", "Agency"), ("c-9", None)]

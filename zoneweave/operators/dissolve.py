@@ -118,7 +118,8 @@ def dissolve(df: DataFrame, keys: list[str], shape_col: str, out_col: str = "sha
         df.withColumn("_cell", cell)
         .groupBy(*keys, "_cell")
         .agg(
-            F.collect_list(shape).alias("_shapes"),
+            # Copies of a shape add nothing to a union; the set drops them map-side.
+            F.collect_set(shape).alias("_shapes"),
             *[F.collect_list(c).alias(name) for name, c in lists.items()],
             *[F.sum(c).alias(name) for name, c in sums.items()],
             *[F.count(F.lit(1)).alias(name) for name in counts],

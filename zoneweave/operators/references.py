@@ -86,6 +86,28 @@ def build_id_dictionary(values: DataFrame, refs: DataFrame) -> DataFrame:
     )
 
 
+def apply_id_dictionary(df: DataFrame, dictionary: DataFrame,
+                        fields: dict[str, str] | None = None) -> DataFrame:
+    """Replace id columns with the names learned for them, separately per field.
+
+    ``fields`` maps a column of ``df`` to its dictionary field (default: the four
+    reference columns under their published names). Unknown ids pass through; NULL
+    stays NULL. One left join per column against that field's slice of the dictionary.
+    """
+    fields = fields or {f: f for f in REFERENCE_FIELDS}
+    out = df
+    for column, field in fields.items():
+        names = dictionary.where(F.col("field") == field).select(
+            F.col("id").alias(f"_id_{column}"), F.col("name").alias(f"_name_{column}")
+        )
+        out = (
+            out.join(names, out[column] == names[f"_id_{column}"], "left")
+            .withColumn(column, F.coalesce(F.col(f"_name_{column}"), F.col(column)))
+            .drop(f"_id_{column}", f"_name_{column}")
+        )
+    return out.select(*df.columns)
+
+
 def resolve_long(values: DataFrame, refs: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each reference value with how it resolves.
 

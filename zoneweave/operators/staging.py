@@ -64,18 +64,18 @@ def type_lot_columns(raw_lots: DataFrame) -> DataFrame:
 
 
 def stage_project_lots(raw_lots: DataFrame, project_codes: DataFrame,
-                       prefix_len: int = LOT_CODE_PREFIX) -> DataFrame:
+                       prefix_len: int = LOT_CODE_PREFIX, lot_key=None) -> DataFrame:
     """Lots matched to projects whose code equals the first ``prefix_len`` characters
     of the lot name, typed.
 
     ``project_codes`` has one row per project record with its code in ``project_id``;
     a code held by several records multiplies the lot, and longer codes never match.
-    Lots without a name or a match are dropped. The project side is one narrow
-    column; adaptive execution broadcasts it when its measured size allows, and
-    splits a project holding a large share of all lots otherwise.
+    Lots without a name or a match are dropped. ``lot_key`` replaces the prefix
+    with another Column computing the code from a lot row. The project side is one
+    narrow column; adaptive execution broadcasts it when its measured size allows,
+    and splits a project holding a large share of all lots otherwise.
     """
     codes = project_codes.select(F.col("project_id").alias("_code"))
-    lots = raw_lots.where(F.col("dcp_name").isNotNull()).withColumn(
-        "_code", F.substring("dcp_name", 1, prefix_len)
-    )
+    key = F.substring("dcp_name", 1, prefix_len) if lot_key is None else lot_key
+    lots = raw_lots.where(F.col("dcp_name").isNotNull()).withColumn("_code", key)
     return type_lot_columns(lots.join(codes, on="_code", how="inner"))
