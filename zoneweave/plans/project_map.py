@@ -245,9 +245,11 @@ def resolve_geometry(joined: DataFrame, amendment_col: str = "amendment_shape",
 
 def geometry_source_summary(mart: DataFrame) -> DataFrame:
     """Per geometry source (NULL included): mart rows and rows with geometry."""
+    # A row has a shape exactly when it has a source, so counting sources spares the
+    # plan from rendering every shape as text just to test it for NULL.
     return mart.groupBy("geometry_source").agg(
         F.count(F.lit(1)).alias("geometry_source_count"),
-        F.count("wkt").alias("geometry_count"),
+        F.count("geometry_source").alias("geometry_count"),
     )
 
 
@@ -260,7 +262,7 @@ def lot_coverage_summary(mart: DataFrame) -> DataFrame:
     """
     n = F.count(F.lit(1))
     a = F.count_if(F.col("project_bbls").isNull())
-    b = F.count_if(F.col("wkt").isNull())
+    b = F.count_if(F.col("geometry_source").isNull())  # same rows as a NULL wkt
     agg = mart.groupBy("project_certified_referred_year", "pluto_version").agg(
         n.alias("project_count"), a.alias("projects_with_no_bbl"), b.alias("projects_with_no_geometry")
     )
