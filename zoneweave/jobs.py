@@ -339,8 +339,12 @@ def crm_extract_landing(spark: SparkSession, root: str) -> DataFrame:
     audit = materialize(audit_pages(pages), f"{out}/_audit")
     audit.where(F.col("status") != "loaded").write.mode("overwrite").parquet(f"{out}/_rejected")
     maps = materialize(page_record_maps(loaded_pages(pages, audit)), f"{out}/_records")
-    for entity, fields in entity_fields(maps).items():
-        entity_table(maps, entity, fields).write.mode("overwrite").parquet(f"{out}/{entity}")
+    writes = [
+        (lambda e=entity, f=fields: entity_table(maps, e, f).write.mode("overwrite").parquet(f"{out}/{e}"))
+        for entity, fields in entity_fields(maps).items()
+    ]
+    if writes:
+        _concurrently(*writes)
     return maps.select(
         "entity", "extract_id", "page_no", "position", F.explode("record").alias("field", "value")
     )
