@@ -92,3 +92,21 @@ def test_stream_equals_batch_and_survives_restart(spark):
         "entity", "extract_id", "page_no", "position", "field", "value"
     )
     assert sorted(final.collect()) == batch
+
+
+def test_entity_tables_round_trip_through_csv(spark, tmp_path):
+    from zoneweave.plans.open_data import export_tiers
+    from zoneweave.sources.csv import read_csv_typed
+    from zoneweave.sources.pages import entity_fields, entity_table, loaded_pages, page_record_maps
+
+    maps = page_record_maps(loaded_pages(pages_df(spark)))
+    fields = entity_fields(maps)
+    assert fields["dcp_projectactions"] == ["@odata.etag", "flag", "gone", "id", "n"]
+    table = entity_table(maps, "dcp_projectactions", fields["dcp_projectactions"])
+    names = export_tiers("dcp_projectactions", table, None, str(tmp_path))
+    assert names == ["dcp_projectactions_internal", "dcp_projectactions"]
+    for name in names:
+        back = read_csv_typed(spark, str(tmp_path / name), table.schema)
+        assert sorted(back.collect(), key=repr) == sorted(table.collect(), key=repr)
+    rows = {r["id"]: r for r in table.collect()}
+    assert rows["a"]["n"] == "717170000.0" and rows["a"]["flag"] is None and rows["b"]["gone"] is None
