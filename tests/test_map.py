@@ -35,7 +35,10 @@ def test_merge_amendments_groups_sorts_and_dissolves(spark):
 
 def mart_rows(spark, rows):
     schema = "project_certified_referred_year int, pluto_version string, project_bbls string, wkt string"
-    return spark.createDataFrame(rows, schema)
+    # As in a built mart, a row has a geometry source exactly when it has a shape.
+    source = F.when(F.col("wkt").isNotNull(), F.when(F.col("project_bbls").isNull(), "zoning map amendment")
+                    .otherwise("pluto bbls"))
+    return spark.createDataFrame(rows, schema).withColumn("geometry_source", source)
 
 
 def test_coverage_summary_arithmetic(spark):
