@@ -175,3 +175,29 @@ def test_lot_unions_on_landed_tables_match_rectangle_brute_force(spark, sf001):
             assert len(shape) == 1 and ring_area == pytest.approx(box_area, rel=1e-6), "parcels here are rectangles"
         parts = [[np.array(ring) for ring in poly] for shape in shapes for poly in shape]
         assert planar_area(union_parts(parts)) == pytest.approx(rect_union_area(rects), rel=1e-7)
+
+
+def spherical_area(polys):
+    total = 0.0
+    for poly in polys:
+        for k, r in enumerate(poly):
+            lon = np.radians(r[:, 0])
+            t = np.tan(np.radians(r[:, 1]) / 2)
+            e = 2 * np.arctan2(np.tan((lon[1:] - lon[:-1]) / 2) * (t[:-1] + t[1:]), 1 + t[:-1] * t[1:])
+            a = abs(e.sum()) * R * R
+            total += a if k == 0 else -a
+    return total
+
+
+def test_staged_dissolve_equals_one_overlay_per_group(spark, sf001):
+    from zoneweave import jobs
+
+    geoms = jobs._lot_geometries(spark, sf001).where(F.col("shape").isNotNull())
+    groups = geoms.groupBy("project_id", "pluto_version").agg(F.collect_list("shape").alias("s")).collect()
+    rolled = {(r.project_id, r.pluto_version): r.lots_union_area
+              for r in jobs.project_lot_rollup_table(spark, sf001).collect()}
+    assert groups
+    for g in groups:
+        parts = [[np.array(ring) for ring in poly] for shape in g.s for poly in shape]
+        want = spherical_area(union_parts(parts))
+        assert rolled[(g.project_id, g.pluto_version)] == pytest.approx(want, rel=1e-9)

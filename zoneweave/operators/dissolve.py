@@ -87,35 +87,40 @@ def repair_shape(shape: Column) -> Column:
     return union_shapes(F.when(shape.isNotNull(), F.array(shape)))
 
 
+def _cell(shape: Column, degrees: float) -> Column:
+    box = bounding_box(shape)
+    return F.concat_ws(
+        ":",
+        F.floor(box.min_x / degrees).cast("string"),
+        F.floor(box.min_y / degrees).cast("string"),
+    )
+
+
 def dissolve(df: DataFrame, keys: list[str], shape_col: str, out_col: str = "shape",
-             cell_degrees: float = 0.01, parallelism: int | None = None,
+             cell_levels: tuple[float, ...] = (0.01, 0.1), parallelism: int | None = None,
              lists: dict[str, str] | None = None, sums: dict[str, str] | None = None,
              counts: list[str] | None = None) -> DataFrame:
     """Union of the shapes of each key group, with other per-group aggregates carried along.
 
     One row per key group; ``out_col`` is the union of its non-NULL shapes, NULL when
     it has none. ``lists`` collects columns (NULLs skipped, unordered), ``sums`` adds
-    them (NULL when all are NULL) and ``counts`` counts rows, all in the same two
-    passes, so the input is read once. NULL keys form a group of their own.
-
-    The first pass groups by key and 0.01-degree cell of each shape's south-west
-    corner, so a key holding a large share of all shapes is spread over many tasks;
-    the second merges the (much smaller) partial results per key. Grouped shapes are
-    few bytes but much CPU, so adaptive execution would pack them into a handful of
-    tasks; an explicit repartition (which adaptive coalescing leaves alone) spreads
-    the overlay over ``parallelism`` tasks, by default the default parallelism.
+    them (NULL when all are NULL) and ``counts`` counts rows, all in the same passes,
+    so the input is read once. NULL keys form a group of their own.
+
+    Union is associative, so it runs as a hierarchy: first per key and cell of
+    ``cell_levels[0]`` degrees (by each shape's south-west corner), then per key and
+    coarser cell for each further level, and last per key. A key holding a large
+    share of all shapes is thereby spread over many tasks, and no single overlay
+    merges more than the partial results of one coarser cell. Grouped shapes are few
+    bytes but much CPU, so adaptive execution would pack them into a handful of tasks;
+    an explicit repartition (which adaptive coalescing leaves alone) spreads each
+    overlay stage over ``parallelism`` tasks, by default the default parallelism.
     """
     lists, sums, counts = lists or {}, sums or {}, counts or []
     n = parallelism or df.sparkSession.sparkContext.defaultParallelism
     shape = F.col(shape_col)
-    box = bounding_box(shape)
-    cell = F.concat_ws(
-        ":",
-        F.floor(box.min_x / cell_degrees).cast("string"),
-        F.floor(box.min_y / cell_degrees).cast("string"),
-    )
-    first = (
-        df.withColumn("_cell", cell)
+    level = (
+        df.withColumn("_cell", _cell(shape, cell_levels[0]))
         .groupBy(*keys, "_cell")
         .agg(
             # Copies of a shape add nothing to a union; the set drops them map-side.
@@ -125,21 +130,23 @@ def dissolve(df: DataFrame, keys: list[str], shape_col: str, out_col: str = "sha
             *[F.count(F.lit(1)).alias(name) for name in counts],
         )
         .repartition(n)
-        .withColumn(
-            "_part", union_shapes(F.when(F.size("_shapes") > 0, F.col("_shapes")))
-        )
+        .withColumn("_part", union_shapes(F.when(F.size("_shapes") > 0, F.col("_shapes"))))
         .drop("_shapes", "_cell")
     )
-    second = (
-        first.groupBy(*keys)
-        .agg(
-            F.collect_list("_part").alias("_parts"),
-            *[F.flatten(F.collect_list(name)).alias(name) for name in lists],
-            *[F.sum(name).alias(name) for name in sums],
-            *[F.sum(name).alias(name) for name in counts],
+    merges = [
+        *[F.flatten(F.collect_list(name)).alias(name) for name in lists],
+        *[F.sum(name).alias(name) for name in sums],
+        *[F.sum(name).alias(name) for name in counts],
+    ]
+    for degrees in [*cell_levels[1:], None]:
+        group = keys if degrees is None else [*keys, "_cell"]
+        staged = level if degrees is None else level.withColumn("_cell", _cell(F.col("_part"), degrees))
+        merged = (
+            staged.groupBy(*group)
+            .agg(F.collect_list("_part").alias("_parts"), *merges)
+            .repartition(n)
         )
-        .repartition(n)
-    )
-    many = F.size("_parts") > 1
-    merged = F.coalesce(union_shapes(F.when(many, F.col("_parts"))), F.get(F.col("_parts"), 0))
-    return second.withColumn(out_col, merged).drop("_parts")
+        many = F.size("_parts") > 1
+        part = F.coalesce(union_shapes(F.when(many, F.col("_parts"))), F.get(F.col("_parts"), 0))
+        level = merged.withColumn("_part", part).drop("_parts", *(["_cell"] if degrees else []))
+    return level.withColumnRenamed("_part", out_col)
