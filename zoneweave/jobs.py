@@ -31,8 +31,8 @@ from zoneweave.operators.records import current_records, sample_rows
 from zoneweave.operators.references import (
     audit_references,
     build_id_dictionary,
+    current_reference_values,
     flatten_expansions,
-    reference_values,
     resolution_stats,
     resolve_long,
     resolve_references,
@@ -184,7 +184,7 @@ def lots_with_unknown_project(spark: SparkSession, root: str) -> DataFrame:
 def _reference_inputs(spark, root):
     current = _current(spark, root)
     refs = flatten_expansions(_t(spark, root, "project_expansions"))
-    values = reference_values(current)
+    values = current_reference_values(_t(spark, root, "crm_projects"))
     dictionary = build_id_dictionary(values, refs)
     return current, refs, values, dictionary
 

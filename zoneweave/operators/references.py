@@ -70,6 +70,19 @@ def reference_values(current: DataFrame) -> DataFrame:
     )
 
 
+def current_reference_values(raw_projects: DataFrame) -> DataFrame:
+    """``reference_values`` of the current records, computed from a narrow projection.
+
+    Column pruning cannot reach through the newest-row aggregate, so taking the four
+    reference columns before it keeps the wide free-text columns out of this branch's
+    shuffle. Rows equal in id and version are copies, so the result is the same.
+    """
+    from zoneweave.operators.records import current_records
+
+    narrow = raw_projects.select("dcp_projectid", "versionnumber", *REFERENCE_FIELDS.values())
+    return reference_values(current_records(narrow))
+
+
 def build_id_dictionary(values: DataFrame, refs: DataFrame) -> DataFrame:
     """One name per ``(field, id)``, learned from projects whose own document names it.
 

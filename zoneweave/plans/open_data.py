@@ -18,8 +18,8 @@ from zoneweave.operators.records import current_records
 from zoneweave.operators.references import (
     audit_references,
     build_id_dictionary,
+    current_reference_values,
     flatten_expansions,
-    reference_values,
     resolve_long,
     resolve_references,
 )
@@ -69,7 +69,7 @@ def build_project_export(raw_projects: DataFrame, option_feeds: DataFrame,
     staged = stage_projects(current)
     recoded = parse_project_dates(recode_options(staged, labels, PROJECT_OPTION_COLUMNS))
     refs = flatten_expansions(expansions)
-    values = reference_values(current)
+    values = current_reference_values(raw_projects)
     dictionary = build_id_dictionary(values, refs)
     long = resolve_long(values, refs, dictionary)
     if mask_after_resolution:
@@ -81,7 +81,8 @@ def build_project_export(raw_projects: DataFrame, option_feeds: DataFrame,
 
 def project_reference_problems(export: ProjectExport, expansions: DataFrame) -> DataFrame:
     """Reference values of the export that cannot be trusted (see ``audit_references``)."""
-    return audit_references(reference_values(export.current), export.references, expansions)
+    values = export.resolved_long.select("crm_project_id", "field", "value")
+    return audit_references(values, export.references, expansions)
 
 
 def build_lot_export(raw_lots: DataFrame, full_projects: DataFrame,
