@@ -61,6 +61,7 @@ from zoneweave.sources.snapshots import LATEST, default_version, publish_latest,
 from zoneweave.sources.tables import read_table
 from zoneweave.specs import (
     LOT_OPTION_COLUMNS,
+    MAP_RAW_COLUMNS,
     PASSTHROUGH_ENTITIES,
     PROJECT_DATE_COLUMNS,
     PROJECT_LOT_DECLARED_FIELDS,
@@ -464,7 +465,10 @@ def duplicate_parcel_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _map_projects(spark, root):
-    return pm.map_projects(recoded_projects(_current(spark, root), _labels(spark, root)))
+    # Only the columns the map reads enter the newest-row aggregate (pruning cannot
+    # reach through it), which keeps the long free-text columns out of its shuffle.
+    raw = _t(spark, root, "crm_projects").select(*MAP_RAW_COLUMNS)
+    return pm.map_projects(recoded_projects(current_records(raw), _labels(spark, root)))
 
 
 def map_project_table(spark: SparkSession, root: str) -> DataFrame:
@@ -539,10 +543,10 @@ def project_amendment_match_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _map(spark, root) -> pm.ProjectMap:
-    return pm.build_project_map(
-        recoded_projects(_current(spark, root), _labels(spark, root)),
-        _t(spark, root, "crm_project_lots"),
-        _t(spark, root, "zoning_amendments"),
+    return pm.assemble_project_map(
+        _map_projects(spark, root),
+        pm.distinct_project_lots(_t(spark, root, "crm_project_lots")),
+        pm.merge_amendments(_t(spark, root, "zoning_amendments")),
         unified_parcel_table(spark, root),
         _seed(spark, root),
     )

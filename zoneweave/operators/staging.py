@@ -19,8 +19,15 @@ from zoneweave.specs import (
 
 
 def stage_projects(current: DataFrame) -> DataFrame:
-    """The 42 exported project columns under their published names, raw text kept."""
-    return current.select(*[F.col(raw).alias(out) for raw, out in PROJECT_COLUMNS])
+    """The 42 exported project columns under their published names, raw text kept.
+
+    A raw column missing from ``current`` (a caller that projected its input down to
+    what it needs) gives a NULL column.
+    """
+    present = set(current.columns)
+    return current.select(
+        *[(F.col(raw) if raw in present else F.lit(None).cast("string")).alias(out) for raw, out in PROJECT_COLUMNS]
+    )
 
 
 def parse_project_dates(staged: DataFrame, columns: list[str] = PROJECT_DATE_COLUMNS,

@@ -216,3 +216,8 @@ SOURCE_LOTS = "pluto bbls"
 
 # Mean earth radius in metres used for areas on the sphere.
 EARTH_RADIUS_M = 6371008.8
+
+# Raw project columns the map reads (its published columns, the record id and the version).
+MAP_RAW_COLUMNS = list(dict.fromkeys(["dcp_projectid", "versionnumber"] + [
+    raw for raw, out in PROJECT_COLUMNS if out in {src for src, _ in MAP_PROJECT_COLUMNS if src}
+]))
