@@ -66,6 +66,7 @@ from zoneweave.specs import (
     PROJECT_DATE_COLUMNS,
     PROJECT_LOT_DECLARED_FIELDS,
     PROJECT_OPTION_COLUMNS,
+    PUBLIC_VISIBILITY,
     RAW_PROJECT_COLUMNS,
 )
 
@@ -143,9 +144,20 @@ def project_dates(spark: SparkSession, root: str) -> DataFrame:
     return parse_project_dates(staged).select("crm_project_id", *PROJECT_DATE_COLUMNS)
 
 
+def _project_codes(spark, root, visible_only: bool = False) -> DataFrame:
+    """Codes of current project records (only public ones when ``visible_only``), from a
+    narrow projection so the free-text columns stay out of the newest-row aggregate."""
+    raw = _t(spark, root, "crm_projects").select("dcp_projectid", "versionnumber", "dcp_name", "dcp_visibility")
+    staged = stage_projects(current_records(raw))
+    if visible_only:
+        staged = recode_options(staged, _labels(spark, root), {"dcp_visibility": "dcp_visibility"})
+        staged = staged.where(F.col("dcp_visibility") == PUBLIC_VISIBILITY)
+    return staged.select("project_id")
+
+
 def staged_project_lots(spark: SparkSession, root: str) -> DataFrame:
     """Raw lots matched to current projects by the 9-character code prefix, typed."""
-    return stage_project_lots(_t(spark, root, "crm_project_lots"), stage_projects(_current(spark, root)))
+    return stage_project_lots(_t(spark, root, "crm_project_lots"), _project_codes(spark, root))
 
 
 def option_recoded_lots(spark: SparkSession, root: str) -> DataFrame:
@@ -262,8 +274,7 @@ def project_lot_open_data_export(spark: SparkSession, root: str) -> DataFrame:
 
 def public_project_lots(spark: SparkSession, root: str) -> DataFrame:
     """Lots of public projects only, matched by code prefix, typed (borough codes raw)."""
-    public = _project_export(spark, root).visible
-    return stage_project_lots(_t(spark, root, "crm_project_lots"), public)
+    return stage_project_lots(_t(spark, root, "crm_project_lots"), _project_codes(spark, root, visible_only=True))
 
 
 def csv_tier_round_trip(spark: SparkSession, root: str) -> DataFrame:
