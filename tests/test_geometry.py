@@ -201,3 +201,14 @@ def test_staged_dissolve_equals_one_overlay_per_group(spark, sf001):
         parts = [[np.array(ring) for ring in poly] for shape in g.s for poly in shape]
         want = spherical_area(union_parts(parts))
         assert rolled[(g.project_id, g.pluto_version)] == pytest.approx(want, rel=1e-9)
+
+
+@pytest.mark.parametrize("table", ["parcel_releases", "zoning_amendments"])
+def test_single_expression_and_staged_parsing_agree(spark, sf001, table):
+    from zoneweave.functions.geometry import with_shape
+
+    df = spark.read.parquet(f"{sf001}/{table}.parquet").select("wkt")
+    both = with_shape(df, "wkt", "staged").withColumn("single", parse_wkt("wkt"))
+    differing = both.where(~F.col("staged").eqNullSafe(F.col("single")))
+    assert differing.count() == 0
+    assert both.where(F.col("staged").isNotNull()).count() > 0
