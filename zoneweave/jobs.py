@@ -349,10 +349,10 @@ def crm_extract_landing(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "landing")
     pages = _t(spark, root, "crm_pages")
     audit = materialize(audit_pages(pages), f"{out}/_audit")
-    audit.where(F.col("status") != "loaded").write.mode("overwrite").parquet(f"{out}/_rejected")
+    audit.where(F.col("status") != "loaded").write.mode("errorifexists").parquet(f"{out}/_rejected")
     maps = materialize(page_record_maps(loaded_pages(pages, audit)), f"{out}/_records")
     writes = [
-        (lambda e=entity, f=fields: entity_table(maps, e, f).write.mode("overwrite").parquet(f"{out}/{e}"))
+        (lambda e=entity, f=fields: entity_table(maps, e, f).write.mode("errorifexists").parquet(f"{out}/{e}"))
         for entity, fields in entity_fields(maps).items()
     ]
     if writes:
@@ -590,8 +590,8 @@ def project_map_build(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "project-map")
     built, mart = _stored_map(spark, root, out)
     _concurrently(
-        lambda: pm.geometry_source_summary(mart).write.mode("overwrite").parquet(f"{out}/summary_geometry_sources"),
-        lambda: pm.lot_coverage_summary(mart).write.mode("overwrite").parquet(f"{out}/summary_lot_coverage"),
+        lambda: pm.geometry_source_summary(mart).write.mode("errorifexists").parquet(f"{out}/summary_geometry_sources"),
+        lambda: pm.lot_coverage_summary(mart).write.mode("errorifexists").parquet(f"{out}/summary_lot_coverage"),
         lambda: _quality(spark, root, built, mart, out),
     )
     return mart

@@ -58,13 +58,14 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list[C
     """Run every check, store its failing rows as a table of its own and report counts.
 
     A failing check is reported, not raised. Checks are independent Spark jobs, so
-    they are submitted concurrently and share the cluster.
+    they are submitted concurrently and share the cluster. ``failures_root`` must be a
+    new folder; nothing already there is replaced.
     """
     def run(check: Check):
         path = f"{failures_root.rstrip('/')}/{check.name.replace(':', '__').replace(',', '_')}"
         seen = Observation(check.name)
         failures = check.failures(tables[check.model]).observe(seen, F.count(F.lit(1)).alias("rows"))
-        failures.write.mode("overwrite").parquet(path)
+        failures.write.mode("errorifexists").parquet(path)
         return check.name, seen.get["rows"]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

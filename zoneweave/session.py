@@ -53,12 +53,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet and read it back, cutting its lineage.
+    """Write ``df`` as Parquet to a new ``path`` and read it back, cutting its lineage.
 
     Used where one result feeds several writes or later stages, so that a lost
-    executor recomputes from the stored table rather than from the raw inputs.
+    executor recomputes from the stored table rather than from the raw inputs. The
+    write fails rather than replace anything already at ``path``.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
