@@ -106,3 +106,12 @@ def row_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The sum of each row's values."""
     sums = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values, dtype=values.dtype)])
     return sums[first[1:]] - sums[first[:-1]]
+
+
+def pack(values: np.ndarray) -> bytes:
+    """64-bit values with the bytes of equal weight side by side, which compresses well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneweave.llm import contamination, near_duplicates
+from zoneweave.llm import contamination, language_model, near_duplicates, token_files
+from zoneweave.session import run_dir
 from zoneweave.sources.tables import read_table
 
 
@@ -31,3 +32,25 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
         "match.longest_item",
         "match.longest_at",
     )
+
+
+def token_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode all documents into token files and read back where each one's ids lie, with their checksum."""
+    return token_archive_of(spark, read_table(spark, tables, "documents"))
+
+
+def token_archive_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Token files of any documents; the tokenizer's file lies in the folder ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = f"{run_dir(spark, 'tokens')}/ids"
+    # This tokenizer drops white space and encodes word by word.
+    token_files.write_tokens(docs, path, tokenizer, end_id=1, by_word=True)
+    read = token_files.read_tokens(spark, path)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them."""
+    docs = read_table(spark, tables, "documents")
+    return language_model.score_texts(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
