@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneweave.llm import contamination, language_model, near_duplicates, token_files
-from zoneweave.session import run_dir
+from zoneweave.llm import contamination, language_model, mixing, near_duplicates, quality_rules, token_files, web_archive
+from zoneweave.session import materialize, run_dir
 from zoneweave.sources.tables import read_table
 
 
@@ -54,3 +54,44 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Log probability of every document, learned from six sevenths of them."""
     docs = read_table(spark, tables, "documents")
     return language_model.score_texts(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """What the quality rules count in each document, and whether it is kept."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    rules = quality_rules.order_rules(docs)
+    counted = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    measured = docs.select("doc_id", "text", *(quality_rules.measure("text", name).alias(name) for name in counted))
+    return measured.select(
+        "doc_id",
+        *counted,
+        (~quality_rules.passes(quality_rules.BASE_RULES, measured=counted)).alias("base_failed"),
+        quality_rules.passes(rules, measured=counted).alias("kept"),
+    )
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    docs = read_table(spark, tables, "documents")
+    folder = run_dir(spark, "source-mix")
+    sized = docs.select(F.col("doc_id").alias("id"), "source", mixing.size("text").alias("size"))
+    sized = materialize(sized, f"{folder}/sizes")
+    return mixing.with_copies(sized, mixing.plan_mix(sized, folder)).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
+
+
+def page_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to web archives and read back what is stored for each."""
+    path = f"{run_dir(spark, 'archive')}/warc"
+    web_archive.write_archive(read_table(spark, tables, "pages"), path)
+    records = web_archive.read_records(spark, path)
+    captures = web_archive.assemble_captures(records)
+    id_type = read_table(spark, tables, "pages").schema["page_id"].dataType
+    return captures.select(
+        web_archive.capture_id("response.record_id").cast(id_type).alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        F.col("response.record_type").alias("record_type"),
+        web_archive.capture_id("response.refers_to").cast(id_type).alias("refers_to"),
+    )
