@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneweave.llm import contamination, language_model, mixing, near_duplicates, quality_rules, token_files, web_archive
+from zoneweave.llm import (
+    contamination,
+    language_model,
+    license_notices,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality_rules,
+    token_files,
+    web_archive,
+)
 from zoneweave.session import materialize, run_dir
 from zoneweave.sources.tables import read_table
 
@@ -94,4 +104,30 @@ def page_archive(spark: SparkSession, tables: str) -> DataFrame:
         "response.payload_digest",
         F.col("response.record_type").alias("record_type"),
         web_archive.capture_id("response.refers_to").cast(id_type).alias("refers_to"),
+        F.col("request.url").alias("requested_url"),
+        F.col("metadata.block").alias("metadata"),
+    )
+
+
+def license_notice_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """The licenses that each document gives notice of, and how much of the notice it holds."""
+    return license_notices.find_license_notices(read_table(spark, tables, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a checksum of the strict finds."""
+    found = personal_data.find_personal_data(read_table(spark, tables, "documents"))
+    base = F.filter("spans", lambda s: s["base"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS[:4]),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
     )
