@@ -243,3 +243,9 @@ def mark_contaminated(
             ((n_hit > 0) & (HIT_ONE_IN * n_hit >= n_words)).alias("contaminated"),
         ).alias("match"),
     )
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that are not contaminated, with their columns as they are."""
+    row = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    return mark_contaminated(row, benchmark).where(~F.col("match.contaminated")).select("row.*")

@@ -16,11 +16,20 @@ from zoneweave.llm import (
     personal_data,
     quality_rules,
     token_files,
+    url_filter,
     web_archive,
 )
 from zoneweave.session import materialize, run_dir
 from zoneweave.sources.tables import read_table
 
+URL_RULES = [
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
+
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's class of near duplicates, named by the smallest document id in it."""
@@ -131,3 +140,9 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether to fetch each page's URL again, by rule or by the words in it."""
+    pages = read_table(spark, tables, "pages")
+    return url_filter.judge_urls(pages, URL_RULES, pages, "html")
