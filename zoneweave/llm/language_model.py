@@ -28,7 +28,7 @@ from zoneweave.session import materialize, run_dir, ship_with_udfs
 
 ship_with_udfs(__name__, arrays.__name__)
 
-BLOCK_DOCUMENTS = 4000
+BLOCK_DOCUMENTS = 2000
 #: Every so many-th block lends its tokens to learn the mixture weights.
 WEIGHTS_FROM_ONE_IN = 10
 #: Context frequencies fall into buckets by powers of two.
