@@ -75,3 +75,23 @@ def test_boolean_and_trim(spark):
 def test_build_bbl(spark, parts, bbl):
     df = spark.createDataFrame([parts], "b string, k string, l string")
     assert df.select(build_bbl("b", "k", "l").alias("r")).first()["r"] == bbl
+
+
+def test_text_that_only_resembles_a_value_gives_null(spark):
+    from zoneweave.functions.text import parse_double, parse_integer, parse_timestamp
+
+    rows = [("12:30:00",), ("1.5d",), ("5.0000000001",), ("5.00",), ("NaN",)]
+    df = spark.createDataFrame(rows, "t string").select(
+        "t", parse_integer("t").alias("i"), parse_double("t").alias("d"), parse_timestamp("t").alias("ts")
+    )
+    got = {r.t: (r.i, r.d, r.ts) for r in df.collect()}
+    assert got["12:30:00"] == got["1.5d"] == got["NaN"] == (None, None, None)
+    assert got["5.0000000001"] == (None, 5.0000000001, None)
+    assert got["5.00"] == (5, 5.0, None)
+
+
+def test_nested_numbers_keep_their_text():
+    from zoneweave.sources.pages import _decode_records
+
+    (record,) = _decode_records('{"value": [{"a": {"g": 1.0, "s": "1.0"}, "b": [7E2, null, true], "c": 5.10}]}')
+    assert dict(record) == {"a": '{"g":1.0,"s":"1.0"}', "b": "[7E2,null,true]", "c": "5.10"}

@@ -212,3 +212,29 @@ def test_single_expression_and_staged_parsing_agree(spark, sf001, table):
     differing = both.where(~F.col("staged").eqNullSafe(F.col("single")))
     assert differing.count() == 0
     assert both.where(F.col("staged").isNotNull()).count() > 0
+
+
+def test_shapes_with_text_after_their_end_are_unreadable(spark):
+    from zoneweave.functions.geometry import parse_wkt, with_shape
+
+    ring = "((0 0, 0 1, 1 1, 0 0))"
+    texts = [f"POLYGON {ring}, {ring}", f"POLYGON {ring})", "MULTIPOLYGON ()", f"POLYGON ({ring}", f"POLYGON {ring}", "POLYGON EMPTY"]
+    df = spark.createDataFrame([(t,) for t in texts], "wkt string")
+    got = {r.wkt: (r.shape is not None, r.other is not None) for r in with_shape(df, "wkt").withColumn("other", parse_wkt("wkt")).collect()}
+    assert [got[t] for t in texts] == [(False, False)] * 4 + [(True, True)] * 2
+
+
+def test_separate_lots_are_merged_without_an_overlay():
+    import time
+
+    import numpy as np
+
+    from zoneweave.operators.dissolve import _merge_valid
+
+    square = np.array([[0, 0], [0, 1], [1, 1], [1, 0], [0, 0]]) * 1e-4
+    lots = [[square + np.array([i, j]) * 2e-4] for i in range(200) for j in range(160)]
+    began = time.perf_counter()
+    assert len(_merge_valid(lots)) == 32_000
+    assert time.perf_counter() - began < 10
+    touching = [[square], [square + np.array([1e-4, 0])], [square + np.array([1, 0])]]
+    assert len(_merge_valid(touching)) == 2

@@ -4,7 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from zoneweave import jobs
-from zoneweave.operators.parcels import load_version_seed, release_names
+from zoneweave.operators.parcels import load_version_seed, union_keyed_releases, union_legacy_releases
 from zoneweave.operators.records import order_output, sample_rows
 from zoneweave.sources.pages import audit_pages, land_records, read_entity_pages
 from zoneweave.sources.tables import append_table, replace_table, scan_table
@@ -15,7 +15,12 @@ def test_seed_keeps_release_names_as_text(spark, tmp_path):
     path.write_text("year,primary_pluto_version,has_bbl,has_wkt_geometry\n2005,05d,true,true\n2004,04b,false,true\n2010,10v2,true,false\n")
     seed = load_version_seed(spark, str(path))
     assert [r.primary_pluto_version for r in seed.orderBy("year").collect()] == ["04b", "05d", "10v2"]
-    assert release_names(seed, True) == ["05d"] and release_names(seed, False) == ["04b"]
+    parcels = spark.createDataFrame(
+        [(v, "1", "1", "1", "1", None) for v in ("05d", "04b", "10v2", "99z")],
+        "pluto_version string, bbl string, borocode string, block string, lot string, wkt string",
+    )
+    assert [r.pluto_version for r in union_keyed_releases(parcels, seed).collect()] == ["05d"]
+    assert [r.pluto_version for r in union_legacy_releases(parcels, seed).collect()] == ["04b"]
 
 
 def test_page_files_read_as_one_run_per_folder(spark, tmp_path):
@@ -73,3 +78,25 @@ def test_lot_staging_accepts_a_key_expression(spark):
     assert stage_project_lots(lots, codes).count() == 1
     whole_code = F.substring_index("dcp_name", " - ", 1)
     assert stage_project_lots(lots, codes, lot_key=whole_code).count() == 2
+
+
+def test_stream_reads_a_table_of_several_files(spark, sf001, tmp_path):
+    pages = spark.read.parquet(f"{sf001}/crm_pages.parquet")
+    pages.repartition(3).write.parquet(str(tmp_path / "crm_pages.parquet"))
+    streamed = jobs.streaming_page_landing(spark, str(tmp_path))
+    landed = jobs.crm_extract_landing(spark, sf001)
+    assert streamed.count() == landed.count() > 0
+    assert streamed.exceptAll(landed.select(*streamed.columns)).isEmpty()
+
+
+def test_later_runs_use_what_earlier_ones_stored(spark, odd, sf001, tmp_path):
+    store = str(tmp_path / "store")
+    exported = jobs.project_open_data_export(spark, odd, store=store)
+    # The archive holds the export of the other tables, not one made for these.
+    assert jobs.string_csv_archive_load(spark, sf001, store=store).count() == exported.count()
+    jobs.snapshot_publication(spark, odd, version="05d", store=store)
+    public = jobs.public_project_table(spark, odd)
+    assert jobs.pinned_snapshot_read(spark, sf001, store=store).drop("version").exceptAll(public).isEmpty()
+    first = jobs.current_project_records(spark, odd, store=store).select("dcp_projectid")
+    both = jobs.current_project_records(spark, sf001, store=store).select("dcp_projectid")
+    assert first.exceptAll(both).isEmpty()

@@ -49,12 +49,11 @@ def test_recode_cuts_suffix_keeps_unknown_and_null(spark):
     assert got == ["Bronx", "Bronx", "5", None, "9"]
 
 
-def test_recode_by_join_when_option_table_is_large(spark):
-    f = feeds(spark, picklists=[("dcp_borough", [(7, ["Bronx"])])], statuses=[])
-    labels = flatten_option_sets(f)
-    df = spark.createDataFrame([("7.0",), ("5",), (None,)], "b string")
-    got = [r.b for r in recode_options(df, labels, {"b": "dcp_borough"}, max_inline=0).collect()]
-    assert got == ["Bronx", "5", None]
+def test_recode_options_with_many_labels(spark):
+    labels = spark.range(30_000).selectExpr("'dcp_borough' AS field", "id AS code", "concat('label ', id) AS label")
+    df = spark.createDataFrame([("29999.0",), ("30000",), (None,)], "b string")
+    got = {r.b for r in recode_options(df, labels, {"b": "dcp_borough"}).collect()}
+    assert got == {"label 29999", "30000", None}
 
 
 def test_coverage_gaps(spark):

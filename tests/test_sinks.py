@@ -5,6 +5,7 @@ import tempfile
 from zoneweave.operators.current_table import CurrentTable
 from zoneweave.operators.records import current_records
 from zoneweave.sources.csv import export_csv, read_csv_strings, read_csv_typed
+from zoneweave.sources.generations import new_generation
 from zoneweave.sources.snapshots import publish_latest, read_snapshot, write_snapshot
 
 TRICKY = [
@@ -44,8 +45,20 @@ def test_snapshots_replace_only_their_version(spark):
     assert read_snapshot(spark, root, "dcp_projects", "06d", "internal", one.schema).count() == 2
     publish_latest(one, root, "dcp_projects", "07a")
     assert read_snapshot(spark, root, "dcp_projects", "latest", "visible", one.schema).count() == 1
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "05d" in plan
+    write_snapshot(two.limit(0), root, "dcp_projects", "05d", "internal")
+    assert read_snapshot(spark, root, "dcp_projects", "05d", "internal", one.schema).count() == 0
+    publish_latest(one.limit(0), root, "dcp_projects", "07b")
+    assert read_snapshot(spark, root, "dcp_projects", "latest", "visible", one.schema).count() == 0
+    assert read_snapshot(spark, root, "dcp_projects", "07a", "visible", one.schema).count() == 1
+
+
+def test_half_written_merge_is_never_read(spark):
+    table = CurrentTable(tempfile.mkdtemp(prefix="current-") + "/t", key="k", version="v", spark=spark)
+    table.merge(spark.createDataFrame([(1, 1), (2, 1)], "k int, v int"))
+    # A merge that stopped after storing one of its rows.
+    spark.createDataFrame([(1, 2)], "k int, v int").write.parquet(new_generation(table.path))
+    table.merge(spark.createDataFrame([(3, 1)], "k int, v int"))
+    assert sorted(r.k for r in table.read().collect()) == [1, 2, 3]
 
 
 def test_upsert_is_order_free_and_idempotent(spark, sf001):

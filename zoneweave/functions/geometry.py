@@ -33,6 +33,18 @@ def _only_structure(js: Column) -> Column:
     return F.regexp_replace(js, r'"[^"]*"', "").rlike(r"^[\[\],\s]*$")
 
 
+def _read_body(js: Column, keyword: Column) -> Column:
+    """The nested positions of a body; NULL unless the JSON ends where its brackets close.
+
+    Read on its own, a value would be taken up to its last bracket and the rest ignored.
+    As a field of an object the rest makes the whole invalid.
+    """
+    field = F.concat(F.lit('{"v":'), js, F.lit("}"))
+    return F.when(keyword == "POLYGON", F.array(F.from_json(field, f"v {_POLYGON_JSON}")["v"])).when(
+        keyword == "MULTIPOLYGON", F.from_json(field, f"v {_MULTI_JSON}")["v"]
+    )
+
+
 def _to_doubles(nested: Column, depth: int) -> Column:
     """Cast the quoted numbers of a nested string array to doubles."""
     if depth == 0:
@@ -49,7 +61,7 @@ def _well_formed(shape: Column) -> Column:
             & (F.element_at(r, 1) == F.element_at(r, -1))
         )
 
-    return F.forall(shape, lambda poly: (F.size(poly) >= 1) & F.forall(poly, ring_ok))
+    return (F.size(shape) >= 1) & F.forall(shape, lambda poly: (F.size(poly) >= 1) & F.forall(poly, ring_ok))
 
 
 def let(value: Column, body) -> Column:
@@ -73,9 +85,7 @@ def parse_wkt(c: str | Column) -> Column:
     def from_parts(p):
         js = _body_json(p.body)
         raw = (
-            F.when(~p.body.startswith("(") | ~_only_structure(js), F.lit(None).cast(_MULTI_JSON))
-            .when(p.kw == "POLYGON", F.array(F.from_json(js, _POLYGON_JSON)))
-            .when(p.kw == "MULTIPOLYGON", F.from_json(js, _MULTI_JSON))
+            F.when(~p.body.startswith("(") | ~_only_structure(js), F.lit(None).cast(_MULTI_JSON)).otherwise(_read_body(js, p.kw))
         )
         converted = let(raw, lambda r: _to_doubles(r, 4))
         return (
@@ -107,9 +117,7 @@ def with_shape(df, wkt_col: str, out_col: str = "shape"):
         .withColumn(js, F.when(F.col(body).startswith("("), _body_json(F.col(body))))
         .withColumn(
             raw,
-            F.when(~_only_structure(F.col(js)), F.lit(None).cast(_MULTI_JSON))
-            .when(F.col(kw) == "POLYGON", F.array(F.from_json(js, _POLYGON_JSON)))
-            .when(F.col(kw) == "MULTIPOLYGON", F.from_json(js, _MULTI_JSON)),
+            F.when(_only_structure(F.col(js)), _read_body(F.col(js), F.col(kw))),
         )
         .withColumn(num, _to_doubles(F.col(raw), 4))
     )

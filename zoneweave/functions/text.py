@@ -29,15 +29,14 @@ def parse_integer(c: str | Column) -> Column:
     A fraction must be all zeros. Text that is not an integer gives NULL, never an error.
     """
     text = F.trim(col_of(c))
-    dec = text.try_cast("decimal(38,9)")
-    whole = dec.try_cast("decimal(38,0)")
-    # Compare at the same scale: mixed scales would be coerced down and round 12.5 to 13.
-    return F.when(dec == whole.cast("decimal(38,9)"), whole.try_cast("bigint"))
+    return F.when(text.rlike(r"^[-+]?\d+(\.0*)?$"), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def parse_double(c: str | Column) -> Column:
     """Number text to double; anything else gives NULL."""
-    return F.trim(col_of(c)).try_cast("double")
+    text = F.trim(col_of(c))
+    # The cast alone would also take '1.5d' and 'NaN'.
+    return F.when(text.rlike(r"^[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?$"), text.try_cast("double"))
 
 
 def parse_boolean(c: str | Column) -> Column:
@@ -48,7 +47,9 @@ def parse_boolean(c: str | Column) -> Column:
 
 def parse_timestamp(c: str | Column) -> Column:
     """ISO timestamp text to a timestamp in the session zone (UTC); bad text gives NULL."""
-    return F.trim(col_of(c)).try_cast("timestamp")
+    text = F.trim(col_of(c))
+    # The cast alone would read a time without a date as today's.
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}([T ]|$)"), text.try_cast("timestamp"))
 
 
 def integer_text(c: str | Column) -> Column:

@@ -3,9 +3,10 @@
 Each function takes a ``SparkSession`` and the folder holding the landed Parquet
 tables (``crm_projects``, ``crm_project_lots``, ``project_expansions``,
 ``crm_pages``, ``option_feeds``, ``zoning_amendments``, ``parcel_releases``,
-``release_years``) and returns a DataFrame. Jobs that also store tables or files
-write them under a fresh folder inside the session's shared folder
-(``spark.checkpoint.dir``) and return what they stored, read back.
+``release_years``) and returns a DataFrame. Jobs whose results later runs replace or read
+keep them in a ``store``, by default a folder for these tables inside the session's shared
+folder (``spark.checkpoint.dir``). Others write to a fresh folder there. Either way they
+return what they stored, read back.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneweave.functions.text import parse_integer, strip_decimal_suffix
+from zoneweave.operators.current_table import CurrentTable
 from zoneweave.operators.options import flatten_option_sets, option_coverage_gaps, recode_options
 from zoneweave.operators.parcels import (
     legacy_parcel_keys,
@@ -55,10 +57,12 @@ from zoneweave.plans.open_data import (
 )
 from zoneweave.session import configure, materialize, run_dir
 from zoneweave.sources.csv import export_csv, read_csv_strings, read_csv_typed
+from zoneweave.sources.generations import current_generation, make_current, new_generation, store_dir
 from zoneweave.sources.pages import audit_pages, entity_fields, entity_table
 from zoneweave.sources.pages import loaded_pages, page_record_maps
 from zoneweave.sources.snapshots import LATEST, default_version, publish_latest, read_snapshot, write_snapshot
 from zoneweave.sources.tables import read_table
+from zoneweave.streaming.page_landing import land_page_stream
 from zoneweave.specs import (
     LOT_OPTION_COLUMNS,
     MAP_RAW_COLUMNS,
@@ -86,19 +90,18 @@ def _labels(spark, root):
 # ---------------------------------------------------------------- current records
 
 
-def current_project_records(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of each project record, merged into a stored current table."""
-    from zoneweave.operators.current_table import CurrentTable
-
-    table = CurrentTable(run_dir(spark, "current-projects"))
+def current_project_records(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The newest version of each project record, merged into the stored current table."""
+    table = CurrentTable(f"{store or store_dir(spark, root)}/current-projects", spark=spark)
     table.merge(_t(spark, root, "crm_projects").select(*RAW_PROJECT_COLUMNS))
     return table.read()
 
 
 def duplicate_project_codes(spark: SparkSession, root: str) -> DataFrame:
     """Project codes held by several current records (they multiply lots in the export)."""
+    raw = _t(spark, root, "crm_projects").select("dcp_projectid", "versionnumber", "dcp_name")
     return (
-        _current(spark, root)
+        current_records(raw)
         .groupBy("dcp_name")
         .agg(F.count_distinct("dcp_projectid").alias("project_count"))
         .where(F.col("project_count") > 1)
@@ -252,20 +255,30 @@ def public_project_table(spark: SparkSession, root: str) -> DataFrame:
     return _project_export(spark, root).visible
 
 
-def project_open_data_export(spark: SparkSession, root: str) -> DataFrame:
+def project_open_data_export(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Write the project CSV tiers and return the full recoded table as written."""
-    out = run_dir(spark, "project-export")
+    path = f"{store or store_dir(spark, root)}/project-export"
+    out = new_generation(path)
     export = _project_export(spark, root)
     full = materialize(export.full, f"{out}/_full")
     export_tiers("dcp_projects", full, public_projects(full), out)
     materialize(project_reference_problems(export, _t(spark, root, "project_expansions")), f"{out}/_reference_problems")
+    make_current(spark, path, out)
     return full
 
 
-def project_lot_open_data_export(spark: SparkSession, root: str) -> DataFrame:
-    """Write the lot CSV tiers after the project export of the same run; return the full lot table."""
+def _exported_projects(spark: SparkSession, root: str, store: str | None) -> str:
+    """The folder of the current project export, which is made first if there is none."""
+    path = f"{store or store_dir(spark, root)}/project-export"
+    if current_generation(spark, path) is None:
+        project_open_data_export(spark, root, store)
+    return current_generation(spark, path)
+
+
+def project_lot_open_data_export(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Write the lot CSV tiers from the stored project export; return the full lot table."""
     out = run_dir(spark, "lot-export")
-    projects = materialize(_project_export(spark, root).full, f"{out}/_projects")
+    projects = spark.read.parquet(f"{_exported_projects(spark, root, store)}/_full")
     full, visible = build_lot_export(_t(spark, root, "crm_project_lots"), projects, _labels(spark, root))
     full = materialize(full, f"{out}/_full")
     export_tiers("dcp_projectbbls", full, visible, out)
@@ -285,23 +298,20 @@ def csv_tier_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return read_csv_typed(spark, f"{out}/dcp_projects_visible", public.schema)
 
 
-def string_csv_archive_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load the written full project CSV as all text, empty fields as NULL."""
-    out = run_dir(spark, "archive-load")
-    export_csv(_project_export(spark, root).full, f"{out}/dcp_projects")
-    return read_csv_strings(spark, f"{out}/dcp_projects")
+def string_csv_archive_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load the full project CSV of the stored export as all text, empty fields as NULL."""
+    return read_csv_strings(spark, f"{_exported_projects(spark, root, store)}/dcp_projects")
 
 
-def snapshot_publication(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
+def snapshot_publication(spark: SparkSession, root: str, version: str | None = None, store: str | None = None) -> DataFrame:
     """Archive the run's raw, internal and public tables as a dated version, the public
     tier also as ``latest``; one row per stored snapshot."""
-    out = run_dir(spark, "snapshots")
-    return _publish(spark, root, out, version or default_version())[0]
+    return _publish(spark, root, f"{store or store_dir(spark, root)}/snapshots", version or default_version())
 
 
 def _publish(spark, root, out, version):
     export = _project_export(spark, root)
-    full = materialize(export.full, f"{out}/_work/projects")
+    full = materialize(export.full, f"{run_dir(spark, 'publication')}/projects")
     labels = _labels(spark, root)
     raw_lots = _t(spark, root, "crm_project_lots")
     lots_full, lots_visible = build_lot_export(raw_lots, full, labels)
@@ -324,15 +334,15 @@ def _publish(spark, root, out, version):
         for v in versions:
             n = read_snapshot(spark, out, dataset, v, tier, df.schema).count()
             rows.append((dataset, tier, v, n))
-    report = spark.createDataFrame(rows, "dataset string, tier string, version string, row_count bigint")
-    return report, public_projects(full).schema
+    return spark.createDataFrame(rows, "dataset string, tier string, version string, row_count bigint")
 
 
-def pinned_snapshot_read(spark: SparkSession, root: str, version: str = "05d") -> DataFrame:
-    """Publish this run under ``version`` and read that version of the public projects back."""
-    out = run_dir(spark, "pinned")
-    _, schema = _publish(spark, root, out, version)
-    return read_snapshot(spark, out, "dcp_projects", version, "visible", schema)
+def pinned_snapshot_read(spark: SparkSession, root: str, version: str = "05d", store: str | None = None) -> DataFrame:
+    """The public projects as stored under ``version``; the version is published first if it never was."""
+    out = f"{store or store_dir(spark, root)}/snapshots"
+    if current_generation(spark, f"{out}/dcp_projects/visible/version={version}") is None:
+        _publish(spark, root, out, version)
+    return read_snapshot(spark, out, "dcp_projects", version, "visible", _project_export(spark, root).visible.schema)
 
 
 # ---------------------------------------------------------------- pages
@@ -343,10 +353,11 @@ def page_chain_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit_pages(_t(spark, root, "crm_pages"))
 
 
-def crm_extract_landing(spark: SparkSession, root: str) -> DataFrame:
+def crm_extract_landing(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Land loadable runs: one raw all-text table per entity (replacing earlier loads),
     rejected runs and stale pages recorded; returns one row per landed field."""
-    out = run_dir(spark, "landing")
+    path = f"{store or store_dir(spark, root)}/landing"
+    out = new_generation(path)
     pages = _t(spark, root, "crm_pages")
     audit = materialize(audit_pages(pages), f"{out}/_audit")
     audit.where(F.col("status") != "loaded").write.mode("errorifexists").parquet(f"{out}/_rejected")
@@ -357,6 +368,7 @@ def crm_extract_landing(spark: SparkSession, root: str) -> DataFrame:
     ]
     if writes:
         _concurrently(*writes)
+    make_current(spark, path, out)
     return maps.select(
         "entity", "extract_id", "page_no", "position", F.explode("record").alias("field", "value")
     )
@@ -393,10 +405,9 @@ def entity_field_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_page_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land the pages table as a stream and return every record field it emitted."""
-    from zoneweave.streaming.page_landing import land_page_stream
-
     out = run_dir(spark, "stream-landing")
-    query = land_page_stream(spark, root, out, file_glob="crm_pages.parquet")
+    # A pattern matches the table whether it is one file or a folder of them.
+    query = land_page_stream(spark, f"{root.rstrip('/')}/crm_pages.parquet*", out)
     query.awaitTermination()
     return spark.read.parquet(f"{out}/records").select(
         "entity", "extract_id", "page_no", "position", "field", "value"

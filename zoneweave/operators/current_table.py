@@ -1,18 +1,16 @@
 """A stored current table that raw extracts are merged into.
 
-Each merge writes a new generation (a ``generation=<n>`` partition) holding the
-whole current table; readers take the newest generation, so a merge interrupted
-before its commit leaves the previous generation in place. Merging keeps, per key,
-the row with the highest version, so merges commute and a repeated batch changes
-nothing.
+Merging keeps, per key, the row with the highest version, so merges commute and a repeated
+batch changes nothing. Each merge stores a new generation and makes it current when it is
+complete; a merge that stops half-way leaves the earlier one in place.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zoneweave.operators.records import merge_current
+from zoneweave.sources.generations import current_generation, make_current, new_generation
 
 
 class CurrentTable:
@@ -23,31 +21,13 @@ class CurrentTable:
         self.version = version
         self.spark = spark or SparkSession.getActiveSession()
 
-    def _generation(self) -> int | None:
-        try:
-            gens = self.spark.read.parquet(self.path).select("generation").distinct().collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return None
-            raise
-        return max((r[0] for r in gens), default=None)
-
     def read(self) -> DataFrame | None:
-        gen = self._generation()
-        if gen is None:
-            return None
-        return self.spark.read.parquet(self.path).where(F.col("generation") == gen).drop("generation")
-
-    def merge(self, batch: DataFrame) -> int:
-        """Upsert ``batch`` by key; returns the new generation number."""
-        gen = self._generation()
-        current = None if gen is None else self.read()
-        merged = merge_current(current, batch, self.key, self.version)
-        new_gen = 0 if gen is None else gen + 1
-        (
-            merged.withColumn("generation", F.lit(new_gen))
-            .write.mode("append")
-            .partitionBy("generation")
-            .parquet(self.path)
-        )
-        return new_gen
+        """The current rows; None before the first merge."""
+        folder = current_generation(self.spark, self.path)
+        return self.spark.read.parquet(folder) if folder else None
+
+    def merge(self, batch: DataFrame) -> None:
+        """Upsert ``batch`` by key."""
+        folder = new_generation(self.path)
+        merge_current(self.read(), batch, self.key, self.version).write.parquet(folder)
+        make_current(self.spark, self.path, folder)

@@ -25,6 +25,8 @@ from zoneweave.session import ship_with_udfs
 # Python workers receive this code with the UDF itself, so executors need no install.
 ship_with_udfs(overlay.__name__, __name__)
 
+#: Parts further apart than this, in degrees, cannot meet on the overlay's grid.
+GAP = 4e-8
 _OUT = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
 
 
@@ -32,7 +34,31 @@ def _parents(arr: pa.Array) -> np.ndarray:
     return pc.list_parent_indices(arr).to_numpy(zero_copy_only=False)
 
 
-def _union_batch(groups: pa.Array) -> pa.Array:
+def separate(boxes: np.ndarray) -> list[np.ndarray]:
+    """Split boxes (low x, low y, high x, high y) into groups that a vertical or horizontal gap parts."""
+    done, open_ = [], [(np.arange(len(boxes)), 0, 0)]
+    while open_:
+        group, axis, tried = open_.pop()
+        if len(group) == 1 or tried == 2:
+            done.append(group)
+            continue
+        group = group[np.argsort(boxes[group, axis], kind="stable")]
+        reach = np.maximum.accumulate(boxes[group, axis + 2])
+        cuts = np.flatnonzero(boxes[group[1:], axis] > reach[:-1] + GAP) + 1
+        open_ += [(part, 1 - axis, 0 if len(cuts) else tried + 1) for part in np.split(group, cuts)]
+    return done
+
+
+def _merge_valid(parts: list[list[np.ndarray]]) -> list[list[np.ndarray]]:
+    """The union of valid polygons; only those that may touch go through the overlay."""
+    boxes = np.array([[*ring[0].min(axis=0), *ring[0].max(axis=0)] for ring in parts])
+    out = []
+    for group in separate(boxes) if parts else []:
+        out += [parts[group[0]]] if len(group) == 1 else union_parts([parts[i] for i in group])
+    return out
+
+
+def _union_batch(groups: pa.Array, union=union_parts) -> pa.Array:
     """For each row (a list of shapes), the union of all their polygons."""
     if isinstance(groups, pa.ChunkedArray):
         groups = groups.combine_chunks()
@@ -70,7 +96,7 @@ def _union_batch(groups: pa.Array) -> pa.Array:
             for s in shape_ids
             for p in polys_of_shape[s]
         ]
-        result = union_parts(parts)
+        result = union(parts)
         out.append([[ring.tolist() for ring in poly] for poly in result])
     return pa.array(out, type=_OUT)
 
@@ -81,6 +107,12 @@ def union_shapes(groups: pa.Array) -> pa.Array:
     return _union_batch(groups)
 
 
+@arrow_udf(ArrayType(ArrayType(ArrayType(ArrayType(DoubleType())))))
+def merge_shapes(groups: pa.Array) -> pa.Array:
+    """Arrow UDF: union of a list of valid shapes, without touching parts that stand alone."""
+    return _union_batch(groups, _merge_valid)
+
+
 def repair_shape(shape: Column) -> Column:
     """Make one shape valid: each part covers the points enclosed by an odd number of
     its rings, and overlapping parts count once (a bow-tie gives its two triangles)."""
@@ -147,6 +179,6 @@ def dissolve(df: DataFrame, keys: list[str], shape_col: str, out_col: str = "sha
             .repartition(n)
         )
         many = F.size("_parts") > 1
-        part = F.coalesce(union_shapes(F.when(many, F.col("_parts"))), F.get(F.col("_parts"), 0))
+        part = F.coalesce(merge_shapes(F.when(many, F.col("_parts"))), F.get(F.col("_parts"), 0))
         level = merged.withColumn("_part", part).drop("_parts", *(["_cell"] if degrees else []))
     return level.withColumnRenamed("_part", out_col)

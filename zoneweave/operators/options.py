@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneweave.functions.text import strip_decimal_suffix
-from zoneweave.sources.tables import bounded_broadcast
 from zoneweave.specs import OPTION_FEED_ORDER
 
-# Option metadata is small by nature. Up to this many labels become literal maps in
-# the plan; beyond it, up to MAX_BROADCAST_OPTIONS are broadcast to a hash join.
-MAX_INLINE_OPTIONS = 20_000
-MAX_BROADCAST_OPTIONS = 1_000_000
-
 
 def flatten_option_sets(feeds: DataFrame, feed_order: list[str] = OPTION_FEED_ORDER) -> DataFrame:
     """``(field, code, label)`` from the option metadata feeds.
@@ -46,55 +40,25 @@ def flatten_option_sets(feeds: DataFrame, feed_order: list[str] = OPTION_FEED_OR
     )
 
 
-def recode_options(df: DataFrame, labels: DataFrame, column_to_field: dict[str, str],
-                   max_inline: int = MAX_INLINE_OPTIONS) -> DataFrame:
+def recode_options(df: DataFrame, labels: DataFrame, column_to_field: dict[str, str]) -> DataFrame:
     """Replace option codes with labels.
 
     Each value is first cut before its first '.', then replaced by the label of that
     code in the column's option set. Unknown codes, and codes whose label is NULL,
-    stay as the cut code; NULL stays NULL.
-
-    Option sets are metadata, so they are counted and, within ``max_inline`` entries,
-    become literal maps inside the projection: the lookup then costs no join, no
-    shuffle and no broadcast, and stays inside whole-stage code generation. Larger
-    option tables fall back to one equi-join per column.
+    stay as the cut code; NULL stays NULL. Each column is a left join to its option set,
+    which Spark broadcasts while it is small.
     """
-    fields = sorted(set(column_to_field.values()))
-    wanted = labels.where(F.col("field").isin(fields) & F.col("label").isNotNull())
-    rows = wanted.limit(max_inline + 1).collect()
-    if len(rows) > max_inline:
-        return _recode_by_join(df, wanted, column_to_field)
-    by_field: dict[str, list] = {f: [] for f in fields}
-    for r in rows:
-        by_field[r["field"]] += [F.lit(str(r["code"])), F.lit(r["label"])]
-    recoded = {}
-    for column, field in column_to_field.items():
-        cut = strip_decimal_suffix(column)
-        entries = by_field[field]
-        if entries:
-            recoded[column] = F.coalesce(F.try_element_at(F.create_map(*entries), cut), cut)
-        else:
-            recoded[column] = cut
-    return df.withColumns(recoded)
-
-
-def _recode_by_join(df: DataFrame, labels: DataFrame, column_to_field: dict[str, str]) -> DataFrame:
-    lookup = bounded_broadcast(
-        labels.select("field", F.col("code").cast("string").alias("code"), "label"),
-        MAX_BROADCAST_OPTIONS,
-    )
     out = df
     for column, field in column_to_field.items():
-        cut = f"_cut_{column}"
-        lab = f"_label_{column}"
-        table = lookup.where(F.col("field") == field).select(
-            F.col("code").alias(cut), F.col("label").alias(lab)
+        cut, label = f"_cut_{column}", f"_label_{column}"
+        options = labels.where((F.col("field") == field) & F.col("label").isNotNull()).select(
+            F.col("code").cast("string").alias(cut), F.col("label").alias(label)
         )
         out = (
             out.withColumn(cut, strip_decimal_suffix(column))
-            .join(table, on=cut, how="left")
-            .withColumn(column, F.coalesce(F.col(lab), F.col(cut)))
-            .drop(cut, lab)
+            .join(options, on=cut, how="left")
+            .withColumn(column, F.coalesce(F.col(label), F.col(cut)))
+            .drop(cut, label)
         )
     return out.select(*df.columns)
 

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from zoneweave.functions.geometry import shape_area, with_shape
 from zoneweave.functions.keys import build_bbl
 
-# The seed maps calendar years to releases; a few dozen rows at most.
-MAX_SEED_ROWS = 10_000
-
-
 SEED_SCHEMA = "year int, primary_pluto_version string, has_bbl boolean, has_wkt_geometry boolean"
 
 
@@ -33,47 +29,15 @@ def usable_releases(seed: DataFrame) -> DataFrame:
     )
 
 
-def seed_rows(seed) -> list:
-    """The seed's rows, collected once; the seed is control data and its size is checked."""
-    if isinstance(seed, list):
-        return seed
-    rows = seed.select(
-        F.col("year").cast("int").alias("year"),
-        F.col("primary_pluto_version").cast("string").alias("primary_pluto_version"),
-        F.col("has_bbl").cast("boolean").alias("has_bbl"),
-        F.col("has_wkt_geometry").cast("boolean").alias("has_wkt_geometry"),
-    ).limit(MAX_SEED_ROWS + 1).collect()
-    if len(rows) > MAX_SEED_ROWS:
-        raise ValueError(f"release seed has more than {MAX_SEED_ROWS} rows")
-    return rows
-
-
-def release_names(seed, has_bbl: bool) -> list[str]:
-    """Names of the usable releases of one layout, in name order.
-
-    These few names become a literal filter that the Parquet scan uses to skip every
-    other release.
-    """
-    return sorted({
-        r["primary_pluto_version"] for r in seed_rows(seed)
-        if r["has_wkt_geometry"] and r["has_bbl"] == has_bbl and r["primary_pluto_version"] is not None
-    })
-
-
-def seed_map(seed, key: str, value: str):
-    """A literal text-to-text map column from one seed column to another (NULL keys left out)."""
-    pairs = {str(r[key]): (None if r[value] is None else str(r[value]))
-             for r in seed_rows(seed) if r[key] is not None}
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    entries = [x for k, v in sorted(pairs.items()) for x in (F.lit(k), F.lit(v).cast("string"))]
-    return F.create_map(*entries)
+def _of_usable_releases(parcels: DataFrame, seed: DataFrame, has_bbl: bool) -> DataFrame:
+    """Parcel rows of the usable releases of one layout."""
+    names = usable_releases(seed).where(F.col("has_bbl") == has_bbl)
+    return parcels.join(names.select(F.col("primary_pluto_version").alias("pluto_version")), on="pluto_version", how="left_semi")
 
 
 def union_keyed_releases(parcels: DataFrame, seed) -> DataFrame:
     """Rows of the usable releases that carry a lot key: pluto_version, bbl, wkt as text."""
-    names = release_names(seed, True)
-    return parcels.where(F.col("pluto_version").isin(names)).select(
+    return _of_usable_releases(parcels, seed, True).select(
         F.col("pluto_version").cast("string").alias("pluto_version"),
         F.col("bbl").cast("string").alias("bbl"),
         F.col("wkt").cast("string").alias("wkt"),
@@ -82,8 +46,7 @@ def union_keyed_releases(parcels: DataFrame, seed) -> DataFrame:
 
 def union_legacy_releases(parcels: DataFrame, seed) -> DataFrame:
     """Rows of the usable legacy releases: borough ('5' when NULL), block, lot and wkt as text."""
-    names = release_names(seed, False)
-    return parcels.where(F.col("pluto_version").isin(names)).select(
+    return _of_usable_releases(parcels, seed, False).select(
         F.col("pluto_version").cast("string").alias("pluto_version"),
         F.coalesce(F.col("borocode").cast("string"), F.lit("5")).alias("borocode"),
         F.col("block").cast("string").alias("block"),
@@ -98,32 +61,25 @@ def legacy_parcel_keys(legacy: DataFrame) -> DataFrame:
 
 
 def unify_parcels(keyed: DataFrame, legacy: DataFrame, seed) -> DataFrame:
-    """All usable releases as ``(pluto_version, pluto_year, bbl, wkt)``, repeats kept.
-
-    The release year comes from a literal map built from the seed, so no join is needed.
-    """
+    """All usable releases as ``(pluto_version, pluto_year, bbl, wkt)``, repeats kept."""
     legacy_keyed = legacy_parcel_keys(legacy).select("pluto_version", "bbl", "wkt")
-    years = seed_map(seed, "primary_pluto_version", "year")
-    return keyed.unionByName(legacy_keyed).select(
-        "pluto_version",
-        F.try_element_at(years, F.col("pluto_version")).cast("int").alias("pluto_year"),
-        "bbl",
-        "wkt",
+    years = seed.groupBy(F.col("primary_pluto_version").cast("string").alias("pluto_version")).agg(
+        F.max("year").cast("int").alias("pluto_year")
     )
+    stacked = keyed.unionByName(legacy_keyed).join(years, on="pluto_version", how="left")
+    return stacked.select("pluto_version", "pluto_year", "bbl", "wkt")
 
 
 def unified_parcels(parcels: DataFrame, seed) -> DataFrame:
-    rows = seed_rows(seed)
-    return unify_parcels(union_keyed_releases(parcels, rows), union_legacy_releases(parcels, rows), rows)
+    return unify_parcels(union_keyed_releases(parcels, seed), union_legacy_releases(parcels, seed), seed)
 
 
 def unparsable_shapes(unified: DataFrame) -> DataFrame:
     """Parcel rows whose non-NULL shape text does not read as a polygon shape."""
-    return (
-        with_shape(unified.where(F.col("wkt").isNotNull()), "wkt", "_shape")
-        .where(F.col("_shape").isNull())
-        .select("pluto_version", "bbl", "wkt")
-    )
+    shaped = with_shape(unified.where(F.col("wkt").isNotNull()), "wkt", "_shape")
+    # A generator keeps the unreadable rows: a filter would be pushed below the parse and repeat it.
+    unread = F.when(F.col("_shape").isNull(), F.array(F.struct(F.col("wkt").alias("wkt"))))
+    return shaped.select("pluto_version", "bbl", F.inline(unread))
 
 
 def parcel_areas(unified: DataFrame) -> DataFrame:

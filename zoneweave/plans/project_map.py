@@ -24,7 +24,6 @@ from zoneweave.functions.dates import iso_year
 from zoneweave.functions.geometry import shape_area, shape_to_wkt, with_shape
 from zoneweave.functions.text import integer_text, trim_unicode
 from zoneweave.operators.dissolve import dissolve, repair_shape
-from zoneweave.operators.parcels import seed_map, seed_rows
 from zoneweave.specs import MAP_PROJECT_COLUMNS, SOURCE_AMENDMENT, SOURCE_LOTS
 
 MART_COLUMNS = [
@@ -96,14 +95,13 @@ def project_lot_links(projects: DataFrame, lots: DataFrame) -> DataFrame:
 def attach_release(links: DataFrame, seed) -> DataFrame:
     """The release whose seed year equals the ISO referral year exactly (no nearest year).
 
-    Every seed row counts, releases without geometry included; the lookup is a literal
-    map built from the (size-checked) seed, so no join is needed.
+    Every seed row counts, releases without geometry included.
     """
-    versions = seed_map(seed, "year", "primary_pluto_version")
-    return links.withColumn(
-        "pluto_version",
-        F.try_element_at(versions, F.col("project_certified_referred_year").cast("string")),
+    versions = seed.groupBy(F.col("year").cast("int").alias("_year")).agg(
+        F.max(F.col("primary_pluto_version").cast("string")).alias("pluto_version")
     )
+    year = F.col("project_certified_referred_year").cast("int")
+    return links.join(versions, on=year == F.col("_year"), how="left").drop("_year")
 
 
 def attach_lot_geometry(lot_releases: DataFrame, unified: DataFrame) -> DataFrame:
@@ -150,7 +148,7 @@ def explode_ulurp_numbers(projects: DataFrame) -> DataFrame:
 
 
 def _joined_sorted_list(c: str):
-    return F.nullif(F.array_join(F.array_sort(F.col(c)), "|"), F.lit(""))
+    return F.when(F.size(c) > 0, F.array_join(F.array_sort(F.col(c)), "|"))
 
 
 def merge_amendments(raw: DataFrame) -> DataFrame:
@@ -338,7 +336,6 @@ def build_project_map(recoded: DataFrame, raw_lots: DataFrame, amendments: DataF
 def assemble_project_map(projects: DataFrame, lots: DataFrame, merged: DataFrame,
                          unified: DataFrame, seed: DataFrame) -> ProjectMap:
     """The map from staged map projects, distinct lots and merged amendments."""
-    seed = seed_rows(seed)
     links = project_lot_links(projects, lots)
     releases = attach_release(links, seed)
     geoms = attach_lot_geometry(releases, unified)

@@ -1,8 +1,7 @@
 """Dated snapshots: each dataset and tier stored by version, one version replaced at a time.
 
 Layout: ``<root>/<dataset>/<tier>/version=<version>/``. Versions are text
-('05d' stays '05d'), so reads always pass a schema instead of inferring the
-partition column.
+('05d' stays '05d'), so reads never infer them from folder names.
 """
 
 from __future__ import annotations
@@ -11,7 +10,9 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from zoneweave.sources.generations import current_generation, make_current, new_generation
 
 TIERS = ("crm", "internal", "visible")
 LATEST = "latest"
@@ -29,25 +30,22 @@ def _tier_path(root: str, dataset: str, tier: str) -> str:
 
 
 def write_snapshot(df: DataFrame, root: str, dataset: str, version: str, tier: str) -> None:
-    """Store ``df`` as ``version`` of the dataset's tier, replacing only that version."""
-    (
-        df.withColumn("version", F.lit(version).cast("string"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
-        .parquet(_tier_path(root, dataset, tier))
-    )
+    """Store ``df`` as ``version`` of the dataset's tier, replacing only that version.
+
+    An empty table replaces a full one. Until the whole table is stored, readers get the earlier one.
+    """
+    path = f"{_tier_path(root, dataset, tier)}/version={version}"
+    folder = new_generation(path)
+    df.write.parquet(folder)
+    make_current(df.sparkSession, path, folder)
 
 
 def read_snapshot(spark: SparkSession, root: str, dataset: str, version: str, tier: str,
                   schema: StructType) -> DataFrame:
-    """Read one pinned version; the filter prunes every other version's folder."""
-    full = StructType(list(schema.fields) + [StructField("version", StringType())])
-    return (
-        spark.read.schema(full)
-        .parquet(_tier_path(root, dataset, tier))
-        .where(F.col("version") == F.lit(version))
-    )
+    """Read one pinned version, with ``version`` as text; no rows if it was never stored."""
+    folder = current_generation(spark, f"{_tier_path(root, dataset, tier)}/version={version}")
+    rows = spark.read.schema(schema).parquet(folder) if folder else spark.createDataFrame([], schema)
+    return rows.withColumn("version", F.lit(version).cast("string"))
 
 
 def publish_latest(df: DataFrame, root: str, dataset: str, version: str, tier: str = "visible") -> None:

@@ -43,17 +43,3 @@ def replace_table(df: DataFrame, target: str, namespace: str | None = None) -> N
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
         name = f"`{namespace}`.`{target}`"
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    Metadata tables (option sets, the release seed) are small by nature; the count
-    proves it before every executor receives a copy. A larger table is left to a
-    shuffle join, where adaptive execution may still broadcast it after measuring.
-    """
-    from pyspark.sql.functions import broadcast
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return broadcast(df)
-    return df
