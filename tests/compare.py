@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "crm_projects", "crm_project_lots", "project_expansions", "crm_pages", "option_feeds",
-    "zoning_amendments", "parcel_releases", "release_years",
+    "zoning_amendments", "parcel_releases", "release_years", "lot_key_changes",
 ]
 
 

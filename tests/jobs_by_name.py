@@ -54,4 +54,7 @@ JOBS = {
     "snapshot_publication": jobs.snapshot_publication,
     "entity_field_profile": jobs.entity_field_profile,
     "release_lot_coverage": jobs.release_lot_coverage,
+    "project_lot_drift": jobs.project_lot_drift,
+    "milestone_durations": jobs.milestone_durations,
+    "public_release_changes": jobs.public_release_changes,
 }

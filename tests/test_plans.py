@@ -13,7 +13,8 @@ def plan(df):
 @pytest.mark.parametrize(
     "job",
     [jobs.public_project_table, jobs.map_project_table, jobs.reference_resolved_projects,
-     jobs.option_recoded_lots, jobs.page_chain_audit, jobs.parcel_area_table, jobs.project_lot_geometry_table],
+     jobs.option_recoded_lots, jobs.page_chain_audit, jobs.parcel_area_table, jobs.project_lot_geometry_table,
+     jobs.geometry_source_summary, jobs.lot_coverage_summary, jobs.amendment_only_projects, jobs.repeated_mart_projects],
 )
 def test_no_python_in_plan(spark, sf001, job):
     text = plan(job(spark, sf001))

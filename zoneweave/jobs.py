@@ -12,12 +12,16 @@ return what they stored, read back.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneweave.functions.text import parse_integer, strip_decimal_suffix
 from zoneweave.operators.current_table import CurrentTable
+from zoneweave.operators.lot_drift import dated_changes, trace_lots
+from zoneweave.operators.milestones import current_milestones
+from zoneweave.operators.milestones import milestone_durations as durations_by_milestone
 from zoneweave.operators.options import flatten_option_sets, option_coverage_gaps, recode_options
 from zoneweave.operators.parcels import (
     legacy_parcel_keys,
@@ -29,7 +33,7 @@ from zoneweave.operators.parcels import (
     usable_releases,
 )
 from zoneweave.operators.quality import Check, check_unique_combination, run_checks
-from zoneweave.operators.records import current_records, sample_rows
+from zoneweave.operators.records import current_records, number_rows, order_output, sample_rows
 from zoneweave.operators.references import (
     audit_references,
     build_id_dictionary,
@@ -47,6 +51,7 @@ from zoneweave.operators.staging import (
     stage_project_lots,
     stage_projects,
 )
+from zoneweave.plans import map_reports
 from zoneweave.plans import project_map as pm
 from zoneweave.plans.open_data import (
     build_lot_export,
@@ -60,16 +65,21 @@ from zoneweave.sources.csv import export_csv, read_csv_strings, read_csv_typed
 from zoneweave.sources.generations import current_generation, make_current, new_generation, store_dir
 from zoneweave.sources.pages import audit_pages, entity_fields, entity_table
 from zoneweave.sources.pages import loaded_pages, page_record_maps
-from zoneweave.sources.snapshots import LATEST, default_version, publish_latest, read_snapshot, write_snapshot
+from zoneweave.sources.snapshots import LATEST, default_version, publish_latest, read_snapshot, version_changes
+from zoneweave.sources.snapshots import write_snapshot
 from zoneweave.sources.tables import read_table
+from zoneweave.sources.warehouse import detect_types, with_types
 from zoneweave.streaming.page_landing import land_page_stream
 from zoneweave.specs import (
     LOT_OPTION_COLUMNS,
     MAP_RAW_COLUMNS,
+    MILESTONE_FIELDS,
     PASSTHROUGH_ENTITIES,
+    PROJECT_COLUMNS,
     PROJECT_DATE_COLUMNS,
     PROJECT_LOT_DECLARED_FIELDS,
     PROJECT_OPTION_COLUMNS,
+    PUBLIC_PROJECT_COLUMNS,
     PUBLIC_VISIBILITY,
     RAW_PROJECT_COLUMNS,
 )
@@ -83,6 +93,13 @@ def _current(spark, root):
     return current_records(_t(spark, root, "crm_projects"))
 
 
+def _staged(spark, root, columns: list[str]) -> DataFrame:
+    """Staged current projects with only ``columns`` filled: the others, long free text
+    among them, stay out of the newest-row aggregate."""
+    raw = ["dcp_projectid", "versionnumber", *[name for name, out in PROJECT_COLUMNS if out in columns]]
+    return stage_projects(current_records(_t(spark, root, "crm_projects").select(*dict.fromkeys(raw))))
+
+
 def _labels(spark, root):
     return flatten_option_sets(_t(spark, root, "option_feeds"))
 
@@ -143,7 +160,7 @@ def option_recoded_projects(spark: SparkSession, root: str) -> DataFrame:
 
 def project_dates(spark: SparkSession, root: str) -> DataFrame:
     """The seven mixed-format project date columns parsed to dates."""
-    staged = stage_projects(_current(spark, root))
+    staged = _staged(spark, root, PROJECT_DATE_COLUMNS)
     return parse_project_dates(staged).select("crm_project_id", *PROJECT_DATE_COLUMNS)
 
 
@@ -235,8 +252,9 @@ def reference_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def milestone_masked_projects(spark: SparkSession, root: str) -> DataFrame:
     """Current milestone and its date, hidden for the internal readiness milestone."""
-    current, refs, values, dictionary = _reference_inputs(spark, root)
-    staged = parse_project_dates(stage_projects(current), ["current_milestone_date"])
+    _, refs, values, dictionary = _reference_inputs(spark, root)
+    staged = _staged(spark, root, ["current_milestone", "current_milestone_date"])
+    staged = parse_project_dates(staged, ["current_milestone_date"])
     resolved = resolve_references(staged, resolve_long(values, refs, dictionary))
     return mask_milestones(resolved).select("crm_project_id", "current_milestone", "current_milestone_date")
 
@@ -277,14 +295,24 @@ def _exported_projects(spark: SparkSession, root: str, store: str | None) -> str
 
 def project_lot_open_data_export(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Write the lot CSV tiers from the stored project export; return the full lot table."""
-    out = run_dir(spark, "lot-export")
+    path = f"{store or store_dir(spark, root)}/lot-export"
+    out = new_generation(path)
     projects = spark.read.parquet(f"{_exported_projects(spark, root, store)}/_full")
     full, visible = build_lot_export(_t(spark, root, "crm_project_lots"), projects, _labels(spark, root))
     full = materialize(full, f"{out}/_full")
     export_tiers("dcp_projectbbls", full, visible, out)
+    make_current(spark, path, out)
     return full
 
 
+def _exported_lots(spark: SparkSession, root: str, store: str | None) -> str:
+    """The folder of the current lot export, which is made first if there is none."""
+    path = f"{store or store_dir(spark, root)}/lot-export"
+    if current_generation(spark, path) is None:
+        project_lot_open_data_export(spark, root, store)
+    return current_generation(spark, path)
+
+
 def public_project_lots(spark: SparkSession, root: str) -> DataFrame:
     """Lots of public projects only, matched by code prefix, typed (borough codes raw)."""
     return stage_project_lots(_t(spark, root, "crm_project_lots"), _project_codes(spark, root, visible_only=True))
@@ -345,6 +373,44 @@ def pinned_snapshot_read(spark: SparkSession, root: str, version: str = "05d", s
     return read_snapshot(spark, out, "dcp_projects", version, "visible", _project_export(spark, root).visible.schema)
 
 
+def public_release_changes(spark: SparkSession, root: str, cutoff: str = "2020-01-01",
+                           store: str | None = None) -> DataFrame:
+    """Rows of the public project table that were added or removed since ``cutoff``.
+
+    The earlier version is built from the records last modified before it. Both versions
+    are stored as snapshots and compared as read back.
+    """
+    out = f"{store or store_dir(spark, root)}/release-changes"
+    raw = _t(spark, root, "crm_projects")
+    feeds, expansions = _t(spark, root, "option_feeds"), _t(spark, root, "project_expansions")
+    stored = []
+    for version, records in [(f"before-{cutoff}", raw.where(F.col("modifiedon") < cutoff)), (LATEST, raw)]:
+        visible = build_project_export(records, feeds, expansions).visible
+        write_snapshot(visible, out, "dcp_projects", version, "visible")
+        stored.append(read_snapshot(spark, out, "dcp_projects", version, "visible", visible.schema))
+    return version_changes(*[table.select(*PUBLIC_PROJECT_COLUMNS) for table in stored])
+
+
+def warehouse_archive_load(spark: SparkSession, root: str, version: str | None = None,
+                           store: str | None = None) -> DataFrame:
+    """Load the exported CSV files as typed tables of one version; one row per column with its type."""
+    out = f"{store or store_dir(spark, root)}/warehouse"
+    folders = {
+        "dcp_projects": _exported_projects(spark, root, store),
+        "dcp_projectbbls": _exported_lots(spark, root, store),
+    }
+    rows = []
+    for dataset, folder in folders.items():
+        for tier in ("internal", "visible"):
+            texts = read_csv_strings(spark, f"{folder}/{dataset}_{tier}")
+            types = detect_types(texts)
+            write_snapshot(with_types(texts, types), out, dataset, version or default_version(), tier)
+            rows += [(dataset, tier, *column) for column in types]
+    return spark.createDataFrame(
+        rows, "dataset string, tier string, column_name string, data_type string, value_count bigint"
+    )
+
+
 # ---------------------------------------------------------------- pages
 
 
@@ -403,6 +469,16 @@ def entity_field_profile(spark: SparkSession, root: str) -> DataFrame:
     return fields.join(totals, on="entity").select("entity", "field", "records", "present", "filled")
 
 
+def milestone_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Per kind of review milestone: how many finished, in how many days, and how many too late."""
+    pages = _t(spark, root, "crm_pages").where(F.col("entity") == "dcp_projectmilestones")
+    fields = [F.col("record").getItem(name).alias(name) for name, _ in MILESTONE_FIELDS]
+    records = page_record_maps(loaded_pages(pages)).select("extract_id", "page_no", "position", *fields)
+    typed = apply_declared_schema(records, MILESTONE_FIELDS + [("extract_id", "STRING"), ("page_no", "INTEGER"),
+                                                               ("position", "INTEGER")])
+    return durations_by_milestone(current_milestones(typed))
+
+
 def streaming_page_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land the pages table as a stream and return every record field it emitted."""
     out = run_dir(spark, "stream-landing")
@@ -564,16 +640,6 @@ def project_amendment_match_table(spark: SparkSession, root: str) -> DataFrame:
     return pm.project_amendments(ulurps, merged).drop("shape")
 
 
-def _map(spark, root) -> pm.ProjectMap:
-    return pm.assemble_project_map(
-        _map_projects(spark, root),
-        pm.distinct_project_lots(_t(spark, root, "crm_project_lots")),
-        pm.merge_amendments(_t(spark, root, "zoning_amendments")),
-        unified_parcel_table(spark, root),
-        _seed(spark, root),
-    )
-
-
 def _concurrently(*tasks):
     """Run independent Spark jobs from threads so they share the cluster."""
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
@@ -608,20 +674,83 @@ def project_map_build(spark: SparkSession, root: str) -> DataFrame:
     return mart
 
 
+def _map_outline(spark, root) -> DataFrame:
+    """The mart's rows as far as the reports below count them, without dissolving any shape."""
+    return map_reports.mart_outline(
+        _map_projects(spark, root),
+        distinct_project_lot_pairs(spark, root),
+        _t(spark, root, "zoning_amendments"),
+        unified_parcel_table(spark, root),
+        _seed(spark, root),
+    )
+
+
 def geometry_source_summary(spark: SparkSession, root: str) -> DataFrame:
-    return pm.geometry_source_summary(_map(spark, root).mart)
+    return pm.geometry_source_summary(_map_outline(spark, root))
 
 
 def lot_coverage_summary(spark: SparkSession, root: str) -> DataFrame:
-    return pm.lot_coverage_summary(_map(spark, root).mart)
+    return pm.lot_coverage_summary(_map_outline(spark, root))
 
 
 def amendment_only_projects(spark: SparkSession, root: str) -> DataFrame:
-    return pm.amendment_only_projects(_map(spark, root).mart)
+    return pm.amendment_only_projects(_map_outline(spark, root))
 
 
 def repeated_mart_projects(spark: SparkSession, root: str) -> DataFrame:
-    return pm.repeated_projects(_map(spark, root).mart)
+    return pm.repeated_projects(_map_outline(spark, root))
+
+
+def environmental_review_lots(spark: SparkSession, root: str) -> DataFrame:
+    """Lots of completed projects under environmental review, with block count and rezoned area."""
+    reviewed = map_reports.reviewed_projects(_map_projects(spark, root))
+    return map_reports.environmental_review_lots(
+        materialize(reviewed, f"{run_dir(spark, 'environmental-review')}/projects"),
+        distinct_project_lot_pairs(spark, root),
+        pm.merge_amendments(_t(spark, root, "zoning_amendments")),
+    )
+
+
+def project_lot_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Every move of a project's lots to other lot keys in the releases after its own."""
+    lots = pm.attach_release(project_lot_link_table(spark, root), _seed(spark, root)).where(
+        F.col("project_bbl").isNotNull() & F.col("pluto_version").isNotNull()
+    )
+    return trace_lots(
+        lots.select("project_id", "project_bbl", "pluto_version", F.col("project_certified_referred_year").alias("year")),
+        dated_changes(_t(spark, root, "lot_key_changes"), _seed(spark, root)),
+        run_dir(spark, "lot-drift"),
+    )
+
+
+def ordered_map_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the mart and its four review tables as CSV, the review tables in order.
+
+    Returns one row per written review row with its place in the table.
+    """
+    out = run_dir(spark, "map-export")
+    built, mart = _stored_map(spark, root, out)
+    export_csv(mart, f"{out}/csv/project_map")
+    by_lot = [("project_id", True), ("project_bbl", False)]
+    tables = {
+        "project_lot_links": (built.links, by_lot),
+        "project_lot_geometries": (built.lot_geometries.drop("shape"), by_lot),
+        "project_amendment_matches": (built.matches.drop("shape"), [("project_id", True), ("ulurp_number", False)]),
+        "lot_coverage_summary": (pm.lot_coverage_summary(mart), [("project_certified_referred_year", False)]),
+    }
+
+    def write(name: str) -> DataFrame:
+        table, order = tables[name]
+        rows = number_rows(order_output(table, order), f"{out}/ordered/{name}")
+        export_csv(rows.orderBy("position").drop("position"), f"{out}/csv/{name}")
+        project = F.col("project_id") if "project_id" in table.columns else F.lit(None)
+        return rows.select(
+            F.lit(name).alias("table_name"), "position", project.cast("string").alias("project_id"),
+            F.col(order[-1][0]).cast("string").alias("item"),
+        )
+
+    written = _concurrently(*[lambda name=name: write(name) for name in tables])
+    return reduce(DataFrame.unionByName, written)
 
 
 MAP_CHECKS = [

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneweave.functions.text import parse_integer
+from zoneweave.session import materialize
 
 
 def current_records(raw: DataFrame, key: str = "dcp_projectid",
@@ -50,3 +51,20 @@ def sample_rows(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
 def order_output(df: DataFrame, keys: list[tuple[str, bool]]) -> DataFrame:
     """Order a table for a sink: ``(column, descending)`` pairs, NULLs first when ascending."""
     return df.orderBy(*[F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in keys])
+
+
+def number_rows(ordered: DataFrame, folder: str) -> DataFrame:
+    """Store a sorted table in a new ``folder`` and return it with each row's 0-based ``position``.
+
+    A row's id tells its partition and its place there, so only the partition sizes, one
+    narrow row each, are added up in a single task.
+    """
+    stored = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()), folder)
+    placed = stored.withColumns(
+        {"_part": F.shiftright("_id", 33), "_place": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))}
+    )
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")
+    starts = sizes.select("_part", before.alias("_start"))
+    numbered = placed.join(starts, on="_part").withColumn("position", F.col("_start") + F.col("_place"))
+    return numbered.select(*ordered.columns, "position")

@@ -52,3 +52,18 @@ def publish_latest(df: DataFrame, root: str, dataset: str, version: str, tier: s
     """Store the public tier under ``version`` and again as ``latest``."""
     write_snapshot(df, root, dataset, version, tier)
     write_snapshot(df, root, dataset, LATEST, tier)
+
+
+def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that two versions of a table hold a different number of times, with that difference.
+
+    ``before`` without the removed copies and with the added ones is ``after``. Both
+    versions go through one aggregate, which compares NULLs as equal.
+    """
+    counted = before.withColumn("_n", F.lit(-1)).unionByName(after.withColumn("_n", F.lit(1)))
+    net = counted.groupBy(*before.columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+    return net.select(
+        F.when(F.col("_n") > 0, "added").otherwise("removed").alias("change"),
+        F.abs("_n").alias("copies"),
+        *before.columns,
+    )

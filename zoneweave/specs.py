@@ -92,19 +92,43 @@ REFERENCE_FIELDS = {
     "current_envmilestone": "_dcp_currentenvironmentmilestone_value",
 }
 
-# Columns that never reach the public project table.
-PRIVATE_PROJECT_COLUMNS = [
-    "crm_project_id",
-    "lead_division",
-    "fema_flood_zone_v",
-    "fema_flood_zone_coastal",
-    "wrp_review_required",
-    "current_zoning_district",
-    "proposed_zoning_district",
-]
-
+# The only columns that reach the public project table; a new staged column stays internal.
 PUBLIC_PROJECT_COLUMNS = [
-    out for _, out in PROJECT_COLUMNS if out not in PRIVATE_PROJECT_COLUMNS
+    "project_id",
+    "project_name",
+    "project_brief",
+    "dcp_visibility",
+    "project_status",
+    "public_status",
+    "ulurp_non",
+    "actions",
+    "ulurp_numbers",
+    "ceqr_type",
+    "ceqr_number",
+    "eas_eis",
+    "ceqr_leadagency",
+    "primary_applicant",
+    "applicant_type",
+    "borough",
+    "community_district",
+    "cc_district",
+    "flood_zone_a",
+    "flood_zone_shadedx",
+    "current_milestone",
+    "current_milestone_date",
+    "current_envmilestone",
+    "current_envmilestone_date",
+    "app_filed_date",
+    "noticed_date",
+    "certified_referred",
+    "approval_date",
+    "completed_date",
+    "mih_flag",
+    "mih_option1",
+    "mih_option2",
+    "mih_workforce",
+    "mih_deepaffordability",
+    "mih_mapped_no_res",
 ]
 
 # Visibility label of projects that may be published.
@@ -175,6 +199,16 @@ PROJECT_LOT_DECLARED_FIELDS = [
     ("_owningteam_value", "STRING"),
 ]
 
+# Declared types of the milestone fields that the duration report reads.
+MILESTONE_FIELDS = [
+    ("dcp_projectmilestoneid", "STRING"),
+    ("dcp_name", "STRING"),
+    ("versionnumber", "INTEGER"),
+    ("dcp_actualstartdate", "TIMESTAMP"),
+    ("dcp_actualenddate", "TIMESTAMP"),
+    ("dcp_legalduration", "FLOAT"),
+]
+
 # The five entities exported without recoding.
 PASSTHROUGH_ENTITIES = [
     "dcp_projectactions",
