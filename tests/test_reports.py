@@ -1,6 +1,8 @@
 """Lot drift, ordered exports, detected types and the environmental review list on rows built here."""
 
+import csv
 import datetime
+from glob import glob
 
 from tests.compare import rows_of_spark
 from zoneweave import jobs
@@ -8,6 +10,7 @@ from zoneweave.operators.lot_drift import dated_changes, trace_lots
 from zoneweave.operators.records import number_rows, order_output
 from zoneweave.plans.map_reports import environmental_review_lots, reviewed_projects
 from zoneweave.plans.project_map import map_projects
+from zoneweave.session import shared_dir
 from zoneweave.sources.csv import read_csv_strings
 from zoneweave.sources.generations import current_generation
 from zoneweave.sources.snapshots import read_snapshot
@@ -110,3 +113,8 @@ def test_ordered_export_writes_files_in_order(spark, odd):
     ordered = sorted(links, key=lambda r: (r[1] is not None, r[1] or ""))
     ordered = sorted(ordered, key=lambda r: (r[0] is not None, r[0] or ""), reverse=True)
     assert [(r.project_id, r.item) for r in found] == [tuple(r) for r in ordered]
+    written = []
+    for file in sorted(glob(f"{shared_dir(spark)}/zoneweave/map-export-*/csv/project_lot_links/part-*.csv")):
+        with open(file, encoding="utf-8", newline="") as lines:
+            written += [(row["project_id"] or None, row["project_bbl"] or None) for row in csv.DictReader(lines)]
+    assert written == [tuple(r) for r in ordered]
