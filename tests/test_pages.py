@@ -10,6 +10,8 @@ ARROW_PAGES = pa.schema([
     ("file_name", pa.string()), ("landed_at", pa.timestamp("us", tz="UTC")), ("body", pa.string()),
 ])
 
+from zoneweave import jobs
+from zoneweave.sources.generations import current_generation
 from zoneweave.sources.pages import audit_pages, land_records
 from zoneweave.streaming.page_landing import PAGE_SCHEMA, land_page_stream
 
@@ -94,6 +96,41 @@ def test_stream_equals_batch_and_survives_restart(spark):
     assert sorted(final.collect()) == batch
 
 
+def test_stream_reads_only_pages_of_open_runs_again(spark, tmp_path):
+    source, out = tmp_path / "source", tmp_path / "out"
+    source.mkdir()
+
+    def arrive(*pages):
+        names = ARROW_PAGES.names
+        table = pa.Table.from_pylist([dict(zip(names, p)) for p in pages], schema=ARROW_PAGES)
+        pq.write_table(table, str(source / f"{len(list(source.iterdir()))}.parquet"))
+        land_page_stream(spark, str(source), str(out)).awaitTermination()
+
+    arrive(page("a", "e", 0, [{"id": "1"}], nxt=False))
+    arrive(page("b", "e", 0, [{"id": "2"}]))
+    # Not a Parquet file: the test would fail if the pages of the finished run were read again.
+    for file in (out / "pages" / "batch_id=0").glob("*.parquet"):
+        (file.parent / f".{file.name}.crc").unlink(missing_ok=True)
+        file.write_text("made up for the test")
+    arrive(page("b", "e", 1, [{"id": "3"}], nxt=False), page("a", "e", 0, [{"id": "1"}], nxt=False))
+    records = spark.read.parquet(str(out / "records")).collect()
+    assert sorted((r.extract_id, r.page_no, r.value) for r in records) == [("a", 0, "1"), ("b", 0, "2"), ("b", 1, "3")]
+
+
+def test_latest_run_replaces_the_entitys_earlier_load(spark, tmp_path):
+    rows = [
+        page("new", "e", 0, [{"id": "2"}], nxt=False, minute=5),
+        page("old", "e", 0, [{"id": "1", "gone": "x"}], nxt=False, minute=1),
+        page("broken", "e", 0, error="0x1", minute=9),
+    ]
+    spark.createDataFrame(rows, PAGE_SCHEMA).write.parquet(str(tmp_path / "crm_pages.parquet"))
+    store = str(tmp_path / "store")
+    landed = jobs.crm_extract_landing(spark, str(tmp_path), store)
+    assert {r.extract_id for r in landed.collect()} == {"new", "old"}
+    table = spark.read.parquet(current_generation(spark, f"{store}/landing") + "/e")
+    assert [r.asDict() for r in table.collect()] == [{"id": "2"}]
+
+
 def test_entity_tables_round_trip_through_csv(spark, tmp_path):
     from zoneweave.plans.open_data import export_tiers
     from zoneweave.sources.csv import read_csv_typed

@@ -61,6 +61,26 @@ def test_half_written_merge_is_never_read(spark):
     assert sorted(r.k for r in table.read().collect()) == [1, 2, 3]
 
 
+def test_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    table = CurrentTable(str(tmp_path / "t"), key="k", version="v", spark=spark, buckets=8)
+    table.merge(spark.createDataFrame([(k, 1) for k in range(100)], "k int, v int"))
+    before = set(table.read().inputFiles())
+    # The number of buckets stays as it was when the table was made.
+    again = CurrentTable(table.path, key="k", version="v", spark=spark, buckets=3)
+    again.merge(spark.createDataFrame([(7, 2), (7, 0)], "k int, v int"))
+    assert len(before - set(table.read().inputFiles())) == 1
+    assert sorted(map(tuple, table.read().collect())) == sorted((k, 2 if k == 7 else 1) for k in range(100))
+
+
+def test_merging_nothing_into_a_new_table_leaves_it_empty(spark, tmp_path):
+    table = CurrentTable(str(tmp_path / "t"), key="k", version="v", spark=spark)
+    assert table.read() is None
+    table.merge(spark.createDataFrame([], "k int, v int"))
+    assert table.read().columns == ["k", "v"] and table.read().isEmpty()
+    table.merge(spark.createDataFrame([(None, 1), (1, None)], "k int, v int"))
+    assert {tuple(r) for r in table.read().collect()} == {(None, 1), (1, None)}
+
+
 def test_upsert_is_order_free_and_idempotent(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/crm_projects.parquet")
     whole = sorted(current_records(raw).collect())

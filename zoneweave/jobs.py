@@ -64,7 +64,7 @@ from zoneweave.session import configure, materialize, run_dir
 from zoneweave.sources.csv import export_csv, read_csv_strings, read_csv_typed
 from zoneweave.sources.generations import current_generation, make_current, new_generation, store_dir
 from zoneweave.sources.pages import audit_pages, entity_fields, entity_table
-from zoneweave.sources.pages import loaded_pages, page_record_maps
+from zoneweave.sources.pages import loaded_pages, newest_loads, page_record_maps
 from zoneweave.sources.snapshots import LATEST, default_version, publish_latest, read_snapshot, version_changes
 from zoneweave.sources.snapshots import write_snapshot
 from zoneweave.sources.tables import read_table
@@ -109,7 +109,7 @@ def _labels(spark, root):
 
 def current_project_records(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The newest version of each project record, merged into the stored current table."""
-    table = CurrentTable(f"{store or store_dir(spark, root)}/current-projects", spark=spark)
+    table = CurrentTable(f"{store or store_dir(spark, root)}/project-records", spark=spark)
     table.merge(_t(spark, root, "crm_projects").select(*RAW_PROJECT_COLUMNS))
     return table.read()
 
@@ -420,17 +420,21 @@ def page_chain_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crm_extract_landing(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Land loadable runs: one raw all-text table per entity (replacing earlier loads),
-    rejected runs and stale pages recorded; returns one row per landed field."""
+    """Land loadable runs and record rejected runs and stale pages; returns one row per landed field.
+
+    Each entity gets one raw all-text table. It holds the entity's latest loadable run, which
+    replaces the earlier ones."""
     path = f"{store or store_dir(spark, root)}/landing"
     out = new_generation(path)
     pages = _t(spark, root, "crm_pages")
     audit = materialize(audit_pages(pages), f"{out}/_audit")
     audit.where(F.col("status") != "loaded").write.mode("errorifexists").parquet(f"{out}/_rejected")
-    maps = materialize(page_record_maps(loaded_pages(pages, audit)), f"{out}/_records")
+    loaded = loaded_pages(pages, audit)
+    maps = materialize(page_record_maps(loaded), f"{out}/_records")
+    latest = maps.join(newest_loads(loaded), on=["entity", "extract_id"], how="left_semi")
     writes = [
-        (lambda e=entity, f=fields: entity_table(maps, e, f).write.mode("errorifexists").parquet(f"{out}/{e}"))
-        for entity, fields in entity_fields(maps).items()
+        (lambda e=entity, f=fields: entity_table(latest, e, f).write.mode("errorifexists").parquet(f"{out}/{e}"))
+        for entity, fields in entity_fields(latest).items()
     ]
     if writes:
         _concurrently(*writes)

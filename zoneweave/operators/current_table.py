@@ -1,33 +1,68 @@
 """A stored current table that raw extracts are merged into.
 
 Merging keeps, per key, the row with the highest version, so merges commute and a repeated
-batch changes nothing. Each merge stores a new generation and makes it current when it is
-complete; a merge that stops half-way leaves the earlier one in place.
+batch changes nothing. Rows lie in buckets by a hash of their key, and a merge rewrites only
+the buckets that its batch touches. Each merge stores a new generation, which lists where
+every bucket lies, and makes it current when it is complete; a merge that stops half-way
+leaves the earlier one in place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zoneweave.operators.records import merge_current
 from zoneweave.sources.generations import current_generation, make_current, new_generation
 
+#: Buckets of a new table; one that exists keeps the number it was made with.
+BUCKETS = 32
+
 
 class CurrentTable:
     def __init__(self, path: str, key: str = "dcp_projectid", version: str = "versionnumber",
-                 spark: SparkSession | None = None):
+                 spark: SparkSession | None = None, buckets: int = BUCKETS):
         self.path = path.rstrip("/")
         self.key = key
         self.version = version
         self.spark = spark or SparkSession.getActiveSession()
+        self.buckets = buckets
+
+    def _stored(self) -> tuple[DataFrame | None, list[str | None]]:
+        """An empty table with the current columns, and the folder of each bucket that has rows."""
+        folder = current_generation(self.spark, self.path)
+        if not folder:
+            return None, [None] * self.buckets
+        listed = self.spark.read.parquet(f"{folder}/buckets").orderBy("bucket").collect()
+        return self.spark.read.parquet(f"{folder}/columns"), [row.folder for row in listed]
+
+    def _rows(self, columns: DataFrame, folders: list[str | None]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders if folder]
+        return self.spark.read.schema(columns.schema).parquet(*paths) if paths else columns
+
+    def _bucket(self, n: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(n)).cast("int")
 
     def read(self) -> DataFrame | None:
         """The current rows; None before the first merge."""
-        folder = current_generation(self.spark, self.path)
-        return self.spark.read.parquet(folder) if folder else None
+        columns, folders = self._stored()
+        return None if columns is None else self._rows(columns, folders)
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch`` by key."""
+        columns, folders = self._stored()
+        bucket = self._bucket(len(folders))
+        touched = [row.bucket for row in batch.select(bucket.alias("bucket")).distinct().collect()]
+        current = None if columns is None else self._rows(columns, [folders[i] for i in touched])
+        merged = merge_current(current, batch, self.key, self.version)
+
         folder = new_generation(self.path)
-        merge_current(self.read(), batch, self.key, self.version).write.parquet(folder)
+        # Rebalancing splits large buckets over several tasks and files.
+        placed = merged.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+        placed.write.partitionBy("_bucket").parquet(f"{folder}/rows")
+        merged.limit(0).write.parquet(f"{folder}/columns")
+        for i in touched:
+            folders[i] = f"{folder.rsplit('/', 1)[1]}/rows/_bucket={i}"
+        listed = self.spark.createDataFrame(list(enumerate(folders)), "bucket int, folder string")
+        listed.coalesce(1).write.parquet(f"{folder}/buckets")
         make_current(self.spark, self.path, folder)

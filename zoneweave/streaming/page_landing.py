@@ -1,10 +1,11 @@
 """Landing export pages continuously as they arrive.
 
 Pages stream in from a Parquet folder. Each micro-batch is stored as it arrives
-(under its batch id, so a replayed batch overwrites its own files), then the runs
-touched by the batch are audited over every page stored so far. A run whose chain
-has completed and that no earlier batch emitted is landed exactly as the batch
-landing would land it. Completion is final -- a later page of a finished run is a
+(under its batch id, so a replayed batch overwrites its own files), with a narrow list
+of its runs. That list tells which earlier batches hold pages of the runs that are still
+open and that this batch adds to; only those are read again. The open runs are then
+audited, and one whose chain has completed is landed exactly as the batch landing would
+land it. Completion is final -- a later page of a finished run is a
 copy or stale -- so the union of all emitted batches equals the batch landing of
 the whole table, and a restart from the checkpoint neither loses nor repeats rows.
 """
@@ -36,18 +37,22 @@ def land_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Store one micro-batch of pages and emit the runs it completes."""
     spark = batch.sparkSession
     batch.write.mode("overwrite").parquet(f"{out}/pages/batch_id={batch_id}")
-    stored = spark.read.schema(PAGE_SCHEMA + ", batch_id bigint").parquet(f"{out}/pages").where(
-        F.col("batch_id") <= batch_id
-    )
-    touched = batch.select("extract_id").distinct()
-    pages = stored.join(touched, on="extract_id", how="left_semi").drop("batch_id")
-    audit = audit_pages(pages)
-    done = audit.where(F.col("status") == "loaded").select("extract_id").distinct()
+    arrived = spark.read.schema(PAGE_SCHEMA).parquet(f"{out}/pages/batch_id={batch_id}").select("extract_id").distinct()
+    arrived.write.mode("overwrite").parquet(f"{out}/runs/batch_id={batch_id}")
+
+    runs = spark.read.schema("extract_id string, batch_id bigint").parquet(f"{out}/runs")
+    open_runs = runs.where(F.col("batch_id") == batch_id).select("extract_id")
     emitted = _read_or_none(spark, f"{out}/emitted")
     if emitted is not None:
-        done = done.join(
-            emitted.where(F.col("batch_id") < batch_id).select("extract_id"), on="extract_id", how="left_anti"
-        )
+        finished = emitted.where(F.col("batch_id") < batch_id).select("extract_id")
+        open_runs = open_runs.join(finished, on="extract_id", how="left_anti")
+    # Batch numbers only: they choose the folders to read.
+    holding = runs.where(F.col("batch_id") <= batch_id).join(open_runs, on="extract_id", how="left_semi")
+    batches = [row.batch_id for row in holding.select("batch_id").distinct().collect()]
+    stored = spark.read.schema(PAGE_SCHEMA + ", batch_id bigint").parquet(f"{out}/pages")
+    pages = stored.where(F.col("batch_id").isin(batches)).join(open_runs, on="extract_id", how="left_semi").drop("batch_id")
+    audit = audit_pages(pages)
+    done = audit.where(F.col("status") == "loaded").select("extract_id").distinct()
     done = done.persist()
     records = land_records(pages.join(done, on="extract_id", how="left_semi"), audit)
     records.write.mode("overwrite").parquet(f"{out}/records/batch_id={batch_id}")
