@@ -131,6 +131,24 @@ def test_latest_run_replaces_the_entitys_earlier_load(spark, tmp_path):
     assert [r.asDict() for r in table.collect()] == [{"id": "2"}]
 
 
+def test_entity_tables_get_their_declared_types(spark, tmp_path):
+    records = [
+        {"statuscode": 717170001, "modifiedon": "2019-12-12T14:00:00Z", "dcp_name": "12"},
+        {"statuscode": "open", "modifiedon": None, "dcp_name": "x"},
+    ]
+    rows = [page("r", "dcp_projectactions", 0, records, nxt=False), page("s", "unlisted", 0, [{"n": 1}], nxt=False)]
+    spark.createDataFrame(rows, PAGE_SCHEMA).write.parquet(str(tmp_path / "crm_pages.parquet"))
+    store = str(tmp_path / "store")
+    assert {tuple(r) for r in jobs.typed_entity_tables(spark, str(tmp_path), store).collect()} == {
+        ("dcp_projectactions", "dcp_name", "string", 2, 0),
+        ("dcp_projectactions", "modifiedon", "timestamp", 1, 0),
+        ("dcp_projectactions", "statuscode", "bigint", 2, 1),
+        ("unlisted", "n", "string", 1, 0),
+    }
+    table = spark.read.parquet(current_generation(spark, f"{store}/typed-entities") + "/dcp_projectactions")
+    assert {(r.dcp_name, r.statuscode) for r in table.collect()} == {("12", 717170001), ("x", None)}
+
+
 def test_entity_tables_round_trip_through_csv(spark, tmp_path):
     from zoneweave.plans.open_data import export_tiers
     from zoneweave.sources.csv import read_csv_typed

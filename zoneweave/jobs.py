@@ -71,6 +71,7 @@ from zoneweave.sources.tables import read_table
 from zoneweave.sources.warehouse import detect_types, with_types
 from zoneweave.streaming.page_landing import land_page_stream
 from zoneweave.specs import (
+    ENTITY_FIELD_TYPES,
     LOT_OPTION_COLUMNS,
     MAP_RAW_COLUMNS,
     MILESTONE_FIELDS,
@@ -473,6 +474,33 @@ def entity_field_profile(spark: SparkSession, root: str) -> DataFrame:
     return fields.join(totals, on="entity").select("entity", "field", "records", "present", "filled")
 
 
+def typed_entity_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Store each entity's latest load with its fields in their declared types, the others as text.
+
+    Returns one row per entity and field: its type, how many records hold a value, and how
+    many of those values did not convert and are NULL in the typed table."""
+    path = f"{store or store_dir(spark, root)}/typed-entities"
+    out = new_generation(path)
+    loaded = loaded_pages(_t(spark, root, "crm_pages"))
+    latest = page_record_maps(loaded).join(newest_loads(loaded), on=["entity", "extract_id"], how="left_semi")
+    maps = materialize(latest, f"{out}/_records")
+
+    rows = []
+    for entity, fields in sorted(entity_fields(maps).items()):
+        texts = entity_table(maps, entity, fields)
+        declared = [(name, kind) for name, kind in ENTITY_FIELD_TYPES.get(entity, []) if name in fields]
+        typed = materialize(apply_declared_schema(texts, declared, keep_undeclared=True), f"{out}/{entity}")
+        given, converted = (df.agg(*[F.count(f"`{name}`").alias(name) for name in fields]).first() for df in (texts, typed))
+        rows += [
+            (entity, name, typed.schema[name].dataType.simpleString(), given[name], given[name] - converted[name])
+            for name in fields
+        ]
+    make_current(spark, path, out)
+    return spark.createDataFrame(
+        rows, "entity string, field string, data_type string, value_count bigint, unconverted_count bigint"
+    )
+
+
 def milestone_durations(spark: SparkSession, root: str) -> DataFrame:
     """Per kind of review milestone: how many finished, in how many days, and how many too late."""
     pages = _t(spark, root, "crm_pages").where(F.col("entity") == "dcp_projectmilestones")

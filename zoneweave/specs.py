@@ -218,6 +218,48 @@ PASSTHROUGH_ENTITIES = [
     "dcp_projectactionbbls",
 ]
 
+# Declared types of the landed fields that are not text, by entity.
+ENTITY_FIELD_TYPES = {
+    "dcp_projectactions": [
+        ("statuscode", "INTEGER"),
+        ("dcp_isthistheleadaction", "FLOAT"),
+        ("dcp_ulurpnonulurp", "FLOAT"),
+        ("createdon", "TIMESTAMP"),
+        ("modifiedon", "TIMESTAMP"),
+    ],
+    "dcp_projectmilestones": [
+        ("versionnumber", "INTEGER"),
+        ("statuscode", "INTEGER"),
+        ("dcp_milestonetype", "INTEGER"),
+        ("dcp_milestonesequence", "FLOAT"),
+        ("dcp_remainingplanneddays", "FLOAT"),
+        ("dcp_goalduration", "FLOAT"),
+        ("dcp_legalduration", "FLOAT"),
+        ("dcp_isadhocprojectmilestone", "BOOLEAN"),
+        ("dcp_endofprecertification", "BOOLEAN"),
+        ("dcp_actualstartdate", "TIMESTAMP"),
+        ("dcp_actualenddate", "TIMESTAMP"),
+        ("dcp_plannedstartdate", "TIMESTAMP"),
+        ("dcp_plannedcompletiondate", "TIMESTAMP"),
+        ("createdon", "TIMESTAMP"),
+        ("modifiedon", "TIMESTAMP"),
+    ],
+    "dcp_dcpprojectteams": [
+        ("dcp_projectrole", "INTEGER"),
+        ("dcp_status", "FLOAT"),
+        ("modifiedon", "TIMESTAMP"),
+    ],
+    "dcp_communityboarddispositions": [
+        ("dcp_communityboardrecommendation", "FLOAT"),
+        ("dcp_votinginfavorrecommendation", "FLOAT"),
+        ("dcp_votingagainstrecommendation", "FLOAT"),
+        ("dcp_visibility", "FLOAT"),
+        ("dcp_dateofvote", "TIMESTAMP"),
+        ("modifiedon", "TIMESTAMP"),
+    ],
+    "dcp_projectactionbbls": [("modifiedon", "TIMESTAMP")],
+}
+
 # Option metadata feeds, earliest first; a later definition of a field replaces an earlier one.
 OPTION_FEED_ORDER = ["picklists", "statuses"]
 
