@@ -10,8 +10,8 @@ similarity.
 Signatures are cut into bands, and documents that share a band are candidates. A bucket
 may hold a large share of all documents, so its members are compared with one member
 only, a centre; rounds with other centres follow for buckets that still hold several
-classes, until a round finds no further link. Every link is confirmed on the full sets of
-word runs, and classes are the connected components of the confirmed links.
+classes, until ``QUIET_ROUNDS`` in a row find no further link. Every link is confirmed on
+the full sets of word runs, and classes are the connected components of the confirmed links.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ ship_with_udfs(__name__, arrays.__name__)
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
+#: One centre may resemble none of the others in its bucket, so several are tried before the search ends.
+QUIET_ROUNDS = 3
 
 #: How likely a cell of unit area holds at most 0, 1, 2, ... darts (Poisson with mean 1).
 DARTS_AT_MOST = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 16)]))
@@ -153,17 +155,19 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     classes = materialize(candidates.select(F.col("id").alias("node"), F.col("id").alias("class")), f"{folder}/classes-0")
     tested = None
-    turn = 0
-    while True:
+    turn = quiet = 0
+    while quiet < QUIET_ROUNDS:
         turn += 1
         pairs = _pairs(members, classes, turn)
         if tested is not None:
             pairs = pairs.join(tested, ["node", "centre"], "left_anti")
         pairs = materialize(pairs, f"{folder}/pairs-{turn}")
         links = materialize(_confirmed(pairs, runs), f"{folder}/links-{turn}")
-        if links.isEmpty():
-            break
         tested = pairs if tested is None else tested.union(pairs)
+        if links.isEmpty():
+            quiet += 1
+            continue
+        quiet = 0
         classes = _merge(classes, links, f"{folder}/classes-{turn}")
 
     owners = usable.select("id", "text_key", "n_words").join(copies, ["text_key", "n_words"])
