@@ -65,6 +65,23 @@ def test_near_duplicates_share_a_class(docs):
     assert near_duplicates.without_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_do_not_depend_on_the_centres_drawn(spark, monkeypatch):
+    """Without any round of centres, copies that resemble only their original still join it."""
+    monkeypatch.setattr(near_duplicates, "QUIET_ROUNDS", 0)
+    draw = random.Random(9)
+    original = made_up_text(7, 200).split(" ")
+    texts = []
+    for i in range(40):
+        changed = list(original)
+        for at in draw.sample(range(5, 195, 10), 4):
+            changed[at + draw.randrange(5)] = f"edit{i}"
+        texts.append((i, " ".join(changed)))
+    other = made_up_text(8, 100)
+    texts += [(40, " ".join(original)), (41, other), (42, f"{other} end"), (43, " ".join(original[:120]) + made_up_text(9, 80))]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == dict.fromkeys(range(41), 0) | {41: 41, 42: 41, 43: 43}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(5)
     elements = rng.integers(1, 2**63, 300).astype(np.uint64)

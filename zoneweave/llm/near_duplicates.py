@@ -10,8 +10,11 @@ similarity.
 Signatures are cut into bands, and documents that share a band are candidates. A bucket
 may hold a large share of all documents, so its members are compared with one member
 only, a centre; rounds with other centres follow for buckets that still hold several
-classes, until ``QUIET_ROUNDS`` in a row find no further link. Every link is confirmed on
-the full sets of word runs, and classes are the connected components of the confirmed links.
+classes, until ``QUIET_ROUNDS`` in a row find no further link. That joins large
+groups cheaply, but may leave similar documents apart that were never compared. So the
+members of buckets that still hold several classes are then joined on their rarest word
+runs, of which any two similar documents share one. Every link is confirmed on the full
+sets of word runs, and classes are the connected components of the confirmed links.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneweave.llm import arrays
@@ -32,7 +35,7 @@ ship_with_udfs(__name__, arrays.__name__)
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
-#: One centre may resemble none of the others in its bucket, so several are tried before the search ends.
+#: One centre may resemble none of the others in its bucket, so several are tried before the rarest runs are joined.
 QUIET_ROUNDS = 3
 
 #: How likely a cell of unit area holds at most 0, 1, 2, ... darts (Poisson with mean 1).
@@ -155,20 +158,31 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     classes = materialize(candidates.select(F.col("id").alias("node"), F.col("id").alias("class")), f"{folder}/classes-0")
     tested = None
-    turn = quiet = 0
-    while quiet < QUIET_ROUNDS:
-        turn += 1
-        pairs = _pairs(members, classes, turn)
+
+    def link(pairs: DataFrame, name: str) -> bool:
+        """Merge the classes that similar ones of the pairs connect; whether there are any."""
+        nonlocal classes, tested
         if tested is not None:
             pairs = pairs.join(tested, ["node", "centre"], "left_anti")
-        pairs = materialize(pairs, f"{folder}/pairs-{turn}")
-        links = materialize(_confirmed(pairs, runs), f"{folder}/links-{turn}")
+        pairs = materialize(pairs, f"{folder}/pairs-{name}")
+        links = materialize(_confirmed(pairs, runs), f"{folder}/links-{name}")
         tested = pairs if tested is None else tested.union(pairs)
         if links.isEmpty():
-            quiet += 1
-            continue
-        quiet = 0
-        classes = _merge(classes, links, f"{folder}/classes-{turn}")
+            return False
+        classes = _merge(classes, links, f"{folder}/classes-{name}")
+        return True
+
+    turn = quiet = 0
+    while quiet < QUIET_ROUNDS:
+        turn += 1
+        order = F.col("node") if turn == 1 else F.xxhash64("node", F.lit(turn), "band")
+        quiet = 0 if link(_pairs(members, classes, order), str(turn)) else quiet + 1
+
+    rarest = materialize(_rarest_runs(members, classes, runs), f"{folder}/rarest")
+    # An original has fewer runs of its own than its edited copies: as a centre it joins them before all are paired.
+    typical = members.join(rarest.select("node", "own"), "node")
+    link(_pairs(typical, classes, F.struct("own", "node")), "typical")
+    link(_sharing_pairs(rarest, classes), "rarest")
 
     owners = usable.select("id", "text_key", "n_words").join(copies, ["text_key", "n_words"])
     owners = owners.join(classes, "node", "left").groupBy("id").agg(F.min(F.coalesce("class", "node")).alias("class_id"))
@@ -179,10 +193,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
 
 
-def _pairs(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Members of several-class buckets, each with its bucket's centre if that is of another class."""
+def _pairs(members: DataFrame, classes: DataFrame, order: Column) -> DataFrame:
+    """Members of several-class buckets, each with its bucket's centre, the first in ``order``, if that is of another class."""
     placed = members.join(classes, "node")
-    order = F.col("node") if turn == 1 else F.xxhash64("node", F.lit(turn), "band")
     centres = (
         placed.groupBy("band")
         .agg(
@@ -196,6 +209,42 @@ def _pairs(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
     return placed.join(centres, "band").where(F.col("class") != F.col("centre_class")).select("node", "centre").distinct()
 
 
+def _rarest_runs(members: DataFrame, classes: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each member of a several-class bucket: ``size``, the share ``own`` of its word runs that
+    no other class holds, and ``rarest``, those of its rarest runs that another class holds.
+
+    Similar documents lack at most a fifth of each other's runs. So if all sort their runs
+    alike, two similar ones have a run in common among the first fifth and one more. Runs
+    that one class holds alone sort first: most documents then have none left to compare.
+    """
+    placed = members.join(classes, "node")
+    mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    open_nodes = placed.join(mixed.select("band"), "band", "left_semi").select("node", "class").distinct()
+    held = open_nodes.join(runs.select(F.col("id").alias("node"), F.size("runs").alias("size"), "runs"), "node")
+    held = held.select("node", "class", "size", F.explode("runs").alias("run"))
+    crossing = held.groupBy("run").agg(F.count("*").alias("holders"), F.min("class").alias("low"), F.max("class").alias("high"))
+    shared = held.join(crossing.where("low < high").select("run", "holders"), "run")
+    shared = shared.groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("holders", "run"))).alias("shared"))
+    own = F.col("size") - F.size("shared")
+    # The small addition makes up for rounding in the product.
+    first = F.floor((1 - SIMILARITY) * F.col("size") + 1e-6).cast("int") + 1
+    return shared.select(
+        "node", "size", (own / F.col("size")).alias("own"), F.slice("shared.run", 1, F.greatest(first - own, F.lit(0))).alias("rarest")
+    )
+
+
+def _sharing_pairs(rarest: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs of separate classes that share one of their rarest runs and are of similar size."""
+    keyed = rarest.join(classes, "node").select("node", "class", "size", F.explode("rarest").alias("run"))
+    # The largest class of a run meets only the others, never itself.
+    largest = keyed.groupBy("run").agg(F.mode("class").alias("main"), F.min("class").alias("low"), F.max("class").alias("high"))
+    keyed = keyed.join(largest.where("low < high").select("run", "main"), "run")
+    others = keyed.where("class != main").select("run", "node", F.col("class").alias("a"), F.col("size").alias("n"))
+    every = keyed.select("run", "main", F.col("node").alias("centre"), F.col("class").alias("b"), F.col("size").alias("m"))
+    close = F.least("n", "m") >= SIMILARITY * F.greatest("n", "m")
+    return others.join(every, "run").where(((F.col("b") == F.col("main")) | (F.col("a") < F.col("b"))) & close).select("node", "centre").distinct()
+
+
 def _confirmed(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     """The pairs whose sets of word runs are similar enough."""
     sized = pairs.join(runs.select(F.col("id").alias("node"), F.col("runs").alias("a")), "node")
