@@ -226,6 +226,19 @@ def test_license_notices_inside_long_texts(spark):
     assert [(r.doc_id, r.license, r.containment, r.first_word) for r in found] == [(1, "MIT", 1.0, 700)]
 
 
+def test_one_word_tells_licenses_apart(spark):
+    terms = "under the terms of the GNU General Public License as published by the Free Software Foundation"
+    rows = [
+        ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+        (f"{terms}; either version 2 of the License, or (at your option) any later version.", ["GPL-2.0"]),
+        (f"{terms}, either version 3 of the License, or (at your option) any later version.", ["GPL-3.0"]),
+        (f"Released under the MIT License. Or {terms}; either version 2 of the License.", ["GPL-2.0", "MIT"]),
+    ]
+    found = license_notices.find_license_notices(spark.createDataFrame(rows, "text string, doc_id array<string>")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((want, name) for _, want in rows for name in want)
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 

@@ -6,6 +6,9 @@ Windows and templates that share one of ``BANDS`` MinHash values are candidates.
 that holds a whole notice shares at least a quarter of its word runs with the template and
 is missed once in 100,000 times; one that holds four fifths of it, once in 5,000. The word
 runs of candidates are then compared in full.
+
+Notices of different licenses may differ in one word. So a passage must also hold the words
+that set its license apart, and counts only for the fullest of the notices that share it.
 """
 
 from __future__ import annotations
@@ -28,9 +31,9 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 BANDS = 40
 
-#: Usual wordings of license notices, by SPDX identifier.
+#: Usual wordings of license notices, by SPDX identifier, each with the words that set the license apart, if any.
 NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0", "apache 2"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
@@ -40,29 +43,31 @@ NOTICES = (
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3"),
-    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3", "3"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2", "2"),
+    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3", "3"),
+    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2", "2"),
     (
         "BSD-3-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met",
     ),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "2"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0", "nc 4"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License", "4"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "sharealike 4"),
 )
 
 
 class Templates(NamedTuple):
-    """Templates that fit the same step, with their sets of word runs and MinHash values."""
+    """Templates that fit the same step, with their sets of word runs, decisive words and MinHash values."""
 
     step: int
     names: list[str]
     runs: list[np.ndarray]
     words: list[int]
+    decisive: list[np.ndarray]
     minima: np.ndarray
 
 
@@ -70,9 +75,11 @@ def _multipliers() -> np.ndarray:
     return arrays.mix(np.arange(1, BANDS + 1, dtype=U64)) | U64(1)
 
 
-def read_templates(notices: list[tuple[str, str]]) -> list[Templates]:
+def read_templates(notices: list[tuple[str, ...]]) -> list[Templates]:
     """Templates by the power of two that their number of word runs fits."""
-    (found,) = arrays.words(pa.array([text for _, text in notices]), arrays.ALPHANUMERIC, lower=True)
+    (found,) = arrays.words(pa.array([notice[1] for notice in notices]), arrays.ALPHANUMERIC, lower=True)
+    (marks,) = arrays.words(pa.array([" ".join(notice[2:]) for notice in notices]), arrays.ALPHANUMERIC, lower=True)
+    decisive = np.split(marks.hashes, marks.first[1:-1])
     runs, first = arrays.windows(found, SHINGLE_WORDS)
     sets = [np.unique(x) for x in np.split(runs, first[1:-1])]
     steps = [max(2, 1 << (len(x) - 1).bit_length()) for x in sets]
@@ -81,7 +88,14 @@ def read_templates(notices: list[tuple[str, str]]) -> list[Templates]:
         chosen = [i for i, x in enumerate(steps) if x == step]
         minima = np.array([[((sets[i] * m) >> U64(32)).min() for m in _multipliers()] for i in chosen], np.uint32)
         groups.append(
-            Templates(step, [notices[i][0] for i in chosen], [sets[i] for i in chosen], np.diff(found.first)[chosen].tolist(), minima)
+            Templates(
+                step,
+                [notices[i][0] for i in chosen],
+                [sets[i] for i in chosen],
+                np.diff(found.first)[chosen].tolist(),
+                [decisive[i] for i in chosen],
+                minima,
+            )
         )
     return groups
 
@@ -115,13 +129,21 @@ def _scan(groups: list[Templates]):
                 runs, first = arrays.windows(found, SHINGLE_WORDS)
                 if not len(runs):
                     continue
-                matches: dict[tuple[int, str], tuple[float, int, int]] = {}
+                passages: dict[int, list[Passage]] = {}
                 for group, (starts, ends) in zip(groups, _candidates(runs, first, groups), strict=True):
-                    for name, wanted, words, window, held, at in _contained(runs, starts, ends, group):
-                        row = int(np.searchsorted(first, starts[window], "right")) - 1
-                        place = at - int(first[row])
-                        best = matches.get((row, name), (0.0, 0, 0))
-                        matches[row, name] = max(best, (held / wanted, -place, words))
+                    for passage, decisive in _contained(runs, starts, ends, group):
+                        row = int(np.searchsorted(first, passage.places[0], "right")) - 1
+                        begin = found.first[row] + passage.places[0] - first[row]
+                        end = found.first[row] + passage.places[-1] - first[row] + 2 * SHINGLE_WORDS - 1
+                        near = found.hashes[max(found.first[row], begin - SHINGLE_WORDS + 1) : min(end, found.first[row + 1])]
+                        if np.isin(decisive, near).all():
+                            passages.setdefault(row, []).append(passage)
+                matches: dict[tuple[int, str], tuple[float, int, int]] = {}
+                for row, several in passages.items():
+                    for passage in _fullest(several):
+                        best = matches.get((row, passage.license), (0.0, 0, 0))
+                        fit = (passage.held / passage.wanted, int(first[row] - passage.places[0]), passage.words)
+                        matches[row, passage.license] = max(best, fit)
                 if matches:
                     keys = sorted(matches)
                     rows = batch.column(0)[found.rows].take(pa.array([row for row, _ in keys]))
@@ -140,30 +162,50 @@ def _scan(groups: list[Templates]):
     return scan
 
 
-def _contained(runs, starts, ends, group: Templates) -> Iterator[tuple[str, int, int, int, int, int]]:
-    """Windows that hold enough of a template's word runs: how many, and the first one's place."""
+class Passage(NamedTuple):
+    """Where a window holds ``held`` of the ``wanted`` word runs of a template."""
+
+    license: str
+    held: int
+    wanted: int
+    words: int
+    places: np.ndarray
+
+
+def _fullest(passages: list[Passage]) -> Iterator[Passage]:
+    """Passages without those that lie mostly in a fuller one of another license."""
+    kept: list[Passage] = []
+    for passage in sorted(passages, key=lambda x: (-x.held, -x.held / x.wanted, x.license, x.places[0])):
+        if not any(x.license != passage.license and 2 * np.isin(passage.places, x.places).sum() > len(passage.places) for x in kept):
+            kept.append(passage)
+            yield passage
+
+
+def _contained(runs, starts, ends, group: Templates) -> Iterator[tuple[Passage, np.ndarray]]:
+    """Windows that hold enough of a template's word runs, each with the template's decisive words."""
     sizes = ends - starts
     window = np.repeat(np.arange(len(starts)), sizes)
     place = np.arange(len(window)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[window]
-    for name, wanted, words in zip(group.names, group.runs, group.words, strict=True):
+    for name, wanted, words, decisive in zip(group.names, group.runs, group.words, group.decisive, strict=True):
         which = np.minimum(np.searchsorted(wanted, runs[place]), len(wanted) - 1)
         same = wanted[which] == runs[place]
         distinct, at = np.unique(window[same] * len(wanted) + which[same], return_index=True)
+        places = place[same][at]
         held = np.bincount(distinct // len(wanted), minlength=len(starts))
-        earliest = np.full(len(starts), len(runs))
-        np.minimum.at(earliest, distinct // len(wanted), place[same][at])
         for i in np.flatnonzero(held >= CONTAINMENT * len(wanted)):
-            yield name, len(wanted), words, int(i), int(held[i]), int(earliest[i])
+            a, b = np.searchsorted(distinct, [i * len(wanted), (i + 1) * len(wanted)])
+            yield Passage(name, int(held[i]), len(wanted), words, np.sort(places[a:b])), decisive
 
 
 def find_license_notices(
-    docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, notices: tuple[tuple[str, ...], ...] = NOTICES, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document and license that its text gives notice of.
 
     ``containment`` is the share of the template's runs of five words that one passage
     holds, ``first_word`` the place of the first of them, counted from 0, and
-    ``template_words`` the template's length. Of several notices of a license the fullest
+    ``template_words`` the template's length. A third entry of a notice names words that its
+    passage must hold, and a passage that fits several licenses counts for the fullest. Of several notices of a license the fullest
     counts, then the earliest. Words are runs of digits, letters and signs beyond ASCII,
     in any case. Null and empty texts have no notices; repeated rows are reported each
     time; other columns are ignored.
