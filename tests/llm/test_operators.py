@@ -239,6 +239,19 @@ def test_one_word_tells_licenses_apart(spark):
     assert sorted((r.doc_id, r.license) for r in found) == sorted((want, name) for _, want in rows for name in want)
 
 
+def test_full_license_texts_and_further_licenses(spark):
+    full = {name: text for name, text, _ in license_notices.all_notices()[len(license_notices.NOTICES) :]}
+    terms = "General Public License as published by the Free Software Foundation, either version 3 of the License"
+    rows = [(f"{made_up_text(1, 300)} {text} {made_up_text(2, 300)}", name) for name, text in full.items()]
+    rows += [
+        (f"under the terms of the GNU Lesser {terms}", "LGPL-3.0"),
+        (f"under the terms of the GNU Affero {terms}", "AGPL-3.0"),
+        ("made available under the terms of the Eclipse Public License 2.0 which is available at", "EPL-2.0"),
+    ]
+    found = license_notices.find_license_notices(spark.createDataFrame(rows, "text string, doc_id string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((name, name) for _, name in rows)
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 

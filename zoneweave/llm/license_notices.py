@@ -14,6 +14,7 @@ that set its license apart, and counts only for the fullest of the notices that
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib import resources
 from typing import NamedTuple
 
 import numpy as np
@@ -48,7 +49,8 @@ NOTICES = (
     ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3", "3"),
     ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2", "2"),
     (
-        "BSD-3-Clause",
+        # The opening that all BSD licenses share; their full texts below tell them apart.
+        "LicenseRef-BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met",
     ),
@@ -57,8 +59,58 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0", "nc 4"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License", "4"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "sharealike 4"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1", "lesser 2 1"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3", "lesser 3"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3", "affero 3"),
+    (
+        "LGPL-2.1",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1",
+        "lesser 2 1",
+    ),
+    (
+        "LGPL-3.0",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3",
+        "lesser 3",
+    ),
+    (
+        "AGPL-3.0",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3",
+        "affero 3",
+    ),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007", "affero 3"),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal", "cc0"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution", "eclipse v1"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v2.0 which accompanies this distribution", "eclipse v2"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0 which is available at", "eclipse 2"),
+    (
+        "Zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
+        "for any damages arising from the use of this software",
+    ),
 )
 
+#: Licenses whose full texts lie in the folder ``licenses``, with the words that set them apart.
+FULL_TEXTS = {
+    "Apache-2.0": "",
+    "BSD-2-Clause": "",
+    "BSD-3-Clause": "neither endorse",
+    "CC0-1.0": "",
+    "GPL-2.0": "",
+    "GPL-3.0": "29 june 2007",  # most of the AGPL's text is the same
+    "LGPL-2.1": "",
+    "LGPL-3.0": "",
+    "MPL-2.0": "",
+    "Unlicense": "",
+}
+
+
+def all_notices() -> tuple[tuple[str, ...], ...]:
+    """The usual notices and the full texts."""
+    folder = resources.files(__package__) / "licenses"
+    return *NOTICES, *((name, (folder / f"{name}.txt").read_text("utf-8"), words) for name, words in FULL_TEXTS.items())
+
 
 class Templates(NamedTuple):
     """Templates that fit the same step, with their sets of word runs, decisive words and MinHash values."""
@@ -198,14 +250,15 @@ def _contained(runs, starts, ends, group: Templates) -> Iterator[tuple[Passage,
 
 
 def find_license_notices(
-    docs: DataFrame, notices: tuple[tuple[str, ...], ...] = NOTICES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, notices: tuple[tuple[str, ...], ...] | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document and license that its text gives notice of.
 
     ``containment`` is the share of the template's runs of five words that one passage
     holds, ``first_word`` the place of the first of them, counted from 0, and
     ``template_words`` the template's length. A third entry of a notice names words that its
-    passage must hold, and a passage that fits several licenses counts for the fullest. Of several notices of a license the fullest
+    passage must hold, and a passage that fits several licenses counts for the fullest.
+    Without ``notices`` all known ones are looked for. Of several notices of a license the fullest
     counts, then the earliest. Words are runs of digits, letters and signs beyond ASCII,
     in any case. Null and empty texts have no notices; repeated rows are reported each
     time; other columns are ignored.
@@ -213,6 +266,6 @@ def find_license_notices(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     found = texts.mapInArrow(
-        _scan(read_templates(list(notices))), f"id {kind}, license string, containment double, first_word long, template_words long"
+        _scan(read_templates(list(notices or all_notices()))), f"id {kind}, license string, containment double, first_word long, template_words long"
     )
     return found.withColumnRenamed("id", id_col)
