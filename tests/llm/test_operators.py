@@ -130,6 +130,13 @@ def test_personal_data_spans(spark):
     assert personal_data.find_personal_data(df.limit(0)).count() == 0
 
 
+def test_loose_addresses_do_not_depend_on_other_text():
+    # Made-up addresses.
+    for address in ("john @ example.com", "john at example.com", "john [at] example dot com"):
+        for rest in ("", " and a dot", " (at) noon"):
+            assert (0, 0, len(address)) in list(personal_data.loose_spans(f"{address},{rest}"))
+
+
 def test_email_spans_equal_the_pattern():
     draw = random.Random(3)
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")

@@ -35,7 +35,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 LOOSE = {
     "email": re.compile(
-        r"\b[A-Za-z0-9._%+-]{1,64} ?[\[(]?(?:at|@)[\])]? ?[A-Za-z0-9-]{1,63}(?: ?[\[(]?(?:dot|\.)[\])]? ?[A-Za-z0-9-]{2,63}){1,4}\b"
+        r"\b[A-Za-z0-9._%+-]{1,64}(?: ?[\[(]?@[\])]? ?| ?[\[(]at[\])] ?| at )[A-Za-z0-9-]{1,63}(?: ?[\[(]?(?:dot|\.)[\])]? ?[A-Za-z0-9-]{2,63}){1,4}\b"
     ),
     "phone": re.compile(r"(?<![\w.+-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])"),
     "name": re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Prof|[Nn]ame is|[Cc]ontact|Dear)[.:]? ([A-Z][a-z]{1,20}(?: [A-Z][a-z]{1,20})?)\b"),
@@ -97,7 +97,7 @@ def base_spans(text: str) -> Iterator[tuple[int, int, int]]:
 
 
 def loose_spans(text: str) -> Iterator[tuple[int, int, int]]:
-    if re.search(r"\bat\b|[\[(](?:at|@)[\])]|@", text) and re.search(r"\bdot\b|\[dot\]|\(dot\)|[\[(]at[\])]", text):
+    if "@" in text or re.search(r"\bat\b", text):
         yield from ((0, *match.span()) for match in LOOSE["email"].finditer(text))
     if re.search("[0-9]{4}", text):
         yield from ((3, *match.span()) for match in LOOSE["phone"].finditer(text))
@@ -112,7 +112,9 @@ def votes(text: str, kind: int, start: int, end: int, strict: bool) -> tuple[int
     span, digits = text[start:end], [x for x in text[start:end] if x in "0123456789"]
     before = text[max(0, start - 40) : start].lower()
     if kind == 0:
-        logic, listed = 2 if span.count("@") == 1 else 1, 2 if re.split(r"[^a-z]+", span.lower())[-1] in DOMAINS else 0
+        # A full stop before a space ends a sentence more often than a part of an address.
+        logic = 2 if span.count("@") == 1 else 0 if ". " in span else 1
+        listed = 2 if re.split(r"[^a-z]+", span.lower())[-1] in DOMAINS else 0
     elif kind == 1:
         logic, listed = 0 if span.startswith("0") else 2, 2 if span.startswith(("10.", "192.168.", "172.")) else 1
     elif kind == 2:
