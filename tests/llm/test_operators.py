@@ -226,6 +226,15 @@ def test_language_model_beats_word_frequencies(spark, monkeypatch):
     assert language_model.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_mixture_weights_learn_from_all_training_tokens(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_DOCUMENTS", 10)
+    learned, weigh = [], language_model.mixture_weights
+    monkeypatch.setattr(language_model, "mixture_weights", lambda cells: learned.append(cells[:, 3].sum()) or weigh(cells))
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), F.lit("one two three").alias("text"))
+    language_model.score_texts(docs, F.col("doc_id") < 10)
+    assert learned == [50 * 4]
+
+
 def test_license_notices_inside_long_texts(spark):
     notice = license_notices.NOTICES[4][1]
     rows = [(1, f"{made_up_text(1, 700)} {notice.upper()} {made_up_text(2, 300)}"), (2, "released under the MIT licence"), (3, None)]

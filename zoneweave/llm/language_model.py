@@ -29,8 +29,6 @@ from zoneweave.session import materialize, run_dir, ship_with_udfs
 ship_with_udfs(__name__, arrays.__name__)
 
 BLOCK_DOCUMENTS = 2000
-#: Every so many-th block lends its tokens to learn the mixture weights.
-WEIGHTS_FROM_ONE_IN = 10
 #: Context frequencies fall into buckets by powers of two.
 BUCKETS = 40
 #: The token that ends a text; it is also what the first word follows.
@@ -212,8 +210,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     tokens, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     answers = answers.drop("tokens", "distinct")
 
-    some = F.col("block") % WEIGHTS_FROM_ONE_IN == 0
-    cells = texts.where(some).groupBy("block").cogroup(answers.where(some).groupBy("block"))
+    cells = texts.groupBy("block").cogroup(answers.groupBy("block"))
     cells = cells.applyInArrow(_deleted(tokens, distinct), "bucket long, pair long, word long, n long")
     # A few thousand rows at any size: buckets and ratios are bounded.
     rows = cells.groupBy("bucket", "pair", "word").agg(F.sum("n")).collect()
