@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from zoneweave.llm import (
     contamination,
+    fingerprints,
     language_model,
+    lexical_search,
     license_notices,
     mixing,
     near_duplicates,
@@ -146,3 +148,13 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether to fetch each page's URL again, by rule or by the words in it."""
     pages = read_table(spark, tables, "pages")
     return url_filter.judge_urls(pages, URL_RULES, pages, "html")
+
+
+def fingerprint_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id that links between near fingerprints lead to."""
+    return fingerprints.fingerprint_components(read_table(spark, tables, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted words."""
+    return lexical_search.best_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
