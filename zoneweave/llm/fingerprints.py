@@ -130,12 +130,12 @@ def fingerprint_components(docs: DataFrame, id_col: str = "doc_id", text_col: st
     signed = materialize(texts.mapInArrow(_sign, f"id {id_type}, mark long"), f"{folder}/signed")
 
     marks = materialize(signed.groupBy("mark").agg(F.min("id").alias("first")), f"{folder}/marks")
-    entries = index_entries(marks)
-    shared = materialize(entries.groupBy("entry").agg(F.count("*").alias("members")).where("members > 1"), f"{folder}/shared")
-    few = entries.join(shared.where(F.col("members") <= FEW), "entry").select("entry", "mark")
+    # Counting in a window lets every entry cross the network once; few of them have more than one member.
+    members = F.count("*").over(Window.partitionBy("entry"))
+    shared = materialize(index_entries(marks).withColumn("members", members).where("members > 1"), f"{folder}/shared")
+    few, crowded = shared.where(F.col("members") <= FEW), shared.where(F.col("members") > FEW).select("mark").distinct()
     near = (F.col("low") < F.col("mark")) & (_distance("mark", "low") <= DISTANCE)
     links = few.join(few.select("entry", F.col("mark").alias("low")), "entry").where(near).select("mark", "low").distinct()
-    crowded = entries.join(shared.where(F.col("members") > FEW), "entry", "left_semi").select("mark").distinct()
     links = links.union(family_links(materialize(crowded, f"{folder}/crowded")))
 
     roots = connected_components(materialize(links, f"{folder}/links"), f"{folder}/components")
