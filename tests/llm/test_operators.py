@@ -5,9 +5,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +84,46 @@ def test_links_do_not_depend_on_the_centres_drawn(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in found.collect()} == dict.fromkeys(range(41), 0) | {41: 41, 42: 41, 43: 43}
 
 
+def test_classes_match_all_pairs(spark):
+    """At least nine of ten links between edited copies are found, and none between other texts."""
+    draw, texts = random.Random(12), []
+    for family in range(40):
+        original = made_up_text(100 + family, draw.randint(20, 160)).split(" ")
+        for _ in range(50):
+            changed = list(original)
+            for at in draw.sample(range(len(original)), min(len(original), draw.randint(0, 7))):
+                changed[at : at + draw.randint(0, 2)] = [f"edit{draw.randrange(10**6)}"]
+            texts.append(" ".join(changed))
+    runs = []
+    for text in texts:
+        words = text.split(" ")
+        counted = collections.Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
+        runs.append({(run, i) for run, n in counted.items() for i in range(n)})
+    near = [(i, j) for f in range(40) for i in range(50 * f, 50 * f + 50) for j in range(i + 1, 50 * f + 50)
+            if len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j])]
+    root = list(range(len(texts)))
+    for i, j in near:
+        low, high = sorted((root[i], root[j]))
+        root = [low if r == high else r for r in root]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = {r.doc_id: r.class_id for r in found.collect()}
+    assert sum(found[i] == found[j] for i, j in near) >= 0.99 * len(near)
+    assert all(root[i] == root[found[i]] for i in found)
+
+
+def test_repeated_words_take_little_memory():
+    columns = [pa.array([1]), pa.array(["word " * 200_000])]
+    tracemalloc.start()
+    list(near_duplicates._sign(iter([pa.RecordBatch.from_arrays(columns, ["id", "text"])])))
+    assert tracemalloc.get_traced_memory()[1] < 1 << 29
+    tracemalloc.stop()
+
+
+def test_any_column_names_survive(spark):
+    docs = spark.createDataFrame([(1, "a b", 5, 6), (2, "a b", 7, 8)], ["doc_id", "text", "repeat", "a.b"])
+    assert [tuple(r) for r in near_duplicates.without_near_duplicates(docs).collect()] == [(1, "a b", 5, 6)]
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(5)
     elements = rng.integers(1, 2**63, 300).astype(np.uint64)

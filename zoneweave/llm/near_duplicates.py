@@ -1,7 +1,7 @@
 """Classes of near-duplicate documents, found with weighted MinHash signatures.
 
-A document is the set of its runs of five words. Signatures come from darts: every run
-owns a region as wide as its weight, hashed darts fall on it, and each coordinate of the
+A document is the set of its runs of five words, each weighted by how often it occurs.
+Signatures come from darts: every run owns a region as wide as its weight, hashed darts fall on it, and each coordinate of the
 signature keeps the earliest dart that names it. Throwing a fixed number of darts at the
 whole document costs far less than hashing every run once per coordinate, and two
 documents agree on a coordinate with the probability of their weighted Jaccard
@@ -13,7 +13,10 @@ only, a centre; rounds with other centres follow for buckets that still hold sev
 classes, until ``QUIET_ROUNDS`` in a row find no further link. That joins large
 groups cheaply, but may leave similar documents apart that were never compared. So the
 members of buckets that still hold several classes are then joined on their rarest word
-runs, of which any two similar documents share one. Every link is confirmed on the full
+runs, of which any two similar documents share one. How many must be looked at depends on
+the sizes of both, so each document is entered once per range of sizes that its partner may
+have: edited copies that went too far to match have mostly runs of their own among so few,
+and meet nobody. Every link is confirmed on the full
 sets of word runs, and classes are the connected components of the confirmed links.
 """
 
@@ -38,6 +41,9 @@ BANDS, BAND_ROWS = 24, 5
 #: One centre may resemble none of the others in its bucket, so several are tried before the rarest runs are joined.
 QUIET_ROUNDS = 3
 
+#: Each range of document sizes is this much wider than the one before.
+SIZE_STEP = 1.02
+
 #: How likely a cell of unit area holds at most 0, 1, 2, ... darts (Poisson with mean 1).
 DARTS_AT_MOST = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 16)]))
 EMPTY = U64(2**64 - 1)
@@ -93,11 +99,23 @@ def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     return keys
 
 
+def _counted(found: arrays.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted word runs of each row, repeats included, their rows, and where each distinct one begins."""
+    runs, first = arrays.windows(found, SHINGLE_WORDS)
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    runs = runs[np.lexsort((runs, owner))]
+    new = np.ones(len(runs), bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
+    return runs, owner, np.flatnonzero(new)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for found in arrays.words(batch.column(1), arrays.SPACED):
-            runs, first = arrays.windows(found, SHINGLE_WORDS)
-            keys = band_keys(dart_signatures(runs, np.ones(len(runs)), first, BANDS * BAND_ROWS), BANDS)
+            runs, owner, distinct = _counted(found)
+            weights = np.diff(np.append(distinct, len(runs))).astype(float)
+            first = np.searchsorted(owner[distinct], np.arange(len(found.first)))
+            keys = band_keys(dart_signatures(runs[distinct], weights, first, BANDS * BAND_ROWS), BANDS)
             filled = np.diff(first) > 0
             whole = arrays.span_hashes(found.hashes, found.first[:-1][filled], found.first[1:][filled])
             text_key = np.zeros(len(filled), np.int64)
@@ -114,16 +132,14 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct word runs of each document, as 32-bit hashes."""
+    """The word runs of each document as hashes. Repeats are numbered, so that sets of them compare by weight."""
     for batch in batches:
         for found in arrays.words(batch.column(1), arrays.SPACED):
-            runs, first = arrays.windows(found, SHINGLE_WORDS)
-            owner = np.repeat(np.arange(len(first) - 1, dtype=U64), np.diff(first))
-            unique = np.unique((owner << U64(32)) + (runs >> U64(32)))
-            first = np.searchsorted(unique >> U64(32), np.arange(len(first), dtype=U64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[found.rows], arrays.lists(unique.astype(np.uint32).view(np.int32), first)], ["id", "runs"]
-            )
+            runs, owner, distinct = _counted(found)
+            repeat = np.arange(len(runs)) - np.repeat(distinct, np.diff(np.append(distinct, len(runs))))
+            named = mix(runs + repeat.astype(U64) * U64(arrays.BASE)).view(np.int64)
+            first = np.searchsorted(owner, np.arange(len(found.first)))
+            yield pa.RecordBatch.from_arrays([batch.column(0)[found.rows], arrays.lists(named, first)], ["id", "runs"])
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,7 +169,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
     candidates = members.select(F.col("node").alias("id")).distinct()
     runs = materialize(
-        texts.mapInArrow(_runs, f"id {id_type}, runs array<int>").join(candidates, "id", "left_semi"), f"{folder}/runs"
+        texts.mapInArrow(_runs, f"id {id_type}, runs array<long>").join(candidates, "id", "left_semi"), f"{folder}/runs"
     )
 
     classes = materialize(candidates.select(F.col("id").alias("node"), F.col("id").alias("class")), f"{folder}/classes-0")
@@ -180,7 +196,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     rarest = materialize(_rarest_runs(members, classes, runs), f"{folder}/rarest")
     # An original has fewer runs of its own than its edited copies: as a centre it joins them before all are paired.
-    typical = members.join(rarest.select("node", "own"), "node")
+    typical = members.join(rarest.select("node", (F.col("own") / F.col("size")).alias("own")), "node")
     link(_pairs(typical, classes, F.struct("own", "node")), "typical")
     link(_sharing_pairs(rarest, classes), "rarest")
 
@@ -209,9 +225,13 @@ def _pairs(members: DataFrame, classes: DataFrame, order: Column) -> DataFrame:
     return placed.join(centres, "band").where(F.col("class") != F.col("centre_class")).select("node", "centre").distinct()
 
 
+def _size_range(size: Column) -> Column:
+    return F.floor(F.log(size) / F.log(F.lit(SIZE_STEP)) + 1e-9).cast("int")
+
+
 def _rarest_runs(members: DataFrame, classes: DataFrame, runs: DataFrame) -> DataFrame:
     """For each member of a several-class bucket: ``size``, the share ``own`` of its word runs that
-    no other class holds, and ``rarest``, those of its rarest runs that another class holds.
+    no other class holds, and ``shared``, the rarest of the others that it may share with a similar text.
 
     Similar documents lack at most a fifth of each other's runs. So if all sort their runs
     alike, two similar ones have a run in common among the first fifth and one more. Runs
@@ -226,23 +246,36 @@ def _rarest_runs(members: DataFrame, classes: DataFrame, runs: DataFrame) -> Dat
     shared = held.join(crossing.where("low < high").select("run", "holders"), "run")
     shared = shared.groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("holders", "run"))).alias("shared"))
     own = F.col("size") - F.size("shared")
+    first = F.greatest(_looked_at(F.col("size"), SIMILARITY * F.col("size")) - own, F.lit(0))
+    return shared.select("node", "size", own.alias("own"), F.slice("shared.run", 1, first).alias("shared"))
+
+
+def _looked_at(size: Column, partner: Column) -> Column:
+    """Of how many of its rarest runs a document shares one with every similar document of at least ``partner`` runs."""
     # The small addition makes up for rounding in the product.
-    first = F.floor((1 - SIMILARITY) * F.col("size") + 1e-6).cast("int") + 1
-    return shared.select(
-        "node", "size", (own / F.col("size")).alias("own"), F.slice("shared.run", 1, F.greatest(first - own, F.lit(0))).alias("rarest")
-    )
+    return F.floor(size - SIMILARITY / (1 + SIMILARITY) * (size + partner) + 1e-6).cast("int") + 1
 
 
 def _sharing_pairs(rarest: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs of separate classes that share one of their rarest runs and are of similar size."""
-    keyed = rarest.join(classes, "node").select("node", "class", "size", F.explode("rarest").alias("run"))
-    # The largest class of a run meets only the others, never itself.
-    largest = keyed.groupBy("run").agg(F.mode("class").alias("main"), F.min("class").alias("low"), F.max("class").alias("high"))
-    keyed = keyed.join(largest.where("low < high").select("run", "main"), "run")
-    others = keyed.where("class != main").select("run", "node", F.col("class").alias("a"), F.col("size").alias("n"))
-    every = keyed.select("run", "main", F.col("node").alias("centre"), F.col("class").alias("b"), F.col("size").alias("m"))
-    close = F.least("n", "m") >= SIMILARITY * F.greatest("n", "m")
-    return others.join(every, "run").where(((F.col("b") == F.col("main")) | (F.col("a") < F.col("b"))) & close).select("node", "centre").distinct()
+    """All pairs of separate classes that share one of the rarest runs that count for their sizes."""
+    size = F.col("size")
+    ranges = F.sequence(_size_range(SIMILARITY * size), _size_range(size / SIMILARITY))
+    keyed = rarest.where(F.size("shared") > 0).join(classes, "node")
+    keyed = keyed.select("*", _size_range(size).alias("range"), F.explode(ranges).alias("partner"))
+    smallest = F.greatest(F.pow(F.lit(SIZE_STEP), F.col("partner")) - 1e-6, SIMILARITY * size)
+    wanted = F.greatest(_looked_at(size, smallest) - F.col("own"), F.lit(0))
+    keyed = keyed.select("node", "class", "range", "partner", F.explode(F.slice("shared", 1, wanted)).alias("run"))
+    ranges = F.struct(F.least("range", "partner").alias("low"), F.greatest("range", "partner").alias("high"))
+    keyed = keyed.withColumn("ranges", ranges)
+    # The largest class of a group meets only the others, never itself.
+    largest = keyed.groupBy("run", "ranges").agg(F.mode("class").alias("main"), F.min("class").alias("low"), F.max("class").alias("high"))
+    keyed = keyed.join(largest.where("low < high").select("run", "ranges", "main"), ["run", "ranges"])
+    others = keyed.where("class != main").select("run", "range", "partner", "node", F.col("class").alias("a"))
+    every = keyed.select(
+        "run", "main", F.col("partner").alias("range"), F.col("range").alias("partner"), F.col("node").alias("centre"), F.col("class").alias("b")
+    )
+    apart = (F.col("b") == F.col("main")) | (F.col("a") < F.col("b"))
+    return others.join(every, ["run", "range", "partner"]).where(apart).select("node", "centre").distinct()
 
 
 def _confirmed(pairs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -291,8 +324,9 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     Of rows that are equal in id and text one stays. Rows without an id all stay.
     """
-    names = docs.columns
-    extra = near_duplicate_classes(docs, id_col, text_col).where(F.col(id_col) != F.col("class_id")).select(id_col).distinct()
-    kept = docs.join(extra, id_col, "left_anti")
-    repeat = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64(text_col))
-    return kept.withColumn("_repeat", repeat).dropDuplicates([id_col, "_repeat"]).select(*names)
+    # Whole rows travel in one column, so no name of theirs can clash.
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
+    found = near_duplicate_classes(rows.select("id", "text"), "id", "text")
+    kept = rows.join(found.where("id != class_id").select("id").distinct(), "id", "left_anti")
+    repeat = F.when(F.col("id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("text"))
+    return kept.withColumn("repeat", repeat).dropDuplicates(["id", "repeat"]).select("row.*")
