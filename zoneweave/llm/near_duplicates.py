@@ -9,8 +9,7 @@ similarity.
 
 Signatures are cut into bands, and documents that share a band are candidates. A bucket
 may hold a large share of all documents, so its members are compared with one member
-only, a centre; rounds with other centres follow for buckets that still hold several
-classes, until ``QUIET_ROUNDS`` in a row find no further link. That joins large
+only, a centre. That joins large
 groups cheaply, but may leave similar documents apart that were never compared. So the
 members of buckets that still hold several classes are then joined on their rarest word
 runs, of which any two similar documents share one. How many must be looked at depends on
@@ -38,8 +37,8 @@ ship_with_udfs(__name__, arrays.__name__)
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
-#: One centre may resemble none of the others in its bucket, so several are tried before the rarest runs are joined.
-QUIET_ROUNDS = 3
+#: How many centres per bucket are tried before the most typical member and the join on the rarest runs.
+CENTRE_ROUNDS = 1
 
 #: Each range of document sizes is this much wider than the one before.
 SIZE_STEP = 1.02
@@ -175,24 +174,19 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     classes = materialize(candidates.select(F.col("id").alias("node"), F.col("id").alias("class")), f"{folder}/classes-0")
     tested = None
 
-    def link(pairs: DataFrame, name: str) -> bool:
-        """Merge the classes that similar ones of the pairs connect; whether there are any."""
+    def link(pairs: DataFrame, name: str) -> None:
+        """Merge the classes that similar ones of the pairs connect."""
         nonlocal classes, tested
         if tested is not None:
             pairs = pairs.join(tested, ["node", "centre"], "left_anti")
         pairs = materialize(pairs, f"{folder}/pairs-{name}")
         links = materialize(_confirmed(pairs, runs), f"{folder}/links-{name}")
         tested = pairs if tested is None else tested.union(pairs)
-        if links.isEmpty():
-            return False
-        classes = _merge(classes, links, f"{folder}/classes-{name}")
-        return True
-
-    turn = quiet = 0
-    while quiet < QUIET_ROUNDS:
-        turn += 1
-        order = F.col("node") if turn == 1 else F.xxhash64("node", F.lit(turn), "band")
-        quiet = 0 if link(_pairs(members, classes, order), str(turn)) else quiet + 1
+        if not links.isEmpty():
+            classes = _merge(classes, links, f"{folder}/classes-{name}")
+
+    for turn in range(CENTRE_ROUNDS):
+        link(_pairs(members, classes, F.xxhash64("node", F.lit(turn), "band") if turn else F.col("node")), f"centre-{turn}")
 
     rarest = materialize(_rarest_runs(members, classes, runs), f"{folder}/rarest")
     # An original has fewer runs of its own than its edited copies: as a centre it joins them before all are paired.
