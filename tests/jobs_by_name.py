@@ -57,4 +57,5 @@ JOBS = {
     "project_lot_drift": jobs.project_lot_drift,
     "milestone_durations": jobs.milestone_durations,
     "public_release_changes": jobs.public_release_changes,
+    "release_archive_backfill": jobs.release_archive_backfill,
 }

@@ -57,6 +57,6 @@ def test_recode_options_with_many_labels(spark):
 
 
 def test_coverage_gaps(spark):
-    f = feeds(spark, picklists=[("dcp_borough", [(7, ["Bronx"])])], statuses=[])
-    gaps = option_coverage_gaps(flatten_option_sets(f), ["dcp_borough", "dcp_easeis"])
+    f = feeds(spark, picklists=[("dcp_borough", [(7, ["Bronx"])])], statuses=[("statuscode", [])])
+    gaps = option_coverage_gaps(f, ["dcp_borough", "statuscode", "dcp_easeis"])
     assert [r.field for r in gaps.collect()] == ["dcp_easeis"]

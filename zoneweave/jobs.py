@@ -62,7 +62,7 @@ from zoneweave.plans.open_data import (
 )
 from zoneweave.session import configure, materialize, run_dir
 from zoneweave.sources.csv import export_csv, read_csv_strings, read_csv_typed
-from zoneweave.sources.generations import current_generation, make_current, new_generation, store_dir
+from zoneweave.sources.generations import current_generation, files_state, make_current, new_generation, store_dir
 from zoneweave.sources.pages import audit_pages, entity_fields, entity_table
 from zoneweave.sources.pages import loaded_pages, newest_loads, page_record_maps
 from zoneweave.sources.snapshots import LATEST, default_version, publish_latest, read_snapshot, version_changes
@@ -145,8 +145,8 @@ def option_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def option_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Fields to recode that no metadata feed defines."""
-    return option_coverage_gaps(_labels(spark, root), sorted(set(PROJECT_OPTION_COLUMNS.values())))
+    """Fields to recode that no metadata feed defines an option set for."""
+    return option_coverage_gaps(_t(spark, root, "option_feeds"), sorted(set(PROJECT_OPTION_COLUMNS.values())))
 
 
 def staged_projects(spark: SparkSession, root: str) -> DataFrame:
@@ -277,19 +277,25 @@ def public_project_table(spark: SparkSession, root: str) -> DataFrame:
 def project_open_data_export(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Write the project CSV tiers and return the full recoded table as written."""
     path = f"{store or store_dir(spark, root)}/project-export"
-    out = new_generation(path)
+    out, state = new_generation(path), _project_files(spark, root)
     export = _project_export(spark, root)
     full = materialize(export.full, f"{out}/_full")
     export_tiers("dcp_projects", full, public_projects(full), out)
     materialize(project_reference_problems(export, _t(spark, root, "project_expansions")), f"{out}/_reference_problems")
-    make_current(spark, path, out)
+    make_current(spark, path, out, made_from=state)
     return full
 
 
+def _project_files(spark: SparkSession, root: str, *more: str) -> str:
+    """The state of the tables that the project export reads, and of ``more``."""
+    tables = ("crm_projects", "option_feeds", "project_expansions", *more)
+    return files_state(spark, *(f"{root.rstrip('/')}/{name}.parquet" for name in tables))
+
+
 def _exported_projects(spark: SparkSession, root: str, store: str | None) -> str:
-    """The folder of the current project export, which is made first if there is none."""
+    """The folder of the current project export, which is made first if its tables changed since."""
     path = f"{store or store_dir(spark, root)}/project-export"
-    if current_generation(spark, path) is None:
+    if current_generation(spark, path, _project_files(spark, root)) is None:
         project_open_data_export(spark, root, store)
     return current_generation(spark, path)
 
@@ -297,19 +303,19 @@ def _exported_projects(spark: SparkSession, root: str, store: str | None) -> str
 def project_lot_open_data_export(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Write the lot CSV tiers from the stored project export; return the full lot table."""
     path = f"{store or store_dir(spark, root)}/lot-export"
-    out = new_generation(path)
+    out, state = new_generation(path), _project_files(spark, root, "crm_project_lots")
     projects = spark.read.parquet(f"{_exported_projects(spark, root, store)}/_full")
     full, visible = build_lot_export(_t(spark, root, "crm_project_lots"), projects, _labels(spark, root))
     full = materialize(full, f"{out}/_full")
     export_tiers("dcp_projectbbls", full, visible, out)
-    make_current(spark, path, out)
+    make_current(spark, path, out, made_from=state)
     return full
 
 
 def _exported_lots(spark: SparkSession, root: str, store: str | None) -> str:
-    """The folder of the current lot export, which is made first if there is none."""
+    """The folder of the current lot export, which is made first if its tables changed since."""
     path = f"{store or store_dir(spark, root)}/lot-export"
-    if current_generation(spark, path) is None:
+    if current_generation(spark, path, _project_files(spark, root, "crm_project_lots")) is None:
         project_lot_open_data_export(spark, root, store)
     return current_generation(spark, path)
 
@@ -392,6 +398,37 @@ def public_release_changes(spark: SparkSession, root: str, cutoff: str = "2020-0
     return version_changes(*[table.select(*PUBLIC_PROJECT_COLUMNS) for table in stored])
 
 
+def release_archive_backfill(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Publish the public projects as they stood at the end of each past year, all years at once.
+
+    A year's version is built from the records last modified in it or before. Returns one row
+    per stored version, ``latest`` included, with its rows and distinct project codes as read back.
+    """
+    out = f"{store or store_dir(spark, root)}/yearly-archive"
+    raw = _t(spark, root, "crm_projects")
+    feeds, expansions = _t(spark, root, "option_feeds"), _t(spark, root, "project_expansions")
+    year = F.substring("modifiedon", 1, 4)
+    years = sorted(row.year for row in raw.select(year.alias("year")).distinct().collect())
+    if not years:
+        return spark.createDataFrame([], "version string, row_count bigint, code_count bigint")
+
+    def publish(version: str) -> None:
+        visible = build_project_export(raw.where(year <= version), feeds, expansions).visible
+        publish_latest(visible, out, "dcp_projects", version)
+
+    # Later years hold more records: they start first, and a few at a time keep the cluster busy.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(publish, reversed(years)))
+    columns = spark.read.parquet(current_generation(spark, f"{out}/dcp_projects/visible/version={LATEST}")).schema
+    counts = [
+        read_snapshot(spark, out, "dcp_projects", version, "visible", columns).agg(
+            F.lit(version).alias("version"), F.count("*").alias("row_count"), F.count_distinct("project_id").alias("code_count")
+        )
+        for version in [*years, LATEST]
+    ]
+    return reduce(DataFrame.union, counts)
+
+
 def warehouse_archive_load(spark: SparkSession, root: str, version: str | None = None,
                            store: str | None = None) -> DataFrame:
     """Load the exported CSV files as typed tables of one version; one row per column with its type."""
@@ -446,10 +483,12 @@ def crm_extract_landing(spark: SparkSession, root: str, store: str | None = None
 
 
 def passthrough_entity_export(spark: SparkSession, root: str) -> DataFrame:
-    """Land the five pass-through entities and write each as identical internal and full CSV."""
+    """Write the latest load of the five pass-through entities, each as identical internal and full CSV."""
     out = run_dir(spark, "passthrough")
     pages = _t(spark, root, "crm_pages").where(F.col("entity").isin(PASSTHROUGH_ENTITIES))
-    maps = materialize(page_record_maps(loaded_pages(pages)), f"{out}/_records")
+    loaded = loaded_pages(pages)
+    latest = page_record_maps(loaded).join(newest_loads(loaded), on=["entity", "extract_id"], how="left_semi")
+    maps = materialize(latest, f"{out}/_records")
     all_fields = entity_fields(maps)
     counts = {r["entity"]: r["n"] for r in maps.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = []
@@ -511,11 +550,12 @@ def milestone_durations(spark: SparkSession, root: str) -> DataFrame:
     return durations_by_milestone(current_milestones(typed))
 
 
-def streaming_page_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Land the pages table as a stream and return every record field it emitted."""
-    out = run_dir(spark, "stream-landing")
-    # A pattern matches the table whether it is one file or a folder of them.
-    query = land_page_stream(spark, f"{root.rstrip('/')}/crm_pages.parquet*", out)
+def streaming_page_landing(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Land the pages that arrived since the last run as a stream; returns every record field emitted so far."""
+    out = f"{store or store_dir(spark, root)}/page-stream"
+    _t(spark, root, "crm_pages")
+    # The pattern matches this name only, be it one file or a folder of them.
+    query = land_page_stream(spark, f"{root.rstrip('/')}/crm_pages.parque[t]", out)
     query.awaitTermination()
     return spark.read.parquet(f"{out}/records").select(
         "entity", "extract_id", "page_no", "position", "field", "value"

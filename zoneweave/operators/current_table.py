@@ -4,7 +4,8 @@ Merging keeps, per key, the row with the highest version, so merges commute and
 batch changes nothing. Rows lie in buckets by a hash of their key, and a merge rewrites only
 the buckets that its batch touches. Each merge stores a new generation, which lists where
 every bucket lies, and makes it current when it is complete; a merge that stops half-way
-leaves the earlier one in place.
+leaves the earlier one in place. If another merge was faster, it is repeated on the outcome of
+that one, so neither is lost.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneweave.operators.records import merge_current
-from zoneweave.sources.generations import current_generation, make_current, new_generation
+from zoneweave.sources.generations import NOTHING, Commit, CommitConflict, last_commit, make_current, new_generation
 
 #: Buckets of a new table; one that exists keeps the number it was made with.
 BUCKETS = 32
@@ -28,11 +29,11 @@ class CurrentTable:
         self.spark = spark or SparkSession.getActiveSession()
         self.buckets = buckets
 
-    def _stored(self) -> tuple[DataFrame | None, list[str | None]]:
-        """An empty table with the current columns, and the folder of each bucket that has rows."""
-        folder = current_generation(self.spark, self.path)
-        if not folder:
+    def _stored(self, commit: Commit) -> tuple[DataFrame | None, list[str | None]]:
+        """An empty table with the columns of a commit, and the folder of each bucket that has rows."""
+        if commit is NOTHING:
             return None, [None] * self.buckets
+        folder = f"{self.path}/{commit.folder}"
         listed = self.spark.read.parquet(f"{folder}/buckets").orderBy("bucket").collect()
         return self.spark.read.parquet(f"{folder}/columns"), [row.folder for row in listed]
 
@@ -45,12 +46,19 @@ class CurrentTable:
 
     def read(self) -> DataFrame | None:
         """The current rows; None before the first merge."""
-        columns, folders = self._stored()
+        columns, folders = self._stored(last_commit(self.spark, self.path))
         return None if columns is None else self._rows(columns, folders)
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch`` by key."""
-        columns, folders = self._stored()
+        while True:
+            try:
+                return self._merge(batch, last_commit(self.spark, self.path))
+            except CommitConflict:
+                continue
+
+    def _merge(self, batch: DataFrame, before: Commit) -> None:
+        columns, folders = self._stored(before)
         bucket = self._bucket(len(folders))
         touched = [row.bucket for row in batch.select(bucket.alias("bucket")).distinct().collect()]
         current = None if columns is None else self._rows(columns, [folders[i] for i in touched])
@@ -65,4 +73,4 @@ class CurrentTable:
             folders[i] = f"{folder.rsplit('/', 1)[1]}/rows/_bucket={i}"
         listed = self.spark.createDataFrame(list(enumerate(folders)), "bucket int, folder string")
         listed.coalesce(1).write.parquet(f"{folder}/buckets")
-        make_current(self.spark, self.path, folder)
+        make_current(self.spark, self.path, folder, after=before)

@@ -45,30 +45,26 @@ def recode_options(df: DataFrame, labels: DataFrame, column_to_field: dict[str,
 
     Each value is first cut before its first '.', then replaced by the label of that
     code in the column's option set. Unknown codes, and codes whose label is NULL,
-    stay as the cut code; NULL stays NULL. Each column is a left join to its option set,
-    which Spark broadcasts while it is small.
+    stay as the cut code; NULL stays NULL. Option sets are metadata of a few dozen codes
+    each: a subquery gathers all that are needed once, as maps. No rows are joined, and
+    columns that nobody reads are not recoded.
     """
-    out = df
-    for column, field in column_to_field.items():
-        cut, label = f"_cut_{column}", f"_label_{column}"
-        options = labels.where((F.col("field") == field) & F.col("label").isNotNull()).select(
-            F.col("code").cast("string").alias(cut), F.col("label").alias(label)
-        )
-        out = (
-            out.withColumn(cut, strip_decimal_suffix(column))
-            .join(options, on=cut, how="left")
-            .withColumn(column, F.coalesce(F.col(label), F.col(cut)))
-            .drop(cut, label)
-        )
-    return out.select(*df.columns)
+    entry = F.struct(F.col("code").cast("string").alias("code"), "label")
+    fields = sorted(set(column_to_field.values()))
+    maps = [F.map_from_entries(F.collect_list(F.when(F.col("field") == f, entry))).alias(f) for f in fields]
+    known = labels.where(F.col("code").isNotNull() & F.col("label").isNotNull())
+    sets = known.agg(F.struct(*maps).alias("sets")).scalar()
+    return df.withColumns({
+        column: F.coalesce(F.try_element_at(sets[field], strip_decimal_suffix(column)), strip_decimal_suffix(column))
+        for column, field in column_to_field.items()
+    })
 
 
-def option_fields(labels: DataFrame) -> DataFrame:
-    """Distinct fields that have an option set."""
-    return labels.select("field").distinct()
+def option_coverage_gaps(feeds: DataFrame, fields: list[str]) -> DataFrame:
+    """Fields to recode that no feed defines an option set for (names compared exactly).
 
-
-def option_coverage_gaps(labels: DataFrame, fields: list[str]) -> DataFrame:
-    """Fields to recode that have no option set in any feed (names compared exactly)."""
-    wanted = labels.sparkSession.createDataFrame([(f,) for f in fields], "field string")
-    return wanted.join(option_fields(labels), on="field", how="left_anti")
+    A definition counts even if it lists no options.
+    """
+    defined = feeds.select(F.inline("value")).where(F.col("OptionSet").isNotNull()).select(F.col("LogicalName").alias("field"))
+    wanted = feeds.sparkSession.createDataFrame([(f,) for f in fields], "field string")
+    return wanted.join(defined, on="field", how="left_anti")

@@ -29,15 +29,17 @@ def _tier_path(root: str, dataset: str, tier: str) -> str:
     return f"{root.rstrip('/')}/{dataset}/{tier}"
 
 
-def write_snapshot(df: DataFrame, root: str, dataset: str, version: str, tier: str) -> None:
-    """Store ``df`` as ``version`` of the dataset's tier, replacing only that version.
+def write_snapshot(df: DataFrame, root: str, dataset: str, version: str, tier: str) -> str:
+    """Store ``df`` as ``version`` of the dataset's tier, replacing only that version; returns its folder.
 
-    An empty table replaces a full one. Until the whole table is stored, readers get the earlier one.
+    An empty table replaces a full one. Until the whole table is stored, readers get the
+    earlier one. Of several writers of one version the last to finish wins, whole.
     """
     path = f"{_tier_path(root, dataset, tier)}/version={version}"
     folder = new_generation(path)
     df.write.parquet(folder)
     make_current(df.sparkSession, path, folder)
+    return folder
 
 
 def read_snapshot(spark: SparkSession, root: str, dataset: str, version: str, tier: str,
@@ -49,9 +51,13 @@ def read_snapshot(spark: SparkSession, root: str, dataset: str, version: str, ti
 
 
 def publish_latest(df: DataFrame, root: str, dataset: str, version: str, tier: str = "visible") -> None:
-    """Store the public tier under ``version`` and again as ``latest``."""
-    write_snapshot(df, root, dataset, version, tier)
-    write_snapshot(df, root, dataset, LATEST, tier)
+    """Store the public tier under ``version``, and let ``latest`` show it too.
+
+    ``latest`` shows the greatest version published so far, as text, in whatever order
+    several writers finish. It refers to the stored version and holds no copy.
+    """
+    folder = write_snapshot(df, root, dataset, version, tier)
+    make_current(df.sparkSession, f"{_tier_path(root, dataset, tier)}/version={LATEST}", folder, rank=version)
 
 
 def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:

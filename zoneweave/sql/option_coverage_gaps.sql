@@ -1,18 +1,8 @@
--- Fields to recode that no metadata feed defines.
-WITH labels AS (WITH defs AS (
-  SELECT CASE feed WHEN 'picklists' THEN 1 WHEN 'statuses' THEN 2 END AS feed_rank,
-         d.pos AS def_pos, d.def.LogicalName AS field, d.def.OptionSet.Options AS options
-  FROM option_feeds,
-       LATERAL (SELECT unnest(value) AS def, generate_subscripts(value, 1) AS pos) d
-), latest AS (
-  SELECT field, arg_max(options, feed_rank * 1000000 + def_pos) AS options FROM defs GROUP BY field
-), opts AS (
-  SELECT field, o.pos AS opt_pos, o.opt.Value AS code,
-         o.opt.Label.LocalizedLabels[1].Label AS label
-  FROM latest, LATERAL (SELECT unnest(options) AS opt, generate_subscripts(options, 1) AS pos) o
+-- Fields to recode that no metadata feed defines an option set for; a set may be empty.
+WITH defined AS (
+  SELECT d.LogicalName AS field FROM (SELECT unnest(value) AS d FROM option_feeds) WHERE d.OptionSet IS NOT NULL
 )
-SELECT field, code, arg_max(label, opt_pos) AS label FROM opts GROUP BY field, code)
 SELECT field FROM (VALUES ('dcp_visibility'), ('dcp_leaddivision'), ('statuscode'), ('dcp_publicstatus'),
   ('dcp_ulurp_nonulurp'), ('dcp_ceqrtype'), ('dcp_easeis'), ('dcp_applicanttype'), ('dcp_borough'),
   ('dcp_citycouncildistrict'), ('dcp_mihmappedbutnotproposed')) AS f(field)
-WHERE field NOT IN (SELECT field FROM labels)
+WHERE NOT EXISTS (SELECT 1 FROM defined d WHERE d.field = f.field)
