@@ -62,9 +62,11 @@ from zoneweave.plans.open_data import (
 )
 from zoneweave.session import configure, materialize, run_dir
 from zoneweave.sources.csv import export_csv, read_csv_strings, read_csv_typed
-from zoneweave.sources.generations import current_generation, files_state, make_current, new_generation, store_dir
+from zoneweave.sources.generations import current_generation, files_size, files_state, make_current, new_generation
+from zoneweave.sources.generations import store_dir
 from zoneweave.sources.pages import audit_pages, entity_fields, entity_table
 from zoneweave.sources.pages import loaded_pages, newest_loads, page_record_maps
+from zoneweave.sources.parcel_shapes import stored_parcel_shapes
 from zoneweave.sources.snapshots import LATEST, default_version, publish_latest, read_snapshot, version_changes
 from zoneweave.sources.snapshots import write_snapshot
 from zoneweave.sources.tables import read_table
@@ -592,6 +594,12 @@ def unified_parcel_table(spark: SparkSession, root: str) -> DataFrame:
     return unified_parcels(_t(spark, root, "parcel_releases"), _seed(spark, root))
 
 
+def _parcel_shapes(spark, root):
+    files = [f"{root.rstrip('/')}/{name}.parquet" for name in ("parcel_releases", "release_years")]
+    path = f"{store_dir(spark, root)}/parcel-shapes"
+    return stored_parcel_shapes(spark, unified_parcel_table(spark, root), path, files_state(spark, *files), files_size(spark, files[0]))
+
+
 def unparsable_parcel_shapes(spark: SparkSession, root: str) -> DataFrame:
     return unparsable_shapes(unified_parcel_table(spark, root))
 
@@ -674,7 +682,7 @@ def project_lot_release_table(spark: SparkSession, root: str) -> DataFrame:
 def _lot_geometries(spark, root):
     links = project_lot_link_table(spark, root)
     releases = pm.attach_release(links, _seed(spark, root))
-    return pm.attach_lot_geometry(releases, unified_parcel_table(spark, root))
+    return pm.attach_lot_geometry(releases, _parcel_shapes(spark, root))
 
 
 def project_lot_geometry_table(spark: SparkSession, root: str) -> DataFrame:
@@ -728,8 +736,7 @@ def _stored_map(spark, root, out) -> tuple[pm.ProjectMap, DataFrame]:
         ),
         lambda: materialize(pm.merge_amendments(_t(spark, root, "zoning_amendments")), f"{out}/merged_amendments"),
     )
-    unified = unified_parcel_table(spark, root)
-    built = pm.assemble_project_map(projects, lots, merged, unified, _seed(spark, root))
+    built = pm.assemble_project_map(projects, lots, merged, _parcel_shapes(spark, root), _seed(spark, root))
     mart = materialize(built.mart, f"{out}/mart")
     return built, mart
 
@@ -752,7 +759,7 @@ def _map_outline(spark, root) -> DataFrame:
         _map_projects(spark, root),
         distinct_project_lot_pairs(spark, root),
         _t(spark, root, "zoning_amendments"),
-        unified_parcel_table(spark, root),
+        _parcel_shapes(spark, root),
         _seed(spark, root),
     )
 

@@ -53,11 +53,12 @@ def recode_options(df: DataFrame, labels: DataFrame, column_to_field: dict[str,
     fields = sorted(set(column_to_field.values()))
     maps = [F.map_from_entries(F.collect_list(F.when(F.col("field") == f, entry))).alias(f) for f in fields]
     known = labels.where(F.col("code").isNotNull() & F.col("label").isNotNull())
-    sets = known.agg(F.struct(*maps).alias("sets")).scalar()
-    return df.withColumns({
-        column: F.coalesce(F.try_element_at(sets[field], strip_decimal_suffix(column)), strip_decimal_suffix(column))
+    # A column of its own, so that the plan holds the subquery once.
+    with_sets = df.withColumn("_option_sets", known.agg(F.struct(*maps)).scalar())
+    return with_sets.withColumns({
+        column: F.coalesce(F.try_element_at(F.col("_option_sets")[field], strip_decimal_suffix(column)), strip_decimal_suffix(column))
         for column, field in column_to_field.items()
-    })
+    }).drop("_option_sets")
 
 
 def option_coverage_gaps(feeds: DataFrame, fields: list[str]) -> DataFrame:

@@ -31,8 +31,9 @@ def usable_releases(seed: DataFrame) -> DataFrame:
 
 def _of_usable_releases(parcels: DataFrame, seed: DataFrame, has_bbl: bool) -> DataFrame:
     """Parcel rows of the usable releases of one layout."""
-    names = usable_releases(seed).where(F.col("has_bbl") == has_bbl)
-    return parcels.join(names.select(F.col("primary_pluto_version").alias("pluto_version")), on="pluto_version", how="left_semi")
+    # A handful of names: as a list in the filter they reach the scan, which then skips the other releases.
+    names = usable_releases(seed).where(F.col("has_bbl") == has_bbl).select("primary_pluto_version").distinct().collect()
+    return parcels.where(F.col("pluto_version").cast("string").isin([row.primary_pluto_version for row in names]))
 
 
 def union_keyed_releases(parcels: DataFrame, seed) -> DataFrame:

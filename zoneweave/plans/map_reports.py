@@ -24,7 +24,7 @@ REVIEW_COLUMNS = [
 
 
 def mart_outline(projects: DataFrame, lots: DataFrame, amendments: DataFrame,
-                 unified: DataFrame, seed: DataFrame) -> DataFrame:
+                 shapes: DataFrame, seed: DataFrame) -> DataFrame:
     """The rows of the map's mart with the columns that its counts need.
 
     A group has a shape exactly when one of its members has, so nothing is dissolved.
@@ -32,7 +32,7 @@ def mart_outline(projects: DataFrame, lots: DataFrame, amendments: DataFrame,
     """
     releases = attach_release(project_lot_links(projects, lots), seed)
     rollup = (
-        attach_lot_geometry(releases, unified)
+        attach_lot_geometry(releases, shapes)
         .groupBy("project_id", "pluto_version")
         .agg(F.max("project_bbl").alias("project_bbls"), F.max(F.col("shape").isNotNull()).alias("_lots"))
     )

@@ -6,9 +6,8 @@ release of its ISO referral year. The mart keeps one row per matched amendment (
 one row when there is none); summaries and data checks read the stored mart.
 
 Scale notes: the parcel table (every lot of every release) is by far the largest
-input. It is first cut to the ``(release, lot key)`` pairs some project uses -- a
-semi-join against a small distinct key set -- and only those rows have their shape
-text parsed, so unreadable outlines no project uses never fail the job. Dissolves run
+input. Its outlines are parsed once and stored in buckets by release and lot key, so the
+join with lots moves only the lots. Outlines that no project uses may be unreadable. Dissolves run
 in two stages (per spatial cell, then per key) so a project holding a large share of
 all lots is spread across tasks.
 """
@@ -104,35 +103,22 @@ def attach_release(links: DataFrame, seed) -> DataFrame:
     return links.join(versions, on=year == F.col("_year"), how="left").drop("_year")
 
 
-def attach_lot_geometry(lot_releases: DataFrame, unified: DataFrame) -> DataFrame:
-    """Each lot row with its parcel outline in its release, parsed and measured.
+def attach_lot_geometry(lot_releases: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Each lot row with its parcel outline in its release and the outline's area.
 
-    Columns: project_id, project_bbl, pluto_version, shape, lot_area. A lot without a
-    parcel keeps one row with NULL shape; a parcel loaded twice gives two rows. A
-    matched outline that cannot be read fails the job.
+    ``shapes`` is the parcel table with parsed outlines (``sources.parcel_shapes``). Columns:
+    project_id, project_bbl, pluto_version, shape, lot_area. A lot without a parcel keeps one
+    row with NULL shape; a parcel loaded twice gives two rows. A matched outline that cannot
+    be read fails the job.
     """
-    keys = (
-        lot_releases.where(F.col("pluto_version").isNotNull() & F.col("project_bbl").isNotNull())
-        .select("pluto_version", F.col("project_bbl").alias("bbl"))
-        .distinct()
-    )
-    used = unified.select("pluto_version", "bbl", "wkt").join(
-        keys, on=["pluto_version", "bbl"], how="left_semi"
-    )
-    shaped = with_shape(
-        used.select("pluto_version", F.col("bbl").alias("project_bbl"), F.col("wkt").alias("_wkt")),
-        "_wkt",
-        "_parsed",
+    lots, parcels = lot_releases.alias("lots"), shapes.alias("parcels")
+    same = (F.col("lots.pluto_version") == F.col("parcels.pluto_version")) & (F.col("lots.project_bbl") == F.col("parcels.bbl"))
+    unread = F.raise_error(F.concat(F.lit("unreadable parcel shape for lot "), F.col("lots.project_bbl")))
+    return lots.join(parcels, same, "left").select(
+        "lots.project_id", "lots.project_bbl", "lots.pluto_version",
+        F.when(~F.col("parcels.readable"), unread).otherwise(F.col("parcels.shape")).alias("shape"),
+        F.when(~F.col("parcels.readable"), unread).otherwise(F.col("parcels.area")).alias("lot_area"),
     )
-    joined = lot_releases.join(shaped, on=["pluto_version", "project_bbl"], how="left")
-    bad = F.col("_wkt").isNotNull() & F.col("_parsed").isNull()
-    shape = F.when(
-        bad,
-        F.raise_error(F.concat(F.lit("unreadable parcel shape for lot "), F.col("project_bbl"))),
-    ).otherwise(F.col("_parsed"))
-    return joined.select(
-        "project_id", "project_bbl", "pluto_version", shape.alias("shape")
-    ).withColumn("lot_area", shape_area("shape"))
 
 
 def explode_ulurp_numbers(projects: DataFrame) -> DataFrame:
@@ -326,19 +312,19 @@ class ProjectMap:
 
 
 def build_project_map(recoded: DataFrame, raw_lots: DataFrame, amendments: DataFrame,
-                      unified: DataFrame, seed: DataFrame) -> ProjectMap:
-    """Wire the map over recoded projects, raw lots, amendments and the unified parcels."""
+                      shapes: DataFrame, seed: DataFrame) -> ProjectMap:
+    """Wire the map over recoded projects, raw lots, amendments and parcel shapes."""
     return assemble_project_map(
-        map_projects(recoded), distinct_project_lots(raw_lots), merge_amendments(amendments), unified, seed
+        map_projects(recoded), distinct_project_lots(raw_lots), merge_amendments(amendments), shapes, seed
     )
 
 
 def assemble_project_map(projects: DataFrame, lots: DataFrame, merged: DataFrame,
-                         unified: DataFrame, seed: DataFrame) -> ProjectMap:
+                         shapes: DataFrame, seed: DataFrame) -> ProjectMap:
     """The map from staged map projects, distinct lots and merged amendments."""
     links = project_lot_links(projects, lots)
     releases = attach_release(links, seed)
-    geoms = attach_lot_geometry(releases, unified)
+    geoms = attach_lot_geometry(releases, shapes)
     rollup = rollup_project_lots(geoms)
     ulurps = explode_ulurp_numbers(projects)
     matches = project_amendments(ulurps, merged)

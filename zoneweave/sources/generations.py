@@ -102,6 +102,12 @@ def last_commit(spark: SparkSession, path: str) -> Commit:
     return Commit(max(numbers), content["folder"], content["rank"], content["made_from"])
 
 
+def files_size(spark: SparkSession, path: str) -> int:
+    """The number of bytes of all files under ``path``."""
+    where, files = _hadoop(spark, path)
+    return files.getContentSummary(where).getLength()
+
+
 def files_state(spark: SparkSession, *paths: str) -> str:
     """A checksum of the names, sizes and times of all files under ``paths``, to tell whether they changed."""
     found = []
