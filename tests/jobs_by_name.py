@@ -57,5 +57,8 @@ JOBS = {
     "project_lot_drift": jobs.project_lot_drift,
     "milestone_durations": jobs.milestone_durations,
     "public_release_changes": jobs.public_release_changes,
+    "action_review_records": jobs.action_review_records,
+    "project_field_changes": jobs.project_field_changes,
+    "project_map_refresh": jobs.project_map_refresh,
     "release_archive_backfill": jobs.release_archive_backfill,
 }

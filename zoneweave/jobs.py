@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneweave.functions.text import parse_integer, strip_decimal_suffix
+from zoneweave.functions.text import integer_text, parse_integer, strip_decimal_suffix
 from zoneweave.operators.current_table import CurrentTable
 from zoneweave.operators.lot_drift import dated_changes, trace_lots
 from zoneweave.operators.milestones import current_milestones
@@ -25,7 +25,6 @@ from zoneweave.operators.milestones import milestone_durations as durations_by_m
 from zoneweave.operators.options import flatten_option_sets, option_coverage_gaps, recode_options
 from zoneweave.operators.parcels import (
     legacy_parcel_keys,
-    parcel_areas,
     union_keyed_releases,
     union_legacy_releases,
     unparsable_shapes,
@@ -33,6 +32,7 @@ from zoneweave.operators.parcels import (
     usable_releases,
 )
 from zoneweave.operators.quality import Check, check_unique_combination, run_checks
+from zoneweave.operators.record_history import field_changes
 from zoneweave.operators.records import current_records, number_rows, order_output, sample_rows
 from zoneweave.operators.references import (
     audit_references,
@@ -52,6 +52,8 @@ from zoneweave.operators.staging import (
     stage_projects,
 )
 from zoneweave.plans import map_reports
+from zoneweave.plans.action_reviews import action_review_records as reviews_by_action
+from zoneweave.plans.map_refresh import refresh_project_map
 from zoneweave.plans import project_map as pm
 from zoneweave.plans.open_data import (
     build_lot_export,
@@ -65,7 +67,7 @@ from zoneweave.sources.csv import export_csv, read_csv_strings, read_csv_typed
 from zoneweave.sources.generations import current_generation, files_size, files_state, make_current, new_generation
 from zoneweave.sources.generations import store_dir
 from zoneweave.sources.pages import audit_pages, entity_fields, entity_table
-from zoneweave.sources.pages import loaded_pages, newest_loads, page_record_maps
+from zoneweave.sources.pages import loaded_pages, newest_loads, page_record_maps, read_entity_pages, write_page_files
 from zoneweave.sources.parcel_shapes import stored_parcel_shapes
 from zoneweave.sources.snapshots import LATEST, default_version, publish_latest, read_snapshot, version_changes
 from zoneweave.sources.snapshots import write_snapshot
@@ -128,6 +130,12 @@ def duplicate_project_codes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def project_field_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each field that a later version of a project record changed, with the old and the new value."""
+    raw = _t(spark, root, "crm_projects").select(*RAW_PROJECT_COLUMNS)
+    return field_changes(raw, "dcp_projectid", "versionnumber", ["modifiedon"])
+
+
 def trial_project_sample(spark: SparkSession, root: str, n: int = 100, seed: int = 42) -> DataFrame:
     """A reproducible sample of ``n`` current records for trial runs.
 
@@ -552,6 +560,19 @@ def milestone_durations(spark: SparkSession, root: str) -> DataFrame:
     return durations_by_milestone(current_milestones(typed))
 
 
+def action_review_records(spark: SparkSession, root: str) -> DataFrame:
+    """One review record per project action, from the entities' page files."""
+    files = f"{run_dir(spark, 'page-files')}/pages"
+    write_page_files(_t(spark, root, "crm_pages"), files)
+    records = page_record_maps(loaded_pages(read_entity_pages(spark, files)), "landed_at")
+    lots = _t(spark, root, "crm_project_lots").where(F.col("dcp_name").isNotNull() & F.col("dcp_bblnumber").isNotNull())
+    return reviews_by_action(
+        records,
+        current_records(_t(spark, root, "crm_projects").select("dcp_projectid", "versionnumber", "dcp_name")),
+        lots.select(F.col("dcp_projectbblid").alias("lot_id"), integer_text("dcp_bblnumber").alias("project_bbl")),
+    )
+
+
 def streaming_page_landing(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Land the pages that arrived since the last run as a stream; returns every record field emitted so far."""
     out = f"{store or store_dir(spark, root)}/page-stream"
@@ -594,7 +615,8 @@ def unified_parcel_table(spark: SparkSession, root: str) -> DataFrame:
     return unified_parcels(_t(spark, root, "parcel_releases"), _seed(spark, root))
 
 
-def _parcel_shapes(spark, root):
+def stored_parcels(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of usable parcel releases with their outlines as shapes and areas, from the store."""
     files = [f"{root.rstrip('/')}/{name}.parquet" for name in ("parcel_releases", "release_years")]
     path = f"{store_dir(spark, root)}/parcel-shapes"
     return stored_parcel_shapes(spark, unified_parcel_table(spark, root), path, files_state(spark, *files), files_size(spark, files[0]))
@@ -605,7 +627,8 @@ def unparsable_parcel_shapes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parcel_area_table(spark: SparkSession, root: str) -> DataFrame:
-    return parcel_areas(unified_parcel_table(spark, root))
+    """Area in square metres of every readable parcel outline, repeats kept."""
+    return stored_parcels(spark, root).where(F.col("area").isNotNull()).select("pluto_version", "bbl", "area")
 
 
 def release_lot_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -642,13 +665,18 @@ def duplicate_parcel_keys(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- project map
 
 
-def _map_projects(spark, root):
+def _map_projects(spark, root, before: str | None = None):
     # Only the columns the map reads enter the newest-row aggregate (pruning cannot
     # reach through it), which keeps the long free-text columns out of its shuffle.
-    raw = _t(spark, root, "crm_projects").select(*MAP_RAW_COLUMNS)
+    raw = _modified(_t(spark, root, "crm_projects"), before).select(*MAP_RAW_COLUMNS)
     return pm.map_projects(recoded_projects(current_records(raw), _labels(spark, root)))
 
 
+def _modified(records: DataFrame, before: str | None) -> DataFrame:
+    """The records last modified before a date; all without one."""
+    return records if before is None else records.where(F.col("modifiedon") < before)
+
+
 def map_project_table(spark: SparkSession, root: str) -> DataFrame:
     """Every current project, public or not, staged for the map."""
     return _map_projects(spark, root)
@@ -682,7 +710,7 @@ def project_lot_release_table(spark: SparkSession, root: str) -> DataFrame:
 def _lot_geometries(spark, root):
     links = project_lot_link_table(spark, root)
     releases = pm.attach_release(links, _seed(spark, root))
-    return pm.attach_lot_geometry(releases, _parcel_shapes(spark, root))
+    return pm.attach_lot_geometry(releases, stored_parcels(spark, root))
 
 
 def project_lot_geometry_table(spark: SparkSession, root: str) -> DataFrame:
@@ -736,7 +764,7 @@ def _stored_map(spark, root, out) -> tuple[pm.ProjectMap, DataFrame]:
         ),
         lambda: materialize(pm.merge_amendments(_t(spark, root, "zoning_amendments")), f"{out}/merged_amendments"),
     )
-    built = pm.assemble_project_map(projects, lots, merged, _parcel_shapes(spark, root), _seed(spark, root))
+    built = pm.assemble_project_map(projects, lots, merged, stored_parcels(spark, root), _seed(spark, root))
     mart = materialize(built.mart, f"{out}/mart")
     return built, mart
 
@@ -753,13 +781,29 @@ def project_map_build(spark: SparkSession, root: str) -> DataFrame:
     return mart
 
 
+def project_map_refresh(spark: SparkSession, root: str, cutoff: str = "2020-01-01") -> DataFrame:
+    """Store the map as of ``cutoff``, then bring it up to date; tells what happened to each project."""
+    path = f"{run_dir(spark, 'map-refresh')}/map"
+    shared = ("zoning_amendments", "parcel_releases", "release_years")
+    state = files_state(spark, *(f"{root.rstrip('/')}/{name}.parquet" for name in shared))
+    merged = materialize(pm.merge_amendments(_t(spark, root, "zoning_amendments")), f"{path}-amendments")
+    for before in (cutoff, None):
+        outcomes = refresh_project_map(
+            spark, path,
+            materialize(_map_projects(spark, root, before), f"{path}-projects-{before}"),
+            materialize(pm.distinct_project_lots(_modified(_t(spark, root, "crm_project_lots"), before)), f"{path}-lots-{before}"),
+            merged, stored_parcels(spark, root), _seed(spark, root), state,
+        )
+    return outcomes
+
+
 def _map_outline(spark, root) -> DataFrame:
     """The mart's rows as far as the reports below count them, without dissolving any shape."""
     return map_reports.mart_outline(
         _map_projects(spark, root),
         distinct_project_lot_pairs(spark, root),
         _t(spark, root, "zoning_amendments"),
-        _parcel_shapes(spark, root),
+        stored_parcels(spark, root),
         _seed(spark, root),
     )
 
