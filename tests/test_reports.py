@@ -6,7 +6,7 @@ from glob import glob
 
 from tests.compare import rows_of_spark
 from zoneweave import jobs
-from zoneweave.operators.lot_drift import dated_changes, trace_lots
+from zoneweave.operators.lot_drift import dated_changes, lot_applications, trace_lots
 from zoneweave.operators.records import number_rows, order_output
 from zoneweave.plans.map_reports import environmental_review_lots, reviewed_projects
 from zoneweave.plans.project_map import map_projects
@@ -35,6 +35,25 @@ def test_lot_is_followed_through_splits_returns_and_its_end(spark, tmp_path):
     assert moves.count() == 3
 
 
+def test_projects_are_listed_under_the_present_keys_of_their_lots(spark, tmp_path):
+    seed = spark.createDataFrame([(2005, "05"), (2006, "06"), (2007, "07")], "year int, primary_pluto_version string")
+    changes = spark.createDataFrame(
+        [("06", "A", "A"), ("06", "A", "B"),  # split
+         ("07", "B", "C"), ("07", "D", "C"),  # merged into one
+         ("07", "E", None), ("05", "F", "G"), ("06", "G", "F")],
+        "pluto_version string, old_bbl string, new_bbl string")
+    lots = spark.createDataFrame(
+        [("p", "A", "05", 2005), ("p", "D", "05", 2005), ("q", "E", "06", 2006), ("q", "N", "06", 2006),
+         ("r", "A", None, 2030), ("r", "B", None, None), ("s", "F", "05", 2005), ("s", "G", "05", 2005)],
+        "project_id string, project_bbl string, pluto_version string, year int")
+    found = lot_applications(lots, dated_changes(changes, seed), str(tmp_path / "history")).collect()
+    assert {tuple(r) for r in found} == {
+        ("A", "p", "A"), ("C", "p", "A|D"), (None, "q", "E"), ("N", "q", "N"),
+        ("A", "r", "A"), ("B", "r", "B"), ("F", "s", "F|G"),
+    }
+    assert len(found) == 7
+
+
 def test_rows_are_numbered_in_order_over_many_partitions(spark, tmp_path):
     rows = spark.range(1000).selectExpr("if(id % 50 = 0, null, (id * 7919) % 1000) AS v").repartition(7)
     numbered = number_rows(order_output(rows, [("v", False)]), str(tmp_path / "rows")).orderBy("position").collect()

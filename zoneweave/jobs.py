@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from zoneweave.functions.text import integer_text, parse_integer, strip_decimal_suffix
 from zoneweave.operators.current_table import CurrentTable
-from zoneweave.operators.lot_drift import dated_changes, trace_lots
+from zoneweave.operators.lot_drift import dated_changes, lot_applications, trace_lots
 from zoneweave.operators.milestones import current_milestones
 from zoneweave.operators.milestones import milestone_durations as durations_by_milestone
 from zoneweave.operators.options import flatten_option_sets, option_coverage_gaps, recode_options
@@ -846,6 +846,24 @@ def project_lot_drift(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def lot_application_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every project that ever concerned a tax lot, under the lot's present key."""
+    out = run_dir(spark, "lot-applications")
+    described = ["dcp_name", "project_name", "project_certified_referred_date"]
+    projects = materialize(
+        _map_projects(spark, root).select("project_id", *described, "project_certified_referred_year"), f"{out}/projects"
+    )
+    lots = pm.attach_release(pm.project_lot_links(projects, distinct_project_lot_pairs(spark, root)), _seed(spark, root))
+    history = lot_applications(
+        lots.where(F.col("project_bbl").isNotNull()).select(
+            "project_id", "project_bbl", "pluto_version", F.col("project_certified_referred_year").alias("year")
+        ),
+        dated_changes(_t(spark, root, "lot_key_changes"), _seed(spark, root)),
+        out,
+    )
+    return history.join(projects, on="project_id").select("bbl", "project_id", *described, "original_bbls")
+
+
 def ordered_map_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the mart and its four review tables as CSV, the review tables in order.
 
