@@ -55,6 +55,7 @@ JOBS = {
     "entity_field_profile": jobs.entity_field_profile,
     "release_lot_coverage": jobs.release_lot_coverage,
     "project_lot_drift": jobs.project_lot_drift,
+    "entity_schema_history": jobs.entity_schema_history,
     "lot_application_history": jobs.lot_application_history,
     "milestone_durations": jobs.milestone_durations,
     "public_release_changes": jobs.public_release_changes,

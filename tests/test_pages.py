@@ -149,6 +149,19 @@ def test_entity_tables_get_their_declared_types(spark, tmp_path):
     assert {(r.dcp_name, r.statuscode) for r in table.collect()} == {("12", 717170001), ("x", None)}
 
 
+def test_keys_in_other_case_and_half_surrogates_land(spark, tmp_path):
+    # Deliberately odd JSON, made up for the test.
+    records = [{"Name": "a", "name": "b", "name_2": "c", "half": "x\ud800y", "pair": "\U0001f600"}]
+    spark.createDataFrame([page("r", "e", 0, records, nxt=False)], PAGE_SCHEMA).write.parquet(
+        str(tmp_path / "crm_pages.parquet"))
+    store = str(tmp_path / "store")
+    landed = {r.field: r.value for r in jobs.crm_extract_landing(spark, str(tmp_path), store).collect()}
+    assert landed == {"Name": "a", "name": "b", "name_2": "c", "half": "x\ufffdy", "pair": "\U0001f600"}
+    table = spark.read.parquet(current_generation(spark, f"{store}/landing") + "/e").first().asDict()
+    assert table == {"Name": "a", "name_3": "b", "name_2": "c", "half": "x\ufffdy", "pair": "\U0001f600"}
+    assert jobs.typed_entity_tables(spark, str(tmp_path), store).count() == 5
+
+
 def test_entity_tables_round_trip_through_csv(spark, tmp_path):
     from zoneweave.plans.open_data import export_tiers
     from zoneweave.sources.csv import read_csv_typed

@@ -66,7 +66,8 @@ from zoneweave.session import configure, materialize, run_dir
 from zoneweave.sources.csv import export_csv, read_csv_strings, read_csv_typed
 from zoneweave.sources.generations import current_generation, files_size, files_state, make_current, new_generation
 from zoneweave.sources.generations import store_dir
-from zoneweave.sources.pages import audit_pages, entity_fields, entity_table
+from zoneweave.sources.entity_archive import EntityArchive, schema_history
+from zoneweave.sources.pages import audit_pages, column_names, entity_fields, entity_table
 from zoneweave.sources.pages import loaded_pages, newest_loads, page_record_maps, read_entity_pages, write_page_files
 from zoneweave.sources.parcel_shapes import stored_parcel_shapes
 from zoneweave.sources.snapshots import LATEST, default_version, publish_latest, read_snapshot, version_changes
@@ -536,13 +537,15 @@ def typed_entity_tables(spark: SparkSession, root: str, store: str | None = None
 
     rows = []
     for entity, fields in sorted(entity_fields(maps).items()):
-        texts = entity_table(maps, entity, fields)
-        declared = [(name, kind) for name, kind in ENTITY_FIELD_TYPES.get(entity, []) if name in fields]
+        texts, names = entity_table(maps, entity, fields), column_names(fields)
+        declared = [(names[name], kind) for name, kind in ENTITY_FIELD_TYPES.get(entity, []) if name in fields]
         typed = materialize(apply_declared_schema(texts, declared, keep_undeclared=True), f"{out}/{entity}")
-        given, converted = (df.agg(*[F.count(f"`{name}`").alias(name) for name in fields]).first() for df in (texts, typed))
+        given, converted = (
+            df.agg(*[F.count(f"`{name}`").alias(name) for name in names.values()]).first() for df in (texts, typed)
+        )
         rows += [
-            (entity, name, typed.schema[name].dataType.simpleString(), given[name], given[name] - converted[name])
-            for name in fields
+            (entity, field, typed.schema[name].dataType.simpleString(), given[name], given[name] - converted[name])
+            for field, name in names.items()
         ]
     make_current(spark, path, out)
     return spark.createDataFrame(
@@ -550,6 +553,13 @@ def typed_entity_tables(spark: SparkSession, root: str, store: str | None = None
     )
 
 
+def entity_schema_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Add newly landed pages to the archive of all records; one row per new column or wider type."""
+    archive = EntityArchive(spark, f"{store or store_dir(spark, root)}/entity-archive")
+    archive.add(page_record_maps(archive.missing(loaded_pages(_t(spark, root, "crm_pages"))), "landed_at"))
+    return schema_history(archive.facts())
+
+
 def milestone_durations(spark: SparkSession, root: str) -> DataFrame:
     """Per kind of review milestone: how many finished, in how many days, and how many too late."""
     pages = _t(spark, root, "crm_pages").where(F.col("entity") == "dcp_projectmilestones")

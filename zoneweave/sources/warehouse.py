@@ -19,8 +19,8 @@ FORMS = {
 }
 
 
-def _fitting(column: Column) -> Column:
-    """The types that a value fits, as one bit each; NULL for no value."""
+def fitting_types(column: Column) -> Column:
+    """The types of ``FORMS`` that a value fits, as one bit each in their order; NULL for no value."""
     bits = [
         F.when(column.rlike(rf"\A(?:{form})\z") & column.try_cast(kind).isNotNull(), 1 << bit).otherwise(0)
         for bit, (kind, form) in enumerate(FORMS.items())
@@ -35,7 +35,7 @@ def detect_types(texts: DataFrame) -> list[tuple[str, str, int]]:
     without values is string.
     """
     measured = [
-        F.struct(F.bit_and(_fitting(F.col(f"`{name}`"))).alias("fits"), F.count(f"`{name}`").alias("values"))
+        F.struct(F.bit_and(fitting_types(F.col(f"`{name}`"))).alias("fits"), F.count(f"`{name}`").alias("values"))
         for name in texts.columns
     ]
     found = texts.agg(F.array(*measured).alias("columns")).first()["columns"]
