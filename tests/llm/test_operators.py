@@ -68,8 +68,9 @@ def test_near_duplicates_share_a_class(docs):
 
 
 def test_links_do_not_depend_on_the_centres_drawn(spark, monkeypatch):
-    """Without any round of centres, copies that resemble only their original still join it."""
-    monkeypatch.setattr(near_duplicates, "CENTRE_ROUNDS", 0)
+    """Without the first round of centres, copies that resemble only their original still join it."""
+    first_round = near_duplicates._smallest_pairs
+    monkeypatch.setattr(near_duplicates, "_smallest_pairs", lambda members: first_round(members).limit(0))
     draw = random.Random(9)
     original = made_up_text(7, 200).split(" ")
     texts = []

@@ -21,6 +21,7 @@ sets of word runs, and classes are the connected components of the confirmed lin
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,9 +38,6 @@ ship_with_udfs(__name__, arrays.__name__)
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
-#: How many centres per bucket are tried before the most typical member and the join on the rarest runs.
-CENTRE_ROUNDS = 1
-
 #: Each range of document sizes is this much wider than the one before.
 SIZE_STEP = 1.02
 
@@ -158,20 +156,18 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         texts.mapInArrow(_sign, f"id {id_type}, text_key long, n_words long, bands array<long>"), f"{folder}/signatures"
     )
     usable = signed.where(F.col("id").isNotNull() & (F.col("n_words") > 0))
-    copies = materialize(usable.groupBy("text_key", "n_words").agg(F.min("id").alias("node")), f"{folder}/copies")
-
-    nodes = usable.select("id", "n_words", "bands").join(copies.select(F.col("node").alias("id")), "id", "left_semi")
-    members = nodes.select(F.explode("bands").alias("band"), F.col("id").alias("node"))
-    shared = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    members = materialize(
-        members.join(shared.where(F.col("low") < F.col("high")).select("band"), "band", "left_semi"), f"{folder}/members"
-    )
-    candidates = members.select(F.col("node").alias("id")).distinct()
-    runs = materialize(
-        texts.mapInArrow(_runs, f"id {id_type}, runs array<long>").join(candidates, "id", "left_semi"), f"{folder}/runs"
-    )
+    # Copies have equal bands, so those of any one will do.
+    copies = usable.groupBy("text_key", "n_words").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
+    copies = materialize(copies, f"{folder}/copies")
+
+    members = copies.select(F.explode("bands").alias("band"), "node")
+    shared = members.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("high")).where("centre < high")
+    members = materialize(members.join(shared.drop("high"), "band"), f"{folder}/members")
+    classes = members.select("node", F.col("node").alias("class")).distinct()
+    classes = materialize(classes, f"{folder}/classes")
+    runs = texts.mapInArrow(_runs, f"id {id_type}, runs array<long>")
+    runs = materialize(runs.join(classes.select(F.col("node").alias("id")), "id", "left_semi"), f"{folder}/runs")
 
-    classes = materialize(candidates.select(F.col("id").alias("node"), F.col("id").alias("class")), f"{folder}/classes-0")
     tested = None
 
     def link(pairs: DataFrame, name: str) -> None:
@@ -183,18 +179,19 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         links = materialize(_confirmed(pairs, runs), f"{folder}/links-{name}")
         tested = pairs if tested is None else tested.union(pairs)
         if not links.isEmpty():
-            classes = _merge(classes, links, f"{folder}/classes-{name}")
+            roots = connected_components(links, f"{folder}/roots-{name}")
+            merged = classes.join(roots.select(F.col("node").alias("class"), "root"), "class", "left")
+            classes = materialize(merged.select("node", F.coalesce("root", "class").alias("class")), f"{folder}/classes-{name}")
 
-    for turn in range(CENTRE_ROUNDS):
-        link(_pairs(members, classes, F.xxhash64("node", F.lit(turn), "band") if turn else F.col("node")), f"centre-{turn}")
+    link(_smallest_pairs(members), "smallest")
 
-    rarest = materialize(_rarest_runs(members, classes, runs), f"{folder}/rarest")
+    members = materialize(_mixed(members.select("band", "node").join(classes, "node")), f"{folder}/mixed")
+    rarest = materialize(_rarest_runs(members, runs), f"{folder}/rarest")
     # An original has fewer runs of its own than its edited copies: as a centre it joins them before all are paired.
-    typical = members.join(rarest.select("node", (F.col("own") / F.col("size")).alias("own")), "node")
-    link(_pairs(typical, classes, F.struct("own", "node")), "typical")
+    link(_typical_pairs(members, rarest), "typical")
     link(_sharing_pairs(rarest, classes), "rarest")
 
-    owners = usable.select("id", "text_key", "n_words").join(copies, ["text_key", "n_words"])
+    owners = usable.select("id", "text_key", "n_words").join(copies.drop("bands"), ["text_key", "n_words"])
     owners = owners.join(classes, "node", "left").groupBy("id").agg(F.min(F.coalesce("class", "node")).alias("class_id"))
     return (
         signed.select("id")
@@ -203,38 +200,39 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
 
 
-def _pairs(members: DataFrame, classes: DataFrame, order: Column) -> DataFrame:
-    """Members of several-class buckets, each with its bucket's centre, the first in ``order``, if that is of another class."""
-    placed = members.join(classes, "node")
-    centres = (
-        placed.groupBy("band")
-        .agg(
-            F.min(F.struct(order.alias("order"), F.col("node").alias("centre"), F.col("class").alias("centre_class"))).alias("c"),
-            F.min("class").alias("low"),
-            F.max("class").alias("high"),
-        )
-        .where(F.col("low") < F.col("high"))
-        .select("band", "c.centre", "c.centre_class")
-    )
-    return placed.join(centres, "band").where(F.col("class") != F.col("centre_class")).select("node", "centre").distinct()
+def _smallest_pairs(members: DataFrame) -> DataFrame:
+    """Members of buckets, each with the one of the smallest id, while every document is a class of its own."""
+    pairs = members.where("node != centre").select("node", "centre").distinct()
+    return pairs.select("*", F.col("node").alias("a"), F.col("centre").alias("b"))
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes."""
+    mixed = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return members.join(mixed.select("band"), "band", "left_semi")
+
+
+def _typical_pairs(members: DataFrame, rarest: DataFrame) -> DataFrame:
+    """Members of buckets, each with the one that has the smallest share of runs of its own, if that is of another class."""
+    centre = F.struct(F.col("own") / F.col("size"), F.col("node").alias("centre"), F.col("class").alias("b"))
+    centres = members.join(rarest.select("node", "own", "size"), "node").groupBy("band").agg(F.min(centre).alias("c"))
+    pairs = members.join(centres.select("band", "c.centre", "c.b"), "band").where("class != b")
+    return pairs.select("node", "centre", F.col("class").alias("a"), "b").distinct()
 
 
 def _size_range(size: Column) -> Column:
     return F.floor(F.log(size) / F.log(F.lit(SIZE_STEP)) + 1e-9).cast("int")
 
 
-def _rarest_runs(members: DataFrame, classes: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each member of a several-class bucket: ``size``, the share ``own`` of its word runs that
+def _rarest_runs(members: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each member of a bucket: ``size``, the share ``own`` of its word runs that
     no other class holds, and ``shared``, the rarest of the others that it may share with a similar text.
 
     Similar documents lack at most a fifth of each other's runs. So if all sort their runs
     alike, two similar ones have a run in common among the first fifth and one more. Runs
     that one class holds alone sort first: most documents then have none left to compare.
     """
-    placed = members.join(classes, "node")
-    mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    open_nodes = placed.join(mixed.select("band"), "band", "left_semi").select("node", "class").distinct()
-    held = open_nodes.join(runs.select(F.col("id").alias("node"), F.size("runs").alias("size"), "runs"), "node")
+    held = members.select("node", "class").distinct().join(runs.select(F.col("id").alias("node"), F.size("runs").alias("size"), "runs"), "node")
     held = held.select("node", "class", "size", F.explode("runs").alias("run"))
     crossing = held.groupBy("run").agg(F.count("*").alias("holders"), F.min("class").alias("low"), F.max("class").alias("high"))
     shared = held.join(crossing.where("low < high").select("run", "holders"), "run")
@@ -269,48 +267,37 @@ def _sharing_pairs(rarest: DataFrame, classes: DataFrame) -> DataFrame:
         "run", "main", F.col("partner").alias("range"), F.col("range").alias("partner"), F.col("node").alias("centre"), F.col("class").alias("b")
     )
     apart = (F.col("b") == F.col("main")) | (F.col("a") < F.col("b"))
-    return others.join(every, ["run", "range", "partner"]).where(apart).select("node", "centre").distinct()
+    return others.join(every, ["run", "range", "partner"]).where(apart).select("node", "centre", "a", "b").distinct()
 
 
 def _confirmed(pairs: DataFrame, runs: DataFrame) -> DataFrame:
-    """The pairs whose sets of word runs are similar enough."""
-    sized = pairs.join(runs.select(F.col("id").alias("node"), F.col("runs").alias("a")), "node")
-    sized = sized.join(runs.select(F.col("id").alias("centre"), F.col("runs").alias("b")), "centre")
-    common = F.size(F.array_intersect("a", "b"))
-    return sized.where(common >= SIMILARITY * (F.size("a") + F.size("b") - common)).select("node", "centre").distinct()
-
-
-def _merge(classes: DataFrame, links: DataFrame, path: str) -> DataFrame:
-    """Classes after joining those that a link connects."""
-    ends = links.join(classes.select("node", F.col("class").alias("a")), "node")
-    ends = ends.join(classes.select(F.col("node").alias("centre"), F.col("class").alias("b")), "centre")
-    roots = connected_components(ends.select("a", "b"), f"{path}-steps")
-    merged = classes.join(roots.select(F.col("node").alias("class"), "root"), "class", "left")
-    return materialize(merged.select("node", F.coalesce("root", "class").alias("class")), path)
+    """The classes ``a`` and ``b`` of the pairs whose sets of word runs are similar enough."""
+    sized = pairs.join(runs.select(F.col("id").alias("node"), F.col("runs").alias("left")), "node")
+    sized = sized.join(runs.select(F.col("id").alias("centre"), F.col("runs").alias("right")), "centre")
+    common = F.size(F.array_intersect("left", "right"))
+    return sized.where(common >= SIMILARITY * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
 def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected with, for each end of an edge.
 
     Alternates two steps that hang every neighbour of a node on the smallest one, first
-    its larger neighbours, then the others, until nothing moves. Both are an aggregate and
-    a join on narrow rows, so a node with a third of all edges stays divisible.
+    its larger neighbours, then the others, until every node hangs on a root only. Both are
+    an aggregate and a join on narrow rows, so a node with a third of all edges stays divisible.
     """
-    edges = edges.toDF("a", "b").where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    step, before = 0, None
-    while True:
+    edges = edges.toDF("a", "b").where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    for step in itertools.count():
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        hung = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        hung = hung.union(lowest.where("a > low")).distinct()
+        hung = both.join(lowest, "a").select(F.greatest("a", "b").alias("a"), F.col("low").alias("b"))
         lowest = hung.groupBy("a").agg(F.min("b").alias("low"))
         moved = F.when(F.col("b") > F.col("low"), F.col("b")).otherwise(F.col("a"))
         edges = hung.join(lowest, "a").select(moved.alias("a"), F.col("low").alias("b")).distinct()
         edges = materialize(edges, f"{folder}/{step}")
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("above")).union(edges.select("b", F.lit(0)))
+        ends = ends.groupBy("node").agg(F.sum("above").alias("above"), F.min("above").alias("root"))
+        if not ends.where("above > 1 or (above = 1 and root = 0)").agg(F.count("*")).first()[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        step, before = step + 1, state
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
