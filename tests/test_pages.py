@@ -96,7 +96,7 @@ def test_stream_equals_batch_and_survives_restart(spark):
     assert sorted(final.collect()) == batch
 
 
-def test_stream_reads_only_pages_of_open_runs_again(spark, tmp_path):
+def test_stream_reads_no_page_twice(spark, tmp_path):
     source, out = tmp_path / "source", tmp_path / "out"
     source.mkdir()
 
@@ -108,9 +108,8 @@ def test_stream_reads_only_pages_of_open_runs_again(spark, tmp_path):
 
     arrive(page("a", "e", 0, [{"id": "1"}], nxt=False))
     arrive(page("b", "e", 0, [{"id": "2"}]))
-    # Not a Parquet file: the test would fail if the pages of the finished run were read again.
-    for file in (out / "pages" / "batch_id=0").glob("*.parquet"):
-        (file.parent / f".{file.name}.crc").unlink(missing_ok=True)
+    # No Parquet files any more: the test would fail if pages were read again, be their run finished or open.
+    for file in source.iterdir():
         file.write_text("made up for the test")
     arrive(page("b", "e", 1, [{"id": "3"}], nxt=False), page("a", "e", 0, [{"id": "1"}], nxt=False))
     records = spark.read.parquet(str(out / "records")).collect()

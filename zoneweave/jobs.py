@@ -74,7 +74,7 @@ from zoneweave.sources.snapshots import LATEST, default_version, publish_latest,
 from zoneweave.sources.snapshots import write_snapshot
 from zoneweave.sources.tables import read_table
 from zoneweave.sources.warehouse import detect_types, with_types
-from zoneweave.streaming.page_landing import land_page_stream
+from zoneweave.streaming.page_landing import land_page_stream, landed_fields
 from zoneweave.specs import (
     ENTITY_FIELD_TYPES,
     LOT_OPTION_COLUMNS,
@@ -585,14 +585,12 @@ def action_review_records(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_page_landing(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Land the pages that arrived since the last run as a stream; returns every record field emitted so far."""
-    out = f"{store or store_dir(spark, root)}/page-stream"
+    out = f"{store or store_dir(spark, root)}/landed-pages"
     _t(spark, root, "crm_pages")
     # The pattern matches this name only, be it one file or a folder of them.
     query = land_page_stream(spark, f"{root.rstrip('/')}/crm_pages.parque[t]", out)
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/records").select(
-        "entity", "extract_id", "page_no", "position", "field", "value"
-    )
+    return landed_fields(spark, out)
 
 
 # ---------------------------------------------------------------- parcels
