@@ -30,6 +30,9 @@ def test_merge_amendments_groups_sorts_and_dissolves(spark):
     ulurps = spark.createDataFrame([("p1", "C100ZMK"), ("p1", "C100ZMK"), ("p2", "C200ZMK"), ("p3", "")],
                                    "project_id string, ulurp_number string")
     matches = pm.project_amendments(ulurps, pm.merge_amendments(raw)).collect()
+    listed = pm.listed_amendments(raw, ulurps)
+    assert {r.ulurpno.upper() for r in listed.collect()} == {r.ulurp_number for r in matches}
+    assert pm.project_amendments(ulurps, pm.merge_amendments(listed)).collect() == matches
     assert sorted(r.project_id for r in matches) == ["p1", "p1"]
 
 

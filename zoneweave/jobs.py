@@ -752,7 +752,8 @@ def repaired_amendment_table(spark: SparkSession, root: str) -> DataFrame:
 
 def project_amendment_match_table(spark: SparkSession, root: str) -> DataFrame:
     ulurps = pm.explode_ulurp_numbers(_map_projects(spark, root))
-    merged = pm.merge_amendments(_t(spark, root, "zoning_amendments"))
+    ulurps = materialize(ulurps, f"{run_dir(spark, 'amendment-matches')}/numbers")
+    merged = pm.merge_amendments(pm.listed_amendments(_t(spark, root, "zoning_amendments"), ulurps))
     return pm.project_amendments(ulurps, merged).drop("shape")
 
 
@@ -835,10 +836,10 @@ def repeated_mart_projects(spark: SparkSession, root: str) -> DataFrame:
 def environmental_review_lots(spark: SparkSession, root: str) -> DataFrame:
     """Lots of completed projects under environmental review, with block count and rezoned area."""
     reviewed = map_reports.reviewed_projects(_map_projects(spark, root))
+    reviewed = materialize(reviewed, f"{run_dir(spark, 'environmental-review')}/projects")
+    amendments = pm.listed_amendments(_t(spark, root, "zoning_amendments"), pm.explode_ulurp_numbers(reviewed))
     return map_reports.environmental_review_lots(
-        materialize(reviewed, f"{run_dir(spark, 'environmental-review')}/projects"),
-        distinct_project_lot_pairs(spark, root),
-        pm.merge_amendments(_t(spark, root, "zoning_amendments")),
+        reviewed, distinct_project_lot_pairs(spark, root), pm.merge_amendments(amendments)
     )
 
 

@@ -137,6 +137,12 @@ def _joined_sorted_list(c: str):
     return F.when(F.size(c) > 0, F.array_join(F.array_sort(F.col(c)), "|"))
 
 
+def listed_amendments(raw: DataFrame, ulurps: DataFrame) -> DataFrame:
+    """The amendments whose review number is in ``ulurps``: the only ones whose shapes a match needs."""
+    listed = ulurps.select("ulurp_number")
+    return raw.join(listed, F.upper(raw["ulurpno"]) == listed["ulurp_number"], "left_semi")
+
+
 def merge_amendments(raw: DataFrame) -> DataFrame:
     """One row per upper-cased (untrimmed) review number, NULL numbers forming one group.
 
