@@ -158,6 +158,16 @@ def test_quality_rules_keep_good_documents(docs):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 2, 3, 4, 4, 9]
 
 
+def test_overlaps_match_brute_force():
+    draw = random.Random(6)
+    for _ in range(300):
+        spans = [(a, a + draw.randint(1, 9)) for a in draw.choices(range(60), k=draw.randint(0, 8))]
+        apart = personal_data.apart_from(spans)
+        for start in range(60):
+            end = start + draw.randint(1, 12)
+            assert apart(start, end) == (not any(a < end and start < b for a, b in spans))
+
+
 def test_personal_data_spans(spark):
     # Made-up addresses and numbers.
     text = "é mail a.b@mail.example.com or +1 (555) 010-9999, card 4111 1111 1111 1111, host 10.0.0.1 and 1.2.3.999"

@@ -14,7 +14,9 @@ patterns, a few thousand at any size of the corpus, reach Spark's driver.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -136,6 +138,18 @@ def pattern(text: str, kind: int, start: int, end: int, strict: bool) -> int:
     return 8 * code + 4 * edges[0] + 2 * edges[1] + (end - start > 16)
 
 
+def apart_from(spans: Iterable[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A test of whether a span overlaps none of ``spans``, in logarithmic time."""
+    ordered = sorted(spans)
+    starts, reach = [start for start, _ in ordered], list(accumulate((end for _, end in ordered), max))
+
+    def apart(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or reach[before - 1] <= start
+
+    return apart
+
+
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct({"kind": pa.int32(), "start": pa.int32(), "end": pa.int32(), "pattern": pa.int32(), "base": pa.bool_()})
     for batch in batches:
@@ -144,9 +158,9 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text or ""
             base = list(base_spans(text))
             found = [(*x, pattern(text, *x, True), True) for x in base]
-            taken = sorted(x[1:] for x in base)
+            apart = apart_from(x[1:] for x in base)
             for kind, start, end in sorted(loose_spans(text), key=lambda x: x[1:]):
-                if not any(a < end and start < b for a, b in taken):
+                if apart(start, end):
                     found.append((kind, start, end, pattern(text, kind, start, end, False), False))
             rows.append([dict(zip(("kind", "start", "end", "pattern", "base"), x, strict=True)) for x in found])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(span))], ["id", "spans"])
