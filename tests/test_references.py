@@ -119,3 +119,13 @@ def test_id_dictionary_replaces_known_ids_per_field(spark):
     got = sorted(apply_id_dictionary(df, dictionary, {"primary_applicant": "primary_applicant",
                                                       "ceqr_leadagency": "ceqr_leadagency"}).collect())
     assert [tuple(r) for r in got] == [("Ada", "Agency"), ("c-9", None)]
+
+
+def test_resolution_sends_no_rows_through_the_driver(spark):
+    projects, expansions = setup(spark)
+    refs = flatten_expansions(expansions)
+    values = reference_values(projects)
+    out = resolve_references(stage_projects(projects), resolve_long(values, refs, build_id_dictionary(values, refs)))
+    out.collect()
+    text = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in text and "Broadcast" not in text

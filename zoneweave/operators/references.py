@@ -5,6 +5,10 @@ to. A value is resolved from the project's own document first, then from a
 dictionary learned from every other project, else left as the raw id. All of it is
 joins and aggregates over a narrow long table ``(crm_project_id, field, value)``;
 the wide project table is joined once at the end.
+
+Both sides of these joins grow with the projects, and an archive of many versions makes
+the joins once per version. So they are merge joins: a broadcast would take the rows
+through the driver each time.
 """
 
 from __future__ import annotations
@@ -92,7 +96,7 @@ def build_id_dictionary(values: DataFrame, refs: DataFrame) -> DataFrame:
     a large share of projects does not funnel into one task.
     """
     named = values.where(F.col("value").isNotNull()).join(
-        refs.where(F.col("ref_name").isNotNull()), on=["crm_project_id", "field"], how="inner"
+        refs.where(F.col("ref_name").isNotNull()).hint("merge"), on=["crm_project_id", "field"], how="inner"
     )
     return named.groupBy("field", F.col("value").alias("id")).agg(
         F.max_by("ref_name", "crm_project_id").alias("name")
@@ -131,8 +135,8 @@ def resolve_long(values: DataFrame, refs: DataFrame, dictionary: DataFrame) -> D
     dic = dictionary.select("field", F.col("id").alias("value"), F.col("name").alias("dict_name"))
     v = F.col("value")
     return (
-        values.join(own, on=["crm_project_id", "field"], how="left")
-        .join(dic, on=["field", "value"], how="left")
+        values.join(own.hint("merge"), on=["crm_project_id", "field"], how="left")
+        .join(dic.hint("merge"), on=["field", "value"], how="left")
         .select(
             "crm_project_id",
             "field",
@@ -157,7 +161,7 @@ def resolve_references(staged: DataFrame, resolved_long: DataFrame) -> DataFrame
             for field in REFERENCE_FIELDS
         ]
     )
-    out = staged.join(wide, on="crm_project_id", how="left")
+    out = staged.join(wide.hint("merge"), on="crm_project_id", how="left")
     for field in REFERENCE_FIELDS:
         out = out.withColumn(field, F.col(f"_r_{field}"))
     return out.select(*staged.columns)
