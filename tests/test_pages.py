@@ -4,6 +4,8 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 ARROW_PAGES = pa.schema([
     ("extract_id", pa.string()), ("entity", pa.string()), ("page_no", pa.int64()),
@@ -11,6 +13,7 @@ ARROW_PAGES = pa.schema([
 ])
 
 from zoneweave import jobs
+from zoneweave.session import configure
 from zoneweave.sources.generations import current_generation
 from zoneweave.sources.pages import audit_pages, land_records
 from zoneweave.streaming.page_landing import PAGE_SCHEMA, land_page_stream
@@ -177,3 +180,12 @@ def test_entity_tables_round_trip_through_csv(spark, tmp_path):
         assert sorted(back.collect(), key=repr) == sorted(table.collect(), key=repr)
     rows = {r["id"]: r for r in table.collect()}
     assert rows["a"]["n"] == "717170000.0" and rows["a"]["flag"] is None and rows["b"]["gone"] is None
+
+
+def test_python_gets_few_long_pages_at_a_time(spark):
+    @arrow_udf("int")
+    def together(bodies: pa.Array) -> pa.Array:
+        return pa.array([len(bodies)] * len(bodies), type=pa.int32())
+
+    pages = configure(spark).range(0, 40, 1, 1).select(F.repeat(F.col("id").cast("string"), F.lit(1 << 19)).alias("body"))
+    assert pages.select(together("body").alias("n")).agg(F.max("n")).first()[0] <= 10

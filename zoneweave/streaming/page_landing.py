@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
-from zoneweave.session import ship_with_udfs
+from zoneweave.session import configure, ship_with_udfs
 from zoneweave.sources.pages import page_facts, page_fields
 
 ship_with_udfs(__name__)
@@ -97,7 +97,7 @@ def land_page_stream(spark: SparkSession, source: str, out: str, checkpoint: str
     in ``checkpoint`` (default ``out/_checkpoint``).
     """
     # A session of its own: keyed state needs this store, other streams may use another.
-    session = spark.newSession()
+    session = configure(spark.newSession())
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass",
                      "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
