@@ -1,4 +1,5 @@
 import math
+import time
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from zoneweave.functions.geometry import parse_wkt, shape_area, shape_to_wkt
+from zoneweave.functions.geometry import parse_wkt, shape_area, shape_to_wkt, with_shape
 from zoneweave.functions.overlay import union_parts
 from zoneweave.operators.dissolve import dissolve, repair_shape
 from zoneweave.specs import EARTH_RADIUS_M
@@ -238,3 +239,13 @@ def test_separate_lots_are_merged_without_an_overlay():
     assert time.perf_counter() - began < 10
     touching = [[square], [square + np.array([1e-4, 0])], [square + np.array([1, 0])]]
     assert len(_merge_valid(touching)) == 2
+
+
+def test_reading_a_padded_outline_takes_no_longer_than_its_length(spark):
+    """Fixed-width exports pad their texts."""
+    padding = " " * 300_000
+    text = f"POLYGON ((0 0, 1 0,{padding}1 1, 0 0)){padding}"
+    start = time.monotonic()
+    row = with_shape(spark.createDataFrame([(text,)], "wkt string"), "wkt").first()
+    assert row.shape == [[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]]
+    assert time.monotonic() - start < 20

@@ -19,7 +19,9 @@ _POLYGON_JSON = "array<array<array<string>>>"
 _MULTI_JSON = "array<array<array<array<string>>>>"
 
 _NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
-_KEYWORD = r"(?is)^\s*(MULTIPOLYGON|POLYGON)\s*(.*?)\s*$"
+# The body runs to the last character that is neither space nor a line's end. It is searched for
+# from the end of the text: from the front, each character would be tried as the last one.
+_KEYWORD = r"(?is)^\s*+(MULTIPOLYGON|POLYGON)\s*+(.*[^\s\x85\x{2028}\x{2029}])\s*$"
 
 
 def _body_json(body: Column) -> Column:
