@@ -1,6 +1,7 @@
 import datetime
 import json
 import tempfile
+import tracemalloc
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ ARROW_PAGES = pa.schema([
 from zoneweave import jobs
 from zoneweave.session import configure
 from zoneweave.sources.generations import current_generation
-from zoneweave.sources.pages import audit_pages, land_records
+from zoneweave.sources.pages import audit_pages, land_records, page_records
 from zoneweave.streaming.page_landing import PAGE_SCHEMA, land_page_stream
 
 
@@ -189,3 +190,19 @@ def test_python_gets_few_long_pages_at_a_time(spark):
 
     pages = configure(spark).range(0, 40, 1, 1).select(F.repeat(F.col("id").cast("string"), F.lit(1 << 19)).alias("body"))
     assert pages.select(together("body").alias("n")).agg(F.max("n")).first()[0] <= 10
+
+
+def test_decoding_many_pages_takes_the_memory_of_one():
+    body = json.dumps({"value": [{"id": f"made up {i}", "n": i, "flag": True} for i in range(2000)]})
+
+    def peak(pages):
+        bodies = pa.array([body] * pages)
+        tracemalloc.start()
+        try:
+            assert [len(records) for records in page_records.func(bodies)] == [2000] * pages
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(1)
+    assert peak(30) < 2 * peak(1)
