@@ -4,6 +4,7 @@ import datetime
 
 import pytest
 
+from zoneweave.session import materialize
 from zoneweave.sources.entity_archive import EntityArchive, schema_history
 
 SCHEMA = ("entity string, extract_id string, page_no bigint, landed_at timestamp, position int, "
@@ -70,3 +71,11 @@ def test_only_missing_pages_are_added(spark, tmp_path):
     assert sorted(r.record.n for r in archive.read("e").collect()) == [1, 2]
     with pytest.raises(ValueError):
         archive.read("unknown")
+
+
+def test_storing_records_starts_no_python_workers(spark, tmp_path, monkeypatch):
+    records = materialize(delivery(spark, 1, {"n": "1"}, {"m": "x"}), str(tmp_path / "records"))
+    archive = EntityArchive(spark, str(tmp_path / "archive"))
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", str(tmp_path / "no-python"))
+    archive.add(records)
+    assert history(archive) == {("n", "r1", "bigint"), ("m", "r1", "string")}

@@ -158,10 +158,8 @@ class EntityArchive:
 
         with ThreadPoolExecutor(max_workers=8) as pool:
             list(pool.map(store, layouts))
-        folders = self.spark.createDataFrame(
-            [(r["entity"], f"{data.removeprefix(self.path + '/')}/{r['layout']}", r["fields"]) for r in layouts],
-            "entity string, folder string, fields array<struct<field:string,data_type:string>>",
-        )
+        folder = F.concat(F.lit(f"{data.removeprefix(self.path + '/')}/"), "layout")
+        folders = deliveries.select("entity", folder.alias("folder"), "fields").distinct()
         stored = deliveries.select("extract_id", "page_no")
         if before is not NOTHING:
             folders, stored = folders.unionByName(self._stored("layouts")), stored.unionByName(self._stored("deliveries"))
