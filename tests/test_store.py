@@ -51,7 +51,7 @@ def test_simultaneous_publications_leave_whole_versions(spark, tmp_path):
 
 def test_lot_export_follows_the_projects(spark, sf001, tmp_path):
     for name in ("crm_projects", "option_feeds", "project_expansions", "crm_project_lots"):
-        shutil.copy(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
     tables, store = str(tmp_path), str(tmp_path / "store")
     before = jobs.project_lot_open_data_export(spark, tables, store).count()
     projects = spark.read.parquet(f"{sf001}/crm_projects.parquet").where("hash(dcp_projectid) % 2 = 0").toPandas()
